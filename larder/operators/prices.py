@@ -252,7 +252,7 @@ def daily_price_series(prices: DataFrame, start_date: date, end_date: date) -> D
         "close",
         F.greatest(F.col("day"), start).alias("from_day"),
         F.coalesce(F.date_sub(nxt, 1), end).alias("to_day"),
-    )
+    ).filter(F.col("from_day") <= F.col("to_day"))
     return spans.select(
         NAME,
         F.explode(F.sequence(F.col("from_day"), F.col("to_day"))).alias("day"),

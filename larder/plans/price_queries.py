@@ -141,3 +141,164 @@ def ingredient_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return name_variants(price_history(spark, tables_dir))
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each query returns; the tests compare the queries with them.
+
+_LIVE = (
+    "SELECT * FROM ingredient_prices WHERE deleted = 0 "
+    "AND ingredient_name IS NOT NULL AND time_stamp IS NOT NULL"
+)
+
+LATEST_PRICE_SQL = f"""
+WITH live AS ({_LIVE}),
+newest AS (SELECT ingredient_name, max(time_stamp) AS ts FROM live GROUP BY ingredient_name)
+SELECT l.ingredient_name, l.price
+FROM live l JOIN newest n ON l.ingredient_name = n.ingredient_name AND l.time_stamp = n.ts
+"""
+
+LATEST_PRICE_AS_CODED_SQL = f"""
+WITH newest AS (
+  SELECT ingredient_name, max(time_stamp) AS ts FROM ({_LIVE}) GROUP BY ingredient_name)
+SELECT p.ingredient_name, p.price
+FROM ingredient_prices p JOIN newest n
+  ON p.ingredient_name = n.ingredient_name AND p.time_stamp = n.ts
+"""
+
+LATEST_PRICE_MODE_DIFF_SQL = f"""
+WITH a AS (SELECT ingredient_name, price, count(*) AS n FROM ({LATEST_PRICE_AS_CODED_SQL}) GROUP BY ALL),
+b AS (SELECT ingredient_name, price, count(*) AS n FROM ({LATEST_PRICE_SQL}) GROUP BY ALL)
+SELECT a.ingredient_name, a.price, a.n - coalesce(b.n, 0) AS n_extra
+FROM a LEFT JOIN b ON a.ingredient_name = b.ingredient_name AND a.price IS NOT DISTINCT FROM b.price
+WHERE a.n - coalesce(b.n, 0) > 0
+"""
+
+PRICE_HISTORY_QUALITY_SQL = """
+WITH t AS (SELECT * FROM ingredient_prices),
+c AS (
+  SELECT
+    count(*) FILTER (WHERE ingredient_name IS NULL) AS null_name,
+    count(*) FILTER (WHERE price IS NULL) AS null_price,
+    count(*) FILTER (WHERE time_stamp IS NULL) AS null_time_stamp,
+    count(*) FILTER (WHERE deleted IS NULL) AS null_deleted,
+    count(*) FILTER (WHERE deleted IS NOT NULL AND deleted NOT IN (0, 1)) AS other_flag,
+    count(*) FILTER (WHERE price <= 0) AS non_positive_price,
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM t)) AS repeated_rows,
+    count(*) FILTER (WHERE ingredient_name LIKE ' %' OR ingredient_name LIKE '% ') AS padded_name,
+    (SELECT count(*) FROM (
+        SELECT ingredient_name, time_stamp FROM t
+        WHERE deleted = 0 AND ingredient_name IS NOT NULL AND time_stamp IS NOT NULL
+        GROUP BY ALL HAVING count(DISTINCT price) >= 2)) AS live_ties
+  FROM t)
+UNPIVOT c ON COLUMNS(*) INTO NAME "check" VALUE n_rows
+"""
+
+PRICE_DEDUPE_SQL = "SELECT DISTINCT ingredient_name, price, time_stamp, deleted FROM ingredient_prices"
+
+PRICE_STATS_PER_INGREDIENT_SQL = """
+SELECT ingredient_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE deleted = 0) AS n_live,
+  min(price) FILTER (WHERE deleted = 0) AS min_price,
+  max(price) FILTER (WHERE deleted = 0) AS max_price,
+  avg(price) FILTER (WHERE deleted = 0) AS avg_price,
+  min(time_stamp) FILTER (WHERE deleted = 0) AS first_live,
+  max(time_stamp) FILTER (WHERE deleted = 0) AS last_live
+FROM ingredient_prices WHERE ingredient_name IS NOT NULL GROUP BY ingredient_name
+"""
+
+PRICE_AS_OF_SQL = f"""
+WITH live AS ({_LIVE} AND time_stamp <= TIMESTAMP '2022-06-30 00:00:00'),
+newest AS (SELECT ingredient_name, max(time_stamp) AS ts FROM live GROUP BY ingredient_name)
+SELECT l.ingredient_name, l.price, l.time_stamp
+FROM live l JOIN newest n ON l.ingredient_name = n.ingredient_name AND l.time_stamp = n.ts
+"""
+
+PRICE_VALIDITY_INTERVALS_SQL = f"""
+WITH live AS ({_LIVE}),
+times AS (
+  SELECT ingredient_name, time_stamp,
+    lead(time_stamp) OVER (PARTITION BY ingredient_name ORDER BY time_stamp) AS valid_to
+  FROM (SELECT DISTINCT ingredient_name, time_stamp FROM live))
+SELECT DISTINCT l.ingredient_name, l.price, l.time_stamp AS valid_from, t.valid_to,
+  t.valid_to IS NULL AS is_current
+FROM live l JOIN times t USING (ingredient_name, time_stamp)
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH per_time AS (
+  SELECT ingredient_name, time_stamp, max(price) AS price
+  FROM ({_LIVE} AND price IS NOT NULL) GROUP BY ALL),
+w AS (
+  SELECT *, lag(price) OVER (PARTITION BY ingredient_name ORDER BY time_stamp) AS old_price
+  FROM per_time)
+SELECT ingredient_name, time_stamp, old_price, price AS new_price,
+  CASE WHEN old_price = 0 THEN NULL ELSE (price - old_price) / old_price * 100 END AS pct_change
+FROM w WHERE old_price IS NOT NULL AND old_price <> price
+"""
+
+DAILY_PRICE_SERIES_SQL = f"""
+WITH live AS ({_LIVE} AND price IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2024-10-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS day),
+names AS (SELECT DISTINCT ingredient_name FROM live),
+grid AS (SELECT * FROM names, days),
+best AS (
+  SELECT g.ingredient_name, g.day,
+    arg_max(l.price, (l.time_stamp, l.price)) AS close
+  FROM grid g JOIN live l
+    ON l.ingredient_name = g.ingredient_name AND l.time_stamp < g.day + INTERVAL 1 DAY
+  GROUP BY ALL)
+SELECT ingredient_name, day, close FROM best
+"""
+
+PRICE_MOVING_AVERAGE_SQL = f"""
+WITH live AS ({_LIVE} AND price IS NOT NULL),
+d AS (SELECT DISTINCT ingredient_name, time_stamp::DATE AS day FROM live)
+SELECT d.ingredient_name, d.day, avg(l.price) AS avg_7d, count(*) AS n_7d
+FROM d JOIN live l ON l.ingredient_name = d.ingredient_name
+  AND l.time_stamp::DATE BETWEEN d.day - 6 AND d.day
+GROUP BY ALL
+"""
+
+DELETED_SHARE_SQL = """
+SELECT ingredient_name, count(*) AS n_rows,
+  count(*) FILTER (WHERE deleted IS NOT NULL AND deleted <> 0) AS n_deleted,
+  (count(*) FILTER (WHERE deleted IS NOT NULL AND deleted <> 0)) / count(*) AS share
+FROM ingredient_prices WHERE ingredient_name IS NOT NULL GROUP BY ingredient_name
+"""
+
+PRICE_VOLATILITY_TOP_SQL = f"""
+WITH s AS (
+  SELECT ingredient_name, count(*) AS n_prices, stddev_samp(price) / avg(price) AS cv
+  FROM ({_LIVE} AND price IS NOT NULL) GROUP BY ingredient_name
+  HAVING count(*) >= 10 AND avg(price) > 0)
+SELECT ingredient_name, n_prices, cv,
+  CAST(row_number() OVER (ORDER BY cv DESC, ingredient_name) AS INTEGER) AS rank
+FROM s ORDER BY cv DESC, ingredient_name LIMIT 20
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH live AS ({_LIVE} AND price IS NOT NULL),
+m AS (SELECT ingredient_name, median(price) AS median_price FROM live GROUP BY ingredient_name)
+SELECT l.ingredient_name, l.time_stamp, l.price, m.median_price
+FROM live l JOIN m USING (ingredient_name)
+WHERE abs(l.price - m.median_price) > 0.5 * m.median_price
+"""
+
+MONTHLY_PRICE_SNAPSHOTS_SQL = f"""
+WITH live AS ({_LIVE}),
+months AS (SELECT unnest(generate_series(DATE '2019-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS m),
+newest AS (
+  SELECT mo.m, l.ingredient_name, max(l.time_stamp) AS ts
+  FROM months mo JOIN live l ON l.time_stamp < mo.m + INTERVAL 1 MONTH
+  GROUP BY ALL)
+SELECT strftime(n.m, '%Y-%m') AS month, l.ingredient_name, l.price, l.time_stamp
+FROM newest n JOIN live l ON l.ingredient_name = n.ingredient_name AND l.time_stamp = n.ts
+"""
+
+STALE_PRICES_SQL = f"""
+SELECT ingredient_name, max(time_stamp) AS last_live,
+  CAST(floor((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(max(time_stamp))) / 86400000000) AS INTEGER) AS days_stale
+FROM ({_LIVE}) GROUP BY ingredient_name
+HAVING floor((epoch_us(TIMESTAMP '2025-01-01 00:00:00') - epoch_us(max(time_stamp))) / 86400000000) > 180
+"""
