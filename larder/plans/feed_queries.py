@@ -188,3 +188,218 @@ def load_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recipe_feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unexpected JSON keys and expected keys with non-string types in the feed."""
     return feed_ops.feed_schema_drift(feed_lines(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each query returns; the tests compare the queries with them.
+# Shared pieces are built from the same rules the queries follow.
+
+_REQUIRED = ("name", "url", "image", "recipeYield", "ingredients", "description")
+
+
+def _reason_sql() -> str:
+    parts = [
+        r"WHEN line IS NULL OR regexp_matches(line, '^\s*$') THEN 'blank'",
+        "WHEN NOT coalesce(json_valid(line), false) THEN 'malformed_json'",
+        "WHEN json_type(TRY_CAST(line AS JSON)) <> 'OBJECT' THEN 'malformed_json'",
+    ]
+    for f in _REQUIRED:
+        parts.append(f"WHEN json_extract_string(line, '$.{f}') IS NULL THEN 'missing:{f}'")
+    return "CASE " + " ".join(parts) + " ELSE 'valid' END"
+
+
+def _clean_sql(field: str, multiline: bool) -> str:
+    x = rf"regexp_replace(json_extract_string(line, '$.{field}'), '[^\x00-\x7F]', '', 'g')"
+    if multiline:
+        x = f"replace({x}, chr(10), ' ')"
+    return f"CASE WHEN {x} = '' THEN '-' ELSE {x} END"
+
+
+_NUM = r"(\d+(?:\.\d+)?)"
+
+
+def _unit_sql(words: str, last: bool = False) -> str:
+    sep = "" if last else r"[\s,]*"
+    return rf"(?:{_NUM}\s*(?:{words}){sep})?"
+
+
+_ISO_RE = rf"^p(?:{_NUM}w)?(?:{_NUM}d)?(?:t(?:{_NUM}h)?(?:{_NUM}m)?(?:{_NUM}s)?)?$"
+_UNIT_RE = (
+    "^"
+    + _unit_sql("weeks|week|wks|wk|w")
+    + _unit_sql("days|day|d")
+    + _unit_sql("hours|hour|hrs|hr|h")
+    + _unit_sql("minutes|minute|mins|min|m")
+    + _unit_sql("seconds|second|secs|sec|s", last=True)
+    + "$"
+)
+_CLOCK_RE = r"^(?:(\d+):)?(\d+):(\d{2})$"
+
+
+def _weighted_sql(s: str, pattern: str, weights: tuple[int, ...]) -> str:
+    terms = [
+        f"coalesce(TRY_CAST(NULLIF(regexp_extract({s}, '{pattern}', {i}), '') AS DECIMAL(24,6)), 0) * {w}"
+        for i, w in enumerate(weights, start=1)
+    ]
+    return "(" + " + ".join(terms) + ")"
+
+
+def _seconds_sql(field: str) -> str:
+    s = rf"lower(regexp_replace(json_extract_string(line, '$.{field}'), '^\s+|\s+$', '', 'g'))"
+    iso = _weighted_sql(s, _ISO_RE, (604800, 86400, 3600, 60, 1))
+    unit = _weighted_sql(s, _UNIT_RE, (604800, 86400, 3600, 60, 1))
+    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 1))
+    total = (
+        rf"CASE WHEN NOT regexp_matches({s}, '\d') THEN NULL "
+        rf"WHEN regexp_matches({s}, '{_ISO_RE}') AND NOT regexp_matches({s}, 't$') THEN {iso} "
+        rf"WHEN regexp_matches({s}, '{_UNIT_RE}') THEN {unit} "
+        rf"WHEN regexp_matches({s}, '{_CLOCK_RE}') THEN {clock} END"
+    )
+    return f"TRY_CAST(floor({total}) AS INTEGER)"
+
+
+_TOKENS_SQL = (
+    r"list_distinct(list_filter(list_transform("
+    r"string_split_regex(lower(ingredients), '[^a-z0-9/''\-]+'), "
+    r"lambda x: regexp_replace(x, '(''s|'')$', '')), lambda x: regexp_matches(x, '[a-z0-9]')))"
+)
+
+_GRADE_SQL = (
+    "CASE WHEN total_time > 3600 THEN 'HARD' WHEN total_time >= 1800 THEN 'MEDIUM' "
+    "WHEN total_time >= 0 THEN 'EASY' ELSE 'UNKNOWN' END"
+)
+
+_VALID_CTE = f"""
+classified AS (SELECT *, {_reason_sql()} AS reason FROM recipe_lines),
+valid AS (
+  SELECT line_id, file_name, line_no, landed_at,
+    {_clean_sql("name", False)} AS name,
+    {_clean_sql("url", False)} AS url,
+    {_clean_sql("image", False)} AS image,
+    {_clean_sql("recipeYield", False)} AS recipe_yield,
+    {_clean_sql("ingredients", True)} AS ingredients,
+    {_clean_sql("description", True)} AS description,
+    {_seconds_sql("prepTime")} AS preparation_time,
+    {_seconds_sql("cookTime")} AS cooking_time,
+    json_extract_string(line, '$.datePublished') AS date_published
+  FROM classified WHERE reason = 'valid'),
+graded AS (
+  SELECT *, {_TOKENS_SQL} AS tokens, {_GRADE_SQL} AS difficulty
+  FROM (SELECT *, CAST(preparation_time AS BIGINT) + cooking_time AS total_time FROM valid)),
+current AS (
+  SELECT * FROM graded QUALIFY row_number() OVER (
+    PARTITION BY url ORDER BY landed_at DESC, line_id DESC) = 1)
+"""
+
+NORMALIZE_RECIPES_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, name, url, image, recipe_yield, ingredients, description FROM valid"""
+
+RECIPE_DURATIONS_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, preparation_time, cooking_time FROM valid"""
+
+RECIPE_DIFFICULTY_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, preparation_time, cooking_time, TRY_CAST(total_time AS INTEGER) AS total_time, difficulty
+FROM graded"""
+
+RECIPE_TOKENS_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, unnest(tokens) AS token FROM graded"""
+
+RECIPES_BY_INGREDIENT_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, url, name FROM graded WHERE list_contains(tokens, 'beef')"""
+
+MULTI_TARGET_COUNTS_SQL = f"""WITH {_VALID_CTE},
+targets AS (SELECT unnest(['beef', 'chicken', 'pork', 'lamb', 'tofu']) AS target)
+SELECT target, difficulty, count(*) AS n_lines
+FROM graded JOIN targets ON list_contains(tokens, target) GROUP BY ALL"""
+
+INGREDIENT_TOKEN_FREQUENCY_SQL = f"""WITH {_VALID_CTE}
+SELECT token, count(DISTINCT url) AS n_recipes
+FROM (SELECT url, unnest(tokens) AS token FROM graded) GROUP BY token"""
+
+TOP_INGREDIENT_TOKENS_SQL = f"""WITH f AS ({INGREDIENT_TOKEN_FREQUENCY_SQL})
+SELECT token, n_recipes, CAST(row_number() OVER (ORDER BY n_recipes DESC, token) AS INTEGER) AS rank
+FROM f ORDER BY n_recipes DESC, token LIMIT 100"""
+
+LATEST_RECIPE_VERSION_SQL = f"""WITH {_VALID_CTE}
+SELECT url, line_id, landed_at, name, ingredients, preparation_time, cooking_time, difficulty
+FROM current"""
+
+DIFFICULTY_DISTRIBUTION_SQL = f"""WITH {_VALID_CTE}
+SELECT 'all' AS scope, difficulty, count(*) AS n_recipes FROM current GROUP BY ALL
+UNION ALL
+SELECT 'beef', difficulty, count(*) FROM current WHERE list_contains(tokens, 'beef') GROUP BY ALL"""
+
+TOTAL_TIME_HISTOGRAM_SQL = f"""WITH {_VALID_CTE}
+SELECT CAST(floor(total_time / 900) * 900 AS INTEGER) AS bucket_start, count(*) AS n_recipes
+FROM current GROUP BY ALL"""
+
+RECIPES_PUBLISHED_BY_MONTH_SQL = rf"""WITH {_VALID_CTE},
+d AS (SELECT *, regexp_replace(date_published, '^\s+|\s+$', '', 'g') AS s FROM current)
+SELECT strftime(CASE
+    WHEN regexp_matches(s, '^\d{{4}}-\d{{2}}-\d{{2}}$') THEN try_strptime(s, '%Y-%m-%d')
+    WHEN regexp_matches(s, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}(?::\d{{2}}(?:\.\d+)?)?(?:Z|[+-]\d{{2}}:?\d{{2}})?$')
+      THEN try_strptime(left(s, 10), '%Y-%m-%d')
+    WHEN regexp_matches(s, '^\d{{2}}/\d{{2}}/\d{{4}}$') THEN try_strptime(s, '%m/%d/%Y')
+  END, '%Y-%m') AS month, count(*) AS n_recipes
+FROM d GROUP BY ALL"""
+
+RECIPE_CHANGE_FEED_SQL = f"""WITH {_VALID_CTE},
+w AS (
+  SELECT url, line_id, name, image, ingredients, description, recipe_yield,
+    preparation_time, cooking_time,
+    lag(line_id) OVER o AS prev_line_id, lag(name) OVER o AS p_name, lag(image) OVER o AS p_image,
+    lag(ingredients) OVER o AS p_ingredients, lag(description) OVER o AS p_description,
+    lag(recipe_yield) OVER o AS p_recipe_yield, lag(preparation_time) OVER o AS p_preparation_time,
+    lag(cooking_time) OVER o AS p_cooking_time
+  FROM valid WINDOW o AS (PARTITION BY url ORDER BY landed_at, line_id)),
+c AS (
+  SELECT url, line_id, prev_line_id, list_filter([
+    CASE WHEN cooking_time IS DISTINCT FROM p_cooking_time THEN 'cooking_time' END,
+    CASE WHEN description IS DISTINCT FROM p_description THEN 'description' END,
+    CASE WHEN image IS DISTINCT FROM p_image THEN 'image' END,
+    CASE WHEN ingredients IS DISTINCT FROM p_ingredients THEN 'ingredients' END,
+    CASE WHEN name IS DISTINCT FROM p_name THEN 'name' END,
+    CASE WHEN preparation_time IS DISTINCT FROM p_preparation_time THEN 'preparation_time' END,
+    CASE WHEN recipe_yield IS DISTINCT FROM p_recipe_yield THEN 'recipe_yield' END], lambda x: x IS NOT NULL) AS changed
+  FROM w WHERE prev_line_id IS NOT NULL)
+SELECT * FROM c WHERE len(changed) > 0"""
+
+REJECT_REPORT_SQL = f"""WITH {_VALID_CTE}
+SELECT line_id, file_name, line_no, reason FROM classified WHERE reason NOT IN ('valid', 'blank')"""
+
+REJECT_REASONS_SUMMARY_SQL = f"""WITH r AS ({REJECT_REPORT_SQL})
+SELECT reason, count(*) AS n_lines, count(DISTINCT file_name) AS n_files FROM r GROUP BY reason"""
+
+DEDUPE_FEED_LINES_SQL = """
+SELECT file_name, line_no, line_id, landed_at, line FROM recipe_lines
+QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) = 1"""
+
+LOAD_FAILURE_ALERTS_SQL = """
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY started_at DESC, attempt_id DESC) AS rn,
+    count(*) OVER (PARTITION BY file_name) AS n_attempts,
+    bool_or(status = 'SUCCEEDED') OVER (PARTITION BY file_name) AS ever_succeeded
+  FROM load_runs)
+SELECT file_name, run_id, status, started_at, n_attempts, ever_succeeded
+FROM a WHERE rn = 1 AND status IS DISTINCT FROM 'SUCCEEDED'"""
+
+FILE_LOAD_STATUS_SQL = f"""WITH {_VALID_CTE},
+first AS ({DEDUPE_FEED_LINES_SQL}),
+c0 AS (SELECT f.file_name, f.line, {_reason_sql()} AS reason FROM first f),
+c1 AS (SELECT file_name, reason, CASE WHEN reason = 'valid' THEN line END AS line FROM c0),
+c AS (SELECT file_name, reason, {_clean_sql("ingredients", True)} AS ingredients FROM c1),
+t AS (SELECT *, {_TOKENS_SQL} AS tokens FROM c),
+counts AS (
+  SELECT file_name, count(*) AS n_lines,
+    count(*) FILTER (WHERE reason = 'blank') AS n_blank,
+    count(*) FILTER (WHERE reason = 'valid') AS n_valid,
+    count(*) FILTER (WHERE reason NOT IN ('valid', 'blank')) AS n_rejected,
+    count(*) FILTER (WHERE reason = 'valid' AND list_contains(tokens, 'beef')) AS n_beef
+  FROM t GROUP BY file_name),
+att AS (
+  SELECT file_name, count(*) AS n_attempts,
+    arg_max(status, (started_at, attempt_id)) AS last_status
+  FROM load_runs GROUP BY file_name)
+SELECT c.file_name, n_lines, n_blank, n_valid, n_rejected, n_beef,
+  coalesce(n_attempts, 0) AS n_attempts, last_status
+FROM counts c LEFT JOIN att USING (file_name)"""
