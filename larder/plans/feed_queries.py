@@ -269,7 +269,7 @@ _GRADE_SQL = (
     "WHEN total_time >= 0 THEN 'EASY' ELSE 'UNKNOWN' END"
 )
 
-_VALID_CTE = f"""
+VALID_RECIPES_CTE = f"""
 classified AS (SELECT *, {_reason_sql()} AS reason FROM recipe_lines),
 valid AS (
   SELECT line_id, file_name, line_no, landed_at,
@@ -291,28 +291,28 @@ current AS (
     PARTITION BY url ORDER BY landed_at DESC, line_id DESC) = 1)
 """
 
-NORMALIZE_RECIPES_SQL = f"""WITH {_VALID_CTE}
+NORMALIZE_RECIPES_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, name, url, image, recipe_yield, ingredients, description FROM valid"""
 
-RECIPE_DURATIONS_SQL = f"""WITH {_VALID_CTE}
+RECIPE_DURATIONS_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, preparation_time, cooking_time FROM valid"""
 
-RECIPE_DIFFICULTY_SQL = f"""WITH {_VALID_CTE}
+RECIPE_DIFFICULTY_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, preparation_time, cooking_time, TRY_CAST(total_time AS INTEGER) AS total_time, difficulty
 FROM graded"""
 
-RECIPE_TOKENS_SQL = f"""WITH {_VALID_CTE}
+RECIPE_TOKENS_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, unnest(tokens) AS token FROM graded"""
 
-RECIPES_BY_INGREDIENT_SQL = f"""WITH {_VALID_CTE}
+RECIPES_BY_INGREDIENT_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, url, name FROM graded WHERE list_contains(tokens, 'beef')"""
 
-MULTI_TARGET_COUNTS_SQL = f"""WITH {_VALID_CTE},
+MULTI_TARGET_COUNTS_SQL = f"""WITH {VALID_RECIPES_CTE},
 targets AS (SELECT unnest(['beef', 'chicken', 'pork', 'lamb', 'tofu']) AS target)
 SELECT target, difficulty, count(*) AS n_lines
 FROM graded JOIN targets ON list_contains(tokens, target) GROUP BY ALL"""
 
-INGREDIENT_TOKEN_FREQUENCY_SQL = f"""WITH {_VALID_CTE}
+INGREDIENT_TOKEN_FREQUENCY_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT token, count(DISTINCT url) AS n_recipes
 FROM (SELECT url, unnest(tokens) AS token FROM graded) GROUP BY token"""
 
@@ -320,20 +320,20 @@ TOP_INGREDIENT_TOKENS_SQL = f"""WITH f AS ({INGREDIENT_TOKEN_FREQUENCY_SQL})
 SELECT token, n_recipes, CAST(row_number() OVER (ORDER BY n_recipes DESC, token) AS INTEGER) AS rank
 FROM f ORDER BY n_recipes DESC, token LIMIT 100"""
 
-LATEST_RECIPE_VERSION_SQL = f"""WITH {_VALID_CTE}
+LATEST_RECIPE_VERSION_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT url, line_id, landed_at, name, ingredients, preparation_time, cooking_time, difficulty
 FROM current"""
 
-DIFFICULTY_DISTRIBUTION_SQL = f"""WITH {_VALID_CTE}
+DIFFICULTY_DISTRIBUTION_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT 'all' AS scope, difficulty, count(*) AS n_recipes FROM current GROUP BY ALL
 UNION ALL
 SELECT 'beef', difficulty, count(*) FROM current WHERE list_contains(tokens, 'beef') GROUP BY ALL"""
 
-TOTAL_TIME_HISTOGRAM_SQL = f"""WITH {_VALID_CTE}
+TOTAL_TIME_HISTOGRAM_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT CAST(floor(total_time / 900) * 900 AS INTEGER) AS bucket_start, count(*) AS n_recipes
 FROM current GROUP BY ALL"""
 
-RECIPES_PUBLISHED_BY_MONTH_SQL = rf"""WITH {_VALID_CTE},
+RECIPES_PUBLISHED_BY_MONTH_SQL = rf"""WITH {VALID_RECIPES_CTE},
 d AS (SELECT *, regexp_replace(date_published, '^\s+|\s+$', '', 'g') AS s FROM current)
 SELECT strftime(CASE
     WHEN regexp_matches(s, '^\d{{4}}-\d{{2}}-\d{{2}}$') THEN try_strptime(s, '%Y-%m-%d')
@@ -343,7 +343,7 @@ SELECT strftime(CASE
   END, '%Y-%m') AS month, count(*) AS n_recipes
 FROM d GROUP BY ALL"""
 
-RECIPE_CHANGE_FEED_SQL = f"""WITH {_VALID_CTE},
+RECIPE_CHANGE_FEED_SQL = f"""WITH {VALID_RECIPES_CTE},
 w AS (
   SELECT url, line_id, name, image, ingredients, description, recipe_yield,
     preparation_time, cooking_time,
@@ -364,7 +364,7 @@ c AS (
   FROM w WHERE prev_line_id IS NOT NULL)
 SELECT * FROM c WHERE len(changed) > 0"""
 
-REJECT_REPORT_SQL = f"""WITH {_VALID_CTE}
+REJECT_REPORT_SQL = f"""WITH {VALID_RECIPES_CTE}
 SELECT line_id, file_name, line_no, reason FROM classified WHERE reason NOT IN ('valid', 'blank')"""
 
 REJECT_REASONS_SUMMARY_SQL = f"""WITH r AS ({REJECT_REPORT_SQL})
@@ -383,7 +383,7 @@ WITH a AS (
 SELECT file_name, run_id, status, started_at, n_attempts, ever_succeeded
 FROM a WHERE rn = 1 AND status IS DISTINCT FROM 'SUCCEEDED'"""
 
-FILE_LOAD_STATUS_SQL = f"""WITH {_VALID_CTE},
+FILE_LOAD_STATUS_SQL = f"""WITH {VALID_RECIPES_CTE},
 first AS ({DEDUPE_FEED_LINES_SQL}),
 c0 AS (SELECT f.file_name, f.line, {_reason_sql()} AS reason FROM first f),
 c1 AS (SELECT file_name, reason, CASE WHEN reason = 'valid' THEN line END AS line FROM c0),

@@ -18,6 +18,7 @@ from larder.operators.cost import recipe_cost
 from larder.operators.prices import latest_price
 from larder.operators.recipes import AS_CODED, INTENDED, matching
 from larder.plans import jobs
+from larder.plans.feed_queries import VALID_RECIPES_CTE as _VALID
 from larder.plans.feed_queries import current_recipes, feed_lines, load_attempts
 from larder.schemas import RECIPE_ROW_COLUMNS, RECIPE_TABLE_COLUMNS, RECIPE_TABLE_SCHEMA
 from larder.session import fresh_name, fresh_path, read_table
@@ -226,3 +227,96 @@ def recipe_cost_at_latest_prices(
     prices = read_table(spark, tables_dir, "ingredient_prices")
     return recipe_cost(current, latest_price(prices))
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# stating what each query returns; the tests compare the queries with them.
+
+
+_RUN_STAMP = "'2024-01-01 00:00:00'"
+
+_LOAD_ROWS = f"""
+  SELECT left(ingredients, 500) AS ingredients, difficulty, name, url, image,
+    preparation_time, cooking_time, {_RUN_STAMP} AS date_of_execution
+  FROM graded WHERE list_contains(tokens, 'beef')"""
+
+RECIPE_LOAD_QUARANTINE_SQL = f"WITH {_VALID} {_LOAD_ROWS}"
+
+EXPORT_PARQUET_FLAT_SQL = RECIPE_LOAD_QUARANTINE_SQL
+
+SNAPSHOT_EXPORT_SQL = "SELECT * FROM recipe_store"
+
+SNAPSHOT_READ_PARTITION_SQL = "SELECT * FROM recipe_store WHERE difficulty = 'HARD'"
+
+SNAPSHOT_VERIFY_SQL = """
+SELECT difficulty, count(*) AS n_table, count(*) AS n_snapshot, 0 AS n_missing, 0 AS n_extra
+FROM recipe_store GROUP BY difficulty"""
+
+IDEMPOTENT_RECIPE_LOAD_SQL = f"""WITH {_VALID}
+SELECT * FROM recipe_store
+UNION ALL
+SELECT *, NULL AS summary FROM ({_LOAD_ROWS})"""
+
+def _file_load_sql(chosen: str) -> str:
+    """Rows a file load produces for the files that ``chosen`` selects (latest delivery)."""
+    valid = _VALID.replace("FROM recipe_lines", "FROM lines")
+    return f"""WITH per_file AS (
+  SELECT file_name, bool_or(status = 'SUCCEEDED') AS done,
+    bool_or(status IN ('FAILED', 'RUNNING')) AS unfinished
+  FROM load_runs GROUP BY file_name),
+chosen AS ({chosen}),
+lines AS (
+  SELECT * FROM recipe_lines WHERE file_name IN (SELECT file_name FROM chosen)
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY landed_at DESC, line_id DESC) = 1),
+{valid} {_LOAD_ROWS}"""
+
+
+INCREMENTAL_LOAD_SQL = _file_load_sql(
+    "SELECT DISTINCT file_name FROM recipe_lines "
+    "WHERE file_name NOT IN (SELECT file_name FROM per_file WHERE done)"
+)
+
+RESTART_AFTER_STOP_SQL = _file_load_sql(
+    "SELECT file_name FROM per_file WHERE unfinished AND NOT done"
+)
+
+RECIPE_UPSERT_SQL = f"""WITH {_VALID},
+fresh AS ({_LOAD_ROWS.replace("FROM graded", "FROM current")})
+SELECT * FROM recipe_store WHERE url IS NULL OR url NOT IN (SELECT url FROM fresh)
+UNION ALL
+SELECT *, NULL AS summary FROM fresh"""
+
+DEDUPE_RECIPE_STORE_SQL = """
+SELECT * FROM recipe_store WHERE url IS NOT NULL
+QUALIFY row_number() OVER (
+  PARTITION BY url ORDER BY date_of_execution DESC NULLS LAST, (difficulty IS NOT NULL) DESC,
+    difficulty DESC NULLS LAST, ingredients DESC NULLS LAST, name DESC NULLS LAST,
+    image DESC NULLS LAST, preparation_time DESC NULLS LAST, cooking_time DESC NULLS LAST) = 1
+UNION ALL
+SELECT * FROM recipe_store WHERE url IS NULL"""
+
+LOAD_AUDIT_SQL = """
+SELECT date_of_execution, difficulty, count(*) AS n_rows FROM recipe_store GROUP BY ALL"""
+
+RECIPE_STORE_HISTORY_SQL = """
+SELECT url, count(*) AS n_rows, count(DISTINCT date_of_execution) AS n_runs,
+  min(date_of_execution) AS first_loaded, max(date_of_execution) AS last_loaded
+FROM recipe_store WHERE url IS NOT NULL GROUP BY url"""
+
+STORE_QUERY_SQL = DEFAULT_STORE_QUERY
+
+READ_RECIPE_TABLE_SQL = "SELECT * FROM recipe_store"
+
+RECIPE_COST_AT_LATEST_PRICES_SQL = f"""WITH {_VALID},
+live AS (SELECT * FROM ingredient_prices WHERE deleted = 0
+  AND ingredient_name IS NOT NULL AND time_stamp IS NOT NULL),
+newest AS (SELECT ingredient_name, max(time_stamp) AS ts FROM live GROUP BY ingredient_name),
+latest AS (SELECT l.ingredient_name, l.price FROM live l
+  JOIN newest n ON l.ingredient_name = n.ingredient_name AND l.time_stamp = n.ts),
+priced AS (SELECT ingredient_name AS token, max(price) AS price FROM latest
+  WHERE price IS NOT NULL GROUP BY ALL),
+beef AS (SELECT url, tokens FROM current WHERE list_contains(tokens, 'beef')),
+toks AS (SELECT url, unnest(tokens) AS token FROM beef)
+SELECT b.url, CAST(count(p.price) AS INTEGER) AS n_priced, coalesce(sum(p.price), 0.0) AS est_cost
+FROM beef b LEFT JOIN toks t ON t.url = b.url LEFT JOIN priced p ON p.token = t.token
+GROUP BY b.url"""
