@@ -224,6 +224,12 @@ def default_run(
 COMMIT_LOG_COLUMNS = "run_id BIGINT, committed_at TIMESTAMP"
 
 
+def ensure_commit_log(spark: SparkSession, commit_table: str, location: str | None = None) -> None:
+    """Create the table of committed run ids if it does not exist."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {commit_table} ({COMMIT_LOG_COLUMNS}) USING parquet{where}")
+
+
 def load_recipes_once(
     spark: SparkSession,
     lines: DataFrame,
@@ -239,7 +245,7 @@ def load_recipes_once(
     The rows go in with one append (quarantining bad lines), then the run_id is
     recorded in ``commit_table``.  Returns True if rows were appended.
     """
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {commit_table} ({COMMIT_LOG_COLUMNS}) USING parquet")
+    ensure_commit_log(spark, commit_table)
     done = spark.table(commit_table).filter(F.col("run_id") == run_id).limit(1).count() > 0
     if done:
         return False

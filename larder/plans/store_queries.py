@@ -20,7 +20,15 @@ from larder.operators.recipes import AS_CODED, INTENDED, matching
 from larder.plans import jobs
 from larder.plans.feed_queries import VALID_RECIPES_CTE as _VALID
 from larder.plans.feed_queries import current_recipes, feed_lines, load_attempts
-from larder.schemas import RECIPE_ROW_COLUMNS, RECIPE_TABLE_COLUMNS, RECIPE_TABLE_SCHEMA
+from pyspark.sql.types import StructType
+
+from larder.schemas import (
+    LOAD_ATTEMPT_SCHEMA,
+    RECIPE_ROW_COLUMNS,
+    RECIPE_TABLE_COLUMNS,
+    RECIPE_TABLE_SCHEMA,
+    REJECT_SCHEMA,
+)
 from larder.session import fresh_name, fresh_path, read_table
 from larder.sources.tables import append_to_table, ensure_table, read_dataset
 
@@ -36,10 +44,15 @@ def stored_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "recipe_store").select(*RECIPE_TABLE_COLUMNS)
 
 
-def new_table(spark: SparkSession, label: str, initial: DataFrame | None = None) -> str:
-    """Create a fresh recipe table (optionally holding ``initial`` rows) and return its name."""
+def new_table(
+    spark: SparkSession,
+    label: str,
+    initial: DataFrame | None = None,
+    schema: StructType = RECIPE_TABLE_SCHEMA,
+) -> str:
+    """Create a fresh table under the work folder (optionally holding ``initial`` rows)."""
     name = fresh_name(label)
-    ensure_table(spark, name, RECIPE_TABLE_SCHEMA, fresh_path(spark, label))
+    ensure_table(spark, name, schema, fresh_path(spark, label))
     if initial is not None:
         append_to_table(spark, initial, name)
     return name
@@ -47,7 +60,7 @@ def new_table(spark: SparkSession, label: str, initial: DataFrame | None = None)
 
 def _load(spark, tables_dir, run_ts, target, semantics, on_error) -> DataFrame:
     table = new_table(spark, "recipes")
-    rejects = fresh_name("recipe_rejects")
+    rejects = new_table(spark, "recipe_rejects", schema=REJECT_SCHEMA)
     jobs.load_recipes(
         spark, feed_lines(spark, tables_dir), table, run_ts, target=target,
         semantics=semantics, on_error=on_error, reject_table=rejects,
@@ -138,7 +151,8 @@ def idempotent_recipe_load(
     """Apply the same load run twice; the run's rows are stored once."""
     table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
     commits = fresh_name("recipe_commits")
-    rejects = fresh_name("recipe_rejects")
+    jobs.ensure_commit_log(spark, commits, fresh_path(spark, "recipe_commits"))
+    rejects = new_table(spark, "recipe_rejects", schema=REJECT_SCHEMA)
     lines = feed_lines(spark, tables_dir)
     for _ in range(2):
         jobs.load_recipes_once(spark, lines, table, commits, rejects, run_id, run_ts)
@@ -147,8 +161,8 @@ def idempotent_recipe_load(
 
 def _file_load(spark, tables_dir, rule, run_ts, run_id) -> DataFrame:
     table = new_table(spark, "recipes")
-    rejects = fresh_name("recipe_rejects")
-    attempts = fresh_name("load_attempts")
+    rejects = new_table(spark, "recipe_rejects", schema=REJECT_SCHEMA)
+    attempts = new_table(spark, "load_attempts", schema=LOAD_ATTEMPT_SCHEMA)
     lines = feed_lines(spark, tables_dir)
     prior = load_attempts(spark, tables_dir)
     for _ in range(2):
