@@ -158,6 +158,24 @@ def recipe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def approx_top_tokens(
+    spark: SparkSession, tables_dir: str, support: float = 0.01, epsilon: float = 0.001
+) -> DataFrame:
+    """Ingredient tokens held by at least ``support`` of the (line, token) rows, in one pass."""
+    from larder.operators.sketches import heavy_hitters
+
+    rows = recipe_tokens(spark, tables_dir)
+    found = heavy_hitters(rows, "token", support, epsilon)
+    return found.select(F.col("value").alias("token"), "approx_count")
+
+
+def difficulty_from_ingredients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted difficulty for current recipes with missing times, learnt from their words."""
+    from larder.operators.classify import difficulty_from_ingredients as predict
+
+    return predict(current_recipes(spark, tables_dir))
+
+
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every unusable non-blank feed line with its first reason."""
     return feed_ops.reject_report(feed_lines(spark, tables_dir))
