@@ -77,6 +77,20 @@ def load_failure_alerts(attempts: DataFrame) -> DataFrame:
     )
 
 
+def load_run_summary(attempts: DataFrame) -> DataFrame:
+    """Per load run: attempts, distinct files, outcomes, first start and last finish."""
+    status = F.col("status")
+    return attempts.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_attempts"),
+        F.countDistinct("file_name").alias("n_files"),
+        F.count(F.when(status == "SUCCEEDED", 1)).alias("n_succeeded"),
+        F.count(F.when(status == "FAILED", 1)).alias("n_failed"),
+        F.count(F.when(status == "RUNNING", 1)).alias("n_running"),
+        F.min("started_at").alias("first_started"),
+        F.max("finished_at").alias("last_finished"),
+    )
+
+
 def file_load_status(lines: DataFrame, attempts: DataFrame, target: str = "beef") -> DataFrame:
     """Per file (first delivery): blank, valid, rejected and matching line counts,
     and the status of its latest load attempt."""

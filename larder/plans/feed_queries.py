@@ -203,6 +203,11 @@ def load_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_ops.load_failure_alerts(load_attempts(spark, tables_dir))
 
 
+def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load run: attempts, files, outcomes and its time span."""
+    return feed_ops.load_run_summary(load_attempts(spark, tables_dir))
+
+
 def recipe_feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unexpected JSON keys and expected keys with non-string types in the feed."""
     return feed_ops.feed_schema_drift(feed_lines(spark, tables_dir))
@@ -421,3 +426,11 @@ att AS (
 SELECT c.file_name, n_lines, n_blank, n_valid, n_rejected, n_beef,
   coalesce(n_attempts, 0) AS n_attempts, last_status
 FROM counts c LEFT JOIN att USING (file_name)"""
+
+LOAD_RUN_SUMMARY_SQL = """
+SELECT run_id, count(*) AS n_attempts, count(DISTINCT file_name) AS n_files,
+  count(*) FILTER (WHERE status = 'SUCCEEDED') AS n_succeeded,
+  count(*) FILTER (WHERE status = 'FAILED') AS n_failed,
+  count(*) FILTER (WHERE status = 'RUNNING') AS n_running,
+  min(started_at) AS first_started, max(finished_at) AS last_finished
+FROM load_runs GROUP BY run_id"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import store as S
-from larder.operators.cost import recipe_cost
+from larder.operators.cost import price_coverage, recipe_cost
 from larder.operators.prices import latest_price
 from larder.operators.recipes import AS_CODED, INTENDED, matching
 from larder.plans import jobs
@@ -243,6 +243,15 @@ def recipe_cost_at_latest_prices(
 
 
 
+def ingredient_price_coverage(
+    spark: SparkSession, tables_dir: str, target: str = "beef"
+) -> DataFrame:
+    """Which ingredient words of current beef recipes have a latest live price, and how common they are."""
+    current = matching(current_recipes(spark, tables_dir), target)
+    prices = read_table(spark, tables_dir, "ingredient_prices")
+    return price_coverage(current, latest_price(prices))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names)
 # stating what each query returns; the tests compare the queries with them.
 
@@ -334,3 +343,16 @@ toks AS (SELECT url, unnest(tokens) AS token FROM beef)
 SELECT b.url, CAST(count(p.price) AS INTEGER) AS n_priced, coalesce(sum(p.price), 0.0) AS est_cost
 FROM beef b LEFT JOIN toks t ON t.url = b.url LEFT JOIN priced p ON p.token = t.token
 GROUP BY b.url"""
+
+INGREDIENT_PRICE_COVERAGE_SQL = f"""WITH {_VALID},
+live AS (SELECT * FROM ingredient_prices WHERE deleted = 0
+  AND ingredient_name IS NOT NULL AND time_stamp IS NOT NULL),
+newest AS (SELECT ingredient_name, max(time_stamp) AS ts FROM live GROUP BY ingredient_name),
+latest AS (SELECT l.ingredient_name, l.price FROM live l
+  JOIN newest n ON l.ingredient_name = n.ingredient_name AND l.time_stamp = n.ts),
+priced AS (SELECT ingredient_name AS token, max(price) AS price FROM latest
+  WHERE price IS NOT NULL GROUP BY ALL),
+toks AS (SELECT url, unnest(tokens) AS token FROM current WHERE list_contains(tokens, 'beef')),
+per AS (SELECT token, count(DISTINCT url) AS n_recipes FROM toks GROUP BY token)
+SELECT per.token, n_recipes, p.price IS NOT NULL AS priced, p.price
+FROM per LEFT JOIN priced p ON p.token = per.token"""

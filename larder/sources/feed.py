@@ -38,7 +38,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     line = F.col(line_col)
     blank = line.isNull() | is_blank(line)
-    with_rec = lines.withColumn("rec", F.when(~blank, decode_line(line)))
+    # The decoded record comes out of a one-element generator: the optimizer
+    # cannot push filters on its fields below a generator, so each line is
+    # parsed exactly once instead of once per field a later filter tests.
+    decoded = F.explode(F.array(F.when(~blank, decode_line(line)))).alias("rec")
+    with_rec = lines.select("*", decoded)
     rec = F.col("rec")
     reason = _reject_reason(rec, line.isNull() | is_blank(line))
     status = (

@@ -26,6 +26,7 @@ CASES = [
     (fq.dedupe_feed_lines, fq.DEDUPE_FEED_LINES_SQL),
     (fq.load_failure_alerts, fq.LOAD_FAILURE_ALERTS_SQL),
     (fq.file_load_status, fq.FILE_LOAD_STATUS_SQL),
+    (fq.load_run_summary, fq.LOAD_RUN_SUMMARY_SQL),
 ]
 
 

@@ -24,6 +24,7 @@ CASES = [
     (sq.store_query, sq.STORE_QUERY_SQL),
     (sq.read_recipe_table, sq.READ_RECIPE_TABLE_SQL),
     (sq.recipe_cost_at_latest_prices, sq.RECIPE_COST_AT_LATEST_PRICES_SQL),
+    (sq.ingredient_price_coverage, sq.INGREDIENT_PRICE_COVERAGE_SQL),
 ]
 
 
