@@ -434,3 +434,20 @@ SELECT run_id, count(*) AS n_attempts, count(DISTINCT file_name) AS n_files,
   count(*) FILTER (WHERE status = 'RUNNING') AS n_running,
   min(started_at) AS first_started, max(finished_at) AS last_finished
 FROM load_runs GROUP BY run_id"""
+
+RECIPE_FEED_SCHEMA_DRIFT_SQL = r"""
+WITH objs AS (
+  SELECT file_name, line::JSON AS j FROM recipe_lines
+  WHERE coalesce(json_valid(line), false) AND NOT regexp_matches(line, '^\s*$')
+    AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT'),
+kv AS (SELECT file_name, unnest(json_keys(j)) AS key, j FROM objs),
+typed AS (
+  SELECT file_name, key, CASE json_type(j, '$."' || key || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type
+  FROM kv)
+SELECT key, json_type, count(*) AS n_lines, count(DISTINCT file_name) AS n_files FROM typed
+WHERE key NOT IN ('name', 'ingredients', 'url', 'image', 'cookTime', 'recipeYield',
+                  'datePublished', 'prepTime', 'description')
+   OR json_type NOT IN ('string', 'null')
+GROUP BY ALL"""

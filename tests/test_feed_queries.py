@@ -35,3 +35,29 @@ CASES = [
 def test_feed_query_matches_sql(spark, query, sql, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, tables), duck(tables), sql)
+
+
+def test_recipe_json_summary_fields(spark):
+    import json
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    con = duck(tables)
+    fields = {r[0]: r[1:] for r in con.execute(
+        f"SELECT line_id, name, url, image, ingredients FROM ({fq.NORMALIZE_RECIPES_SQL})"
+    ).fetchall()}
+    beef = {r[0] for r in con.execute(f"SELECT line_id FROM ({fq.RECIPES_BY_INGREDIENT_SQL})").fetchall()}
+    got = fq.recipe_json_summary(spark, tables).collect()
+    assert len(got) == len(fields)
+    for row in got:
+        summary = json.loads(row.summary)
+        assert set(summary) == {"name", "url", "image", "ingredients", "is_beef_receipe"}
+        name, url, image, ingredients = fields[row.line_id]
+        assert (summary["name"], summary["url"], summary["image"], summary["ingredients"]) == (
+            name, url, image, ingredients
+        )
+        assert summary["is_beef_receipe"] is (row.line_id in beef)
+
+
+def test_schema_drift_counts(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    assert_same_rows(fq.recipe_feed_schema_drift(spark, tables), duck(tables), fq.RECIPE_FEED_SCHEMA_DRIFT_SQL)
