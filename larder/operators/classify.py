@@ -11,19 +11,28 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.ml.functions import vector_to_array
 
+from larder.session import work_root
+
+# Difficulty labels a model learns, in the order of their numeric class.
 KNOWN = ("EASY", "MEDIUM", "HARD")
 
 
+def _label() -> F.Column:
+    expr = F.when(F.col("difficulty") == KNOWN[0], 0.0)
+    for i, name in enumerate(KNOWN[1:], start=1):
+        expr = expr.when(F.col("difficulty") == name, float(i))
+    return expr
+
+
 def difficulty_model(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pipeline:
-    """Label indexing, hashed token counts and multinomial naive Bayes."""
+    """Hashed token counts and multinomial naive Bayes."""
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="difficulty", outputCol="label", stringOrderType="alphabetAsc"),
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
             NaiveBayes(smoothing=smoothing, modelType="multinomial"),
         ]
@@ -32,22 +41,30 @@ def difficulty_model(num_features: int = 1 << 18, smoothing: float = 1.0) -> Pip
 
 def train_difficulty_model(labelled: DataFrame, **params) -> PipelineModel:
     """Fit on recipes with a known difficulty (EASY, MEDIUM or HARD) and tokens."""
-    data = labelled.filter(F.col("difficulty").isin(*KNOWN)).select("tokens", "difficulty")
+    data = labelled.filter(F.col("difficulty").isin(*KNOWN)).select(
+        "tokens", _label().alias("label")
+    )
     return difficulty_model(**params).fit(data)
 
 
 def predict_difficulty(model: PipelineModel, recipes: DataFrame) -> DataFrame:
     """Add ``predicted_difficulty`` and its ``confidence`` (posterior probability)."""
-    labels = model.stages[0].labels
-    scored = model.transform(recipes.withColumn("difficulty", F.lit(labels[0])))
-    to_label = IndexToString(inputCol="prediction", outputCol="predicted_difficulty", labels=labels)
-    return to_label.transform(scored).withColumn(
-        "confidence", F.array_max(vector_to_array(F.col("probability")))
-    )
+    scored = model.transform(recipes)
+    names = F.array(*[F.lit(k) for k in KNOWN])
+    return scored.withColumn(
+        "predicted_difficulty", F.element_at(names, F.col("prediction").cast("int") + 1)
+    ).withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
 def difficulty_from_ingredients(current: DataFrame) -> DataFrame:
-    """Train on current recipes with known times; predict for those with missing times."""
+    """Train on current recipes with known times; predict for those with missing times.
+
+    The current versions are checkpointed once (to the shared checkpoint
+    folder), so training and scoring read them instead of re-deriving them
+    from the raw feed on every pass.
+    """
+    work_root(current.sparkSession)
+    current = current.select("url", "line_id", "tokens", "difficulty").checkpoint(eager=True)
     model = train_difficulty_model(current)
     unknown = current.filter(F.col("difficulty") == "UNKNOWN").select("url", "line_id", "tokens")
     return predict_difficulty(model, unknown).select(

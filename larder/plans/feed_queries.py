@@ -19,7 +19,8 @@ DEFAULT_TARGETS = ("beef", "chicken", "pork", "lamb", "tofu")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "recipe_lines")
+    """The landed feed lines; decoding them is CPU-heavy, so small scans are spread out."""
+    return read_table(spark, tables_dir, "recipe_lines", spread_out=True)
 
 
 def load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -238,7 +238,7 @@ def recipe_cost_at_latest_prices(
 ) -> DataFrame:
     """Rough cost of each current beef recipe from the latest live prices of its words."""
     current = matching(current_recipes(spark, tables_dir), target)
-    prices = read_table(spark, tables_dir, "ingredient_prices")
+    prices = read_table(spark, tables_dir, "ingredient_prices", spread_out=True)
     return recipe_cost(current, latest_price(prices))
 
 
@@ -248,7 +248,7 @@ def ingredient_price_coverage(
 ) -> DataFrame:
     """Which ingredient words of current beef recipes have a latest live price, and how common they are."""
     current = matching(current_recipes(spark, tables_dir), target)
-    prices = read_table(spark, tables_dir, "ingredient_prices")
+    prices = read_table(spark, tables_dir, "ingredient_prices", spread_out=True)
     return price_coverage(current, latest_price(prices))
 
 

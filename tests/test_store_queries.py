@@ -50,3 +50,44 @@ def test_default_run_reports_failure_and_writes_no_snapshot(spark):
         sq.default_run(spark, tables("sf0.01"))
     statuses = [(o.name, o.status) for o in info.value.report.outcomes]
     assert statuses == [("load", "failed"), ("export", "skipped")]
+
+
+def test_second_snapshot_leaves_first_untouched(spark, tmp_path):
+    table = sq.stored_recipes(spark, tables("sf0.01"))
+    base = str(tmp_path / "snapshots")
+    first = jobs.export_snapshot(table, base, 1)
+    before = rows_of_spark(jobs.read_snapshot(spark, first))
+    second = jobs.export_snapshot(table, base, 2)
+    assert rows_of_spark(jobs.read_snapshot(spark, first)) == before
+    assert rows_of_spark(jobs.read_snapshot(spark, second)) == before
+    with pytest.raises(Exception):
+        jobs.export_snapshot(table, base, 1)
+    assert rows_of_spark(jobs.read_snapshot(spark, first)) == before
+    folders = sorted(p.name for p in (tmp_path / "snapshots" / "1" / "recipes_proto.parquet").iterdir() if p.is_dir())
+    assert folders and all(f.startswith("difficulty=") for f in folders)
+
+
+def test_flat_export_refuses_existing_path(spark, tmp_path):
+    path = str(tmp_path / "flat")
+    first = rows_of_spark(sq.export_parquet_flat(spark, tables("sf0.01"), output=path))
+    with pytest.raises(Exception):
+        sq.export_parquet_flat(spark, tables("sf0.01"), output=path)
+    assert rows_of_spark(spark.read.parquet(path)) == first
+
+
+def test_idempotent_load_appends_again_for_a_new_run(spark):
+    from datetime import datetime
+
+    from larder.schemas import REJECT_SCHEMA
+
+    lines = sq.feed_lines(spark, tables("sf0.01"))
+    table = sq.new_table(spark, "recipes")
+    commits = "commits_case"
+    spark.sql(f"DROP TABLE IF EXISTS {commits}")
+    rejects = sq.new_table(spark, "rejects", schema=REJECT_SCHEMA)
+    assert jobs.load_recipes_once(spark, lines, table, commits, rejects, 1, datetime(2024, 1, 1))
+    n = spark.table(table).count()
+    assert not jobs.load_recipes_once(spark, lines, table, commits, rejects, 1, datetime(2024, 1, 1))
+    assert spark.table(table).count() == n
+    assert jobs.load_recipes_once(spark, lines, table, commits, rejects, 2, datetime(2024, 1, 2))
+    assert spark.table(table).count() == 2 * n
