@@ -7,11 +7,12 @@ inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.tokens import ingredient_tokens, mentions
 from larder.schemas import FEED_FIELDS
-from larder.sources.feed import classify_lines
+from larder.sources.feed import classify_lines, cleaned_ingredients
 
 
 def reject_report(lines: DataFrame) -> DataFrame:
@@ -94,11 +95,8 @@ def load_run_summary(attempts: DataFrame) -> DataFrame:
 def file_load_status(lines: DataFrame, attempts: DataFrame, target: str = "beef") -> DataFrame:
     """Per file (first delivery): blank, valid, rejected and matching line counts,
     and the status of its latest load attempt."""
-    from larder.functions.tokens import ingredient_tokens, mentions
-    from larder.sources.feed import cleaned_fields
-
     classified = classify_lines(first_delivery(lines))
-    ingredients = cleaned_fields(" ")[4]
+    ingredients = cleaned_ingredients(" ")
     is_valid = F.col("status") == "valid"
     hit = is_valid & F.coalesce(mentions(ingredient_tokens(ingredients), target), F.lit(False))
     counts = classified.groupBy("file_name").agg(
@@ -123,7 +121,7 @@ def file_load_status(lines: DataFrame, attempts: DataFrame, target: str = "beef"
     )
 
 
-def json_type(variant_type: str = "t"):
+def json_type(variant_type: str = "t") -> Column:
     """Name of a JSON value's type from the text of ``schema_of_variant``."""
     t = F.col(variant_type)
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import publication_date
@@ -200,18 +200,9 @@ def token_recipe_counts(recipes: DataFrame) -> DataFrame:
 def top_tokens(frequencies: DataFrame, k: int = 100) -> DataFrame:
     """The k tokens with the most recipes; ties by token; rank 1..k without gaps."""
     top = frequencies.orderBy(F.desc("n_recipes"), F.asc("token")).limit(k)
-    return top.select(
-        "token",
-        "n_recipes",
-        F.row_number().over(_rank_window()).cast("int").alias("rank"),
-    )
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    # The input is already cut to k rows, so one ordered partition is bounded.
-    return Window.orderBy(F.desc("n_recipes"), F.asc("token"))
+    # The input is already cut to k rows, so one ordered window partition is bounded.
+    rank = F.row_number().over(Window.orderBy(F.desc("n_recipes"), F.asc("token")))
+    return top.select("token", "n_recipes", rank.cast("int").alias("rank"))
 
 
 def difficulty_distribution(current: DataFrame, target: str = "beef") -> DataFrame:

@@ -19,8 +19,8 @@ ORIGINAL_VIEW = "recent_ingredient_prices"
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The price history; small scans are spread out so every core aggregates."""
-    return read_table(spark, tables_dir, "ingredient_prices", spread_out=True)
+    """The price history (aggregations reduce it inside each scan task)."""
+    return read_table(spark, tables_dir, "ingredient_prices")
 
 
 def latest_price(spark: SparkSession, tables_dir: str, view: str = LATEST_PRICE_VIEW) -> DataFrame:

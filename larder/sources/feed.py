@@ -53,6 +53,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_rec.withColumn("reason", reason).withColumn("status", status)
 
 
+def cleaned_ingredients(newline: str = " ") -> Column:
+    """Cleaned ingredients text of a decoded record ``rec``."""
+    return clean_text(F.col("rec")["ingredients"], multiline=True, newline=newline)
+
+
 def cleaned_fields(newline: str = " ") -> list[Column]:
     """Cleaned text fields of a valid decoded record ``rec``.
 
@@ -66,7 +71,7 @@ def cleaned_fields(newline: str = " ") -> list[Column]:
         clean_text(rec["url"]).alias("url"),
         clean_text(rec["image"]).alias("image"),
         clean_text(rec["recipeYield"]).alias("recipe_yield"),
-        clean_text(rec["ingredients"], multiline=True, newline=newline).alias("ingredients"),
+        cleaned_ingredients(newline).alias("ingredients"),
         clean_text(rec["description"], multiline=True, newline=newline).alias("description"),
         rec["prepTime"].alias("prep_text"),
         rec["cookTime"].alias("cook_text"),
