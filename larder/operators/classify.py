@@ -70,3 +70,24 @@ def difficulty_from_ingredients(current: DataFrame) -> DataFrame:
     return predict_difficulty(model, unknown).select(
         "url", "line_id", "predicted_difficulty", "confidence"
     )
+
+
+def holdout_accuracy(labelled: DataFrame, test_share: float = 0.2, **params) -> DataFrame:
+    """Accuracy on held-out recipes next to the majority-class baseline.
+
+    Recipes are split by a hash of their url, so the split is stable across
+    runs.  Returns one row: n_test, accuracy, majority_accuracy.  The
+    training set's most common label (one value) is fetched to the driver.
+    """
+    known = labelled.filter(F.col("difficulty").isin(*KNOWN))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(1000)) < int(test_share * 1000)
+    train, test = known.filter(~held_out), known.filter(held_out)
+    top = train.groupBy("difficulty").count().orderBy(F.desc("count"), "difficulty").first()
+    model = train_difficulty_model(train, **params)
+    scored = predict_difficulty(model, test)
+    majority = F.lit(top["difficulty"] if top else None)
+    return scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((F.col("predicted_difficulty") == F.col("difficulty")).cast("double")).alias("accuracy"),
+        F.avg((F.col("difficulty") == majority).cast("double")).alias("majority_accuracy"),
+    )

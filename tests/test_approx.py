@@ -96,3 +96,20 @@ def test_difficulty_from_ingredients_covers_unknown_recipes(spark):
     current = fq.current_recipes(spark, tables("sf0.01"))
     assert out.count() == current.filter(F.col("difficulty") == "UNKNOWN").count()
     assert out.filter(~F.col("predicted_difficulty").isin("EASY", "MEDIUM", "HARD")).count() == 0
+
+
+def test_holdout_accuracy_on_planted_words(spark):
+    from larder.operators.classify import holdout_accuracy
+
+    # Made-up recipes whose difficulty follows one planted word.
+    words = {"HARD": "stew", "EASY": "salad", "MEDIUM": "pie"}
+    rows = [
+        (f"u{label}{i}", [words[label], f"w{i % 7}", "salt"], label)
+        for label in words
+        for i in range(60)
+    ]
+    df = spark.createDataFrame(rows, "url string, tokens array<string>, difficulty string")
+    row = holdout_accuracy(df, num_features=1 << 10).first()
+    assert row.n_test > 0
+    assert row.accuracy >= 0.95
+    assert row.accuracy > row.majority_accuracy
