@@ -27,7 +27,7 @@ def difficulty(prep: Column, cook: Column) -> Column:
 
 
 def difficulty_as_coded(prep: Column, cook: Column) -> Column:
-    """The original loader's grading.
+    """The legacy loader's grading.
 
     Only a recipe with a missing time (-1) is graded; NULL counts as 0 and the
     -1 stays in the sum.  Boundaries are exclusive below: EASY 0 < t <= 1800,
@@ -45,5 +45,5 @@ def difficulty_as_coded(prep: Column, cook: Column) -> Column:
 
 
 def stored_time_as_coded(own: Column, other: Column) -> Column:
-    """The original loader stored an unreadable time as 0 when the other was -1."""
+    """The legacy loader stored an unreadable time as 0 when the other was -1."""
     return F.when(other == -1, F.coalesce(own, F.lit(0))).otherwise(own)

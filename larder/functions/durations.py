@@ -47,7 +47,7 @@ UNIT_PATTERN = (
     + "$"
 )
 
-# Unit text without weeks and days, as the original loader read it.
+# Unit text without weeks and days, as the legacy loader read it.
 UNIT_PATTERN_NO_DAYS = (
     "^"
     + _unit_component(HOUR_WORDS)
@@ -96,7 +96,7 @@ def duration_seconds(c: Column) -> Column:
 
 
 def duration_seconds_as_coded(c: Column) -> Column:
-    """Seconds as the original loader computed them.
+    """Seconds as the legacy loader computed them.
 
     Absent, NULL or empty text gives -1.  Otherwise every 'PT' is deleted and
     the rest is read as unit text (hours, minutes, seconds) or clock text;

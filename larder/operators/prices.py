@@ -66,12 +66,12 @@ def latest_price(prices: DataFrame) -> DataFrame:
 
 
 def latest_price_as_coded(prices: DataFrame) -> DataFrame:
-    """The original view: all rows, live or deleted, at the newest live timestamp."""
+    """The legacy view: all rows, live or deleted, at the newest live timestamp."""
     return rows_at_newest_live(prices, include_deleted=True).select(NAME, PRICE)
 
 
 def latest_price_mode_diff(prices: DataFrame) -> DataFrame:
-    """(name, price) copies the original view returns beyond the corrected one.
+    """(name, price) copies the legacy view returns beyond the corrected one.
 
     Both views read the same rows at T; the difference is exactly the deleted
     rows at T, counted per (name, price).

@@ -76,7 +76,7 @@ def with_durations(recipes: DataFrame, semantics: str = INTENDED) -> DataFrame:
 def with_difficulty(recipes: DataFrame, semantics: str = INTENDED) -> DataFrame:
     """Add total_time and difficulty (the times must already be in seconds).
 
-    Under ``as_coded`` the stored times follow the original loader: an
+    Under ``as_coded`` the stored times follow the legacy loader: an
     unreadable time next to a missing (-1) one is stored as 0.
     """
     _check_semantics(semantics)
@@ -104,7 +104,7 @@ def graded_recipes(
     """Valid lines with seconds, difficulty and tokens, cleaned per ``semantics``.
 
     ``intended`` replaces each LF in ingredients and description by a space;
-    ``as_coded`` deletes it, as the original loader did.
+    ``as_coded`` deletes it, as the legacy loader did.
     """
     _check_semantics(semantics)
     newline = " " if semantics == INTENDED else ""
@@ -139,7 +139,7 @@ def recipe_rows(recipes: DataFrame, run_ts: datetime, max_ingredients: int = 500
 def recipe_json_summary(recipes: DataFrame, target: str = "beef") -> DataFrame:
     """A JSON summary per valid line: name, url, image, ingredients and is_beef_receipe.
 
-    The key name ``is_beef_receipe`` keeps the original spelling so existing
+    The key name ``is_beef_receipe`` keeps the legacy spelling so existing
     consumers of the summary keep working.
     """
     flag = F.coalesce(mentions(F.col("tokens"), target), F.lit(False))

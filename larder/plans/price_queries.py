@@ -15,7 +15,7 @@ from larder.operators import prices as P
 from larder.session import fresh_path, read_table
 
 LATEST_PRICE_VIEW = "latest_ingredient_prices"
-ORIGINAL_VIEW = "recent_ingredient_prices"
+LEGACY_VIEW = "recent_ingredient_prices"
 
 
 def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,15 +30,15 @@ def latest_price(spark: SparkSession, tables_dir: str, view: str = LATEST_PRICE_
 
 
 def latest_price_as_coded(
-    spark: SparkSession, tables_dir: str, view: str = ORIGINAL_VIEW
+    spark: SparkSession, tables_dir: str, view: str = LEGACY_VIEW
 ) -> DataFrame:
-    """The original latest-price view, deleted rows at the newest live time included."""
+    """The legacy latest-price view, deleted rows at the newest live time included."""
     P.latest_price_as_coded(price_history(spark, tables_dir)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
 def latest_price_mode_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows the original view returns beyond the corrected one, per (name, price)."""
+    """Rows the legacy view returns beyond the corrected one, per (name, price)."""
     return P.latest_price_mode_diff(price_history(spark, tables_dir))
 
 

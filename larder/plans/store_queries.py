@@ -78,7 +78,7 @@ def recipe_load(
 def recipe_load_as_coded(
     spark: SparkSession, tables_dir: str, run_ts: datetime = RUN_TS, target: str = "beef"
 ) -> DataFrame:
-    """The recipe load with the original loader's cleaning, durations and grading."""
+    """The recipe load with the legacy loader's cleaning, durations and grading."""
     return _load(spark, tables_dir, run_ts, target, AS_CODED, "fail")
 
 

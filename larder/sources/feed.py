@@ -62,7 +62,7 @@ def cleaned_fields(newline: str = " ") -> list[Column]:
     """Cleaned text fields of a valid decoded record ``rec``.
 
     Non-ASCII characters are deleted; in ingredients and description each LF
-    becomes ``newline`` (a space by default, '' to delete it as the original
+    becomes ``newline`` (a space by default, '' to delete it as the legacy
     loader did); an empty value becomes '-'.
     """
     rec = F.col("rec")

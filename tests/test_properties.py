@@ -61,7 +61,7 @@ price_rows = st.lists(
 
 @FAST
 @given(price_rows)
-def test_corrected_view_is_within_original_view(spark, rows):
+def test_corrected_view_is_within_legacy_view(spark, rows):
     df = spark.createDataFrame(rows, PRICE_SCHEMA)
     fixed = sorted(map(tuple, P.latest_price(df).collect()), key=repr)
     coded = sorted(map(tuple, P.latest_price_as_coded(df).collect()), key=repr)
