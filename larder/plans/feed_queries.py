@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from larder.operators import feed as feed_ops
 from larder.operators import recipes as rec
 from larder.operators.series import neighbour_in_order
-from larder.session import read_table
+from larder.session import fresh_name, fresh_path, read_table
 
 DEFAULT_TARGET = "beef"
 DEFAULT_TARGETS = ("beef", "chicken", "pork", "lamb", "tofu")
@@ -178,13 +178,28 @@ def difficulty_from_ingredients(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every unusable non-blank feed line with its first reason."""
+    """Every unusable non-blank feed line with its first reason, written to a reject table.
+
+    The count of rejected lines is logged as an error when non-zero.
+    """
+    from larder.plans.jobs import write_reject_report
+    from larder.schemas import REJECT_SCHEMA
+    from larder.sources.tables import ensure_table
+
+    table = fresh_name("feed_rejects")
+    ensure_table(spark, table, REJECT_SCHEMA, fresh_path(spark, "feed_rejects"))
+    write_reject_report(spark, feed_lines(spark, tables_dir), table)
+    return spark.table(table).select("line_id", "file_name", "line_no", "reason")
+
+
+def reject_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable feed lines with their first reason, without writing them anywhere."""
     return feed_ops.reject_report(feed_lines(spark, tables_dir))
 
 
 def reject_reasons_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected lines and files per reason."""
-    return feed_ops.reject_reasons_summary(reject_report(spark, tables_dir))
+    return feed_ops.reject_reasons_summary(reject_lines(spark, tables_dir))
 
 
 def dedupe_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,8 +215,13 @@ def file_load_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Files whose latest load attempt failed or never finished."""
-    return feed_ops.load_failure_alerts(load_attempts(spark, tables_dir))
+    """Files whose latest load attempt failed or never finished; the alert is sent as JSON lines."""
+    from larder.plans.jobs import send_alerts
+
+    alerts = feed_ops.load_failure_alerts(load_attempts(spark, tables_dir))
+    folder = fresh_path(spark, "load_alerts")
+    send_alerts(alerts, folder)
+    return alerts
 
 
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

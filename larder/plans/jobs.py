@@ -7,6 +7,7 @@ see all of a job's rows or none of them.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
@@ -33,6 +34,7 @@ from larder.sources.feed import classify_lines
 from larder.sources.tables import append_to_table, ensure_table, read_dataset, write_partitioned
 
 SNAPSHOT_NAME = "recipes_proto.parquet"
+LOG = logging.getLogger("larder.jobs")
 
 
 class RecipeLoadError(RuntimeError):
@@ -115,6 +117,35 @@ def load_recipes(
     return run_ts
 
 
+def write_reject_report(spark: SparkSession, lines: DataFrame, reject_table: str, run_id: int | None = None) -> int:
+    """Write every unusable feed line with its first reason to ``reject_table``.
+
+    Returns the number of rejected lines and logs an error when there are any,
+    so a scheduler watching the log (or the return value) can raise an alert.
+    """
+    ensure_table(spark, reject_table, REJECT_SCHEMA)
+    append_to_table(spark, reject_rows(lines, run_id), reject_table)
+    spark.catalog.refreshTable(reject_table)
+    table = spark.table(reject_table)
+    rejected = (table.filter(F.col("run_id") == run_id) if run_id is not None else table).count()
+    if rejected:
+        LOG.error("%d feed lines rejected; see table %s", rejected, reject_table)
+    return rejected
+
+
+def send_alerts(alerts: DataFrame, folder: str) -> int:
+    """Deliver alert rows as JSON lines into ``folder`` (one new folder per call).
+
+    A mail or chat hook can watch the folder.  Returns the number of alerts and
+    logs them at warning level.
+    """
+    alerts.write.mode("errorifexists").json(folder)
+    n = alerts.count()
+    if n:
+        LOG.warning("%d load alerts written to %s", n, folder)
+    return n
+
+
 def _first_line_with(text: str, marker: str) -> str:
     for line in text.splitlines():
         if marker in line:
