@@ -61,3 +61,17 @@ def test_recipe_json_summary_fields(spark):
 def test_schema_drift_counts(spark):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_same_rows(fq.recipe_feed_schema_drift(spark, tables), duck(tables), fq.RECIPE_FEED_SCHEMA_DRIFT_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lines_split_into_valid_rejected_and_blank(spark, folder):
+    from pyspark.sql import functions as F
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    total = fq.feed_lines(spark, tables).count()
+    valid = fq.normalize_recipes(spark, tables).count()
+    rejected = fq.reject_lines(spark, tables).count()
+    blank = fq.feed_lines(spark, tables).filter(F.col("line").rlike(r"^\s*$")).count()
+    assert valid + rejected + blank == total
+    status = fq.file_load_status(spark, tables)
+    assert status.filter("n_lines <> n_blank + n_valid + n_rejected").count() == 0
