@@ -32,3 +32,33 @@ def test_price_query_matches_sql(spark, query, sql, folder):
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same_rows(query(spark, tables), duck(tables), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_name_variants_against_python(spark, folder):
+    import os
+    import re
+    import unicodedata
+    from collections import defaultdict
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    counts = duck(tables).execute(
+        "SELECT ingredient_name, count(*) FROM ingredient_prices "
+        "WHERE ingredient_name IS NOT NULL GROUP BY 1"
+    ).fetchall()
+    groups = defaultdict(lambda: [set(), 0])
+    for name, n in counts:
+        norm = unicodedata.normalize("NFKC", name)
+        norm = re.sub(r"\s+", " ", norm.strip(" \t\n\r\f\v")).lower()
+        groups[norm][0].add(name)
+        groups[norm][1] += n
+    want = sorted(
+        (k, tuple(sorted(v[0], key=lambda s: s.encode("utf-8"))), v[1])
+        for k, v in groups.items()
+        if len(v[0]) >= 2
+    )
+    got = sorted(
+        (r.norm_name, tuple(r.variants), r.n_rows)
+        for r in pq.ingredient_name_variants(spark, tables).collect()
+    )
+    assert got == want
