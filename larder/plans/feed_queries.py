@@ -302,6 +302,28 @@ def _seconds_sql(field: str) -> str:
     return f"TRY_CAST(floor({total}) AS INTEGER)"
 
 
+_UNIT_NO_DAYS_RE = (
+    "^"
+    + _unit_sql("hours|hour|hrs|hr|h")
+    + _unit_sql("minutes|minute|mins|min|m")
+    + _unit_sql("seconds|second|secs|sec|s", last=True)
+    + "$"
+)
+
+
+def _seconds_as_coded_sql(field: str) -> str:
+    raw = f"json_extract_string(line, '$.{field}')"
+    s = rf"lower(regexp_replace(replace({raw}, 'PT', ''), '^\s+|\s+$', '', 'g'))"
+    unit = _weighted_sql(s, _UNIT_NO_DAYS_RE, (3600, 60, 1))
+    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 1))
+    parsed = (
+        rf"CASE WHEN NOT regexp_matches({s}, '\d') THEN NULL "
+        rf"WHEN regexp_matches({s}, '{_UNIT_NO_DAYS_RE}') THEN {unit} "
+        rf"WHEN regexp_matches({s}, '{_CLOCK_RE}') THEN {clock} END"
+    )
+    return f"CASE WHEN {raw} IS NULL OR {raw} = '' THEN -1 ELSE TRY_CAST(floor({parsed}) AS INTEGER) END"
+
+
 _TOKENS_SQL = (
     r"list_distinct(list_filter(list_transform("
     r"string_split_regex(lower(ingredients), '[^a-z0-9/''\-]+'), "
@@ -472,3 +494,29 @@ WHERE key NOT IN ('name', 'ingredients', 'url', 'image', 'cookTime', 'recipeYiel
                   'datePublished', 'prepTime', 'description')
    OR json_type NOT IN ('string', 'null')
 GROUP BY ALL"""
+
+AS_CODED_LOAD_ROWS_SQL = rf"""
+WITH classified AS (SELECT *, {_reason_sql()} AS reason FROM recipe_lines),
+valid AS (
+  SELECT
+    {_clean_sql("name", False)} AS name,
+    {_clean_sql("url", False)} AS url,
+    {_clean_sql("image", False)} AS image,
+    {_clean_sql("ingredients", True).replace("chr(10), ' '", "chr(10), ''")} AS ingredients,
+    {_seconds_as_coded_sql("prepTime")} AS p,
+    {_seconds_as_coded_sql("cookTime")} AS c
+  FROM classified WHERE reason = 'valid'),
+graded AS (
+  SELECT *, {_TOKENS_SQL} AS tokens,
+    CASE WHEN p = -1 OR c = -1 THEN
+      CASE WHEN coalesce(p, 0) + coalesce(c, 0) > 3600 THEN 'HARD'
+           WHEN coalesce(p, 0) + coalesce(c, 0) > 1800 THEN 'MEDIUM'
+           WHEN coalesce(p, 0) + coalesce(c, 0) > 0 THEN 'EASY'
+           ELSE 'UNKNOWN' END
+    ELSE 'UNKNOWN' END AS difficulty
+  FROM valid)
+SELECT left(ingredients, 500) AS ingredients, difficulty, name, url, image,
+  CASE WHEN c = -1 THEN coalesce(p, 0) ELSE p END AS preparation_time,
+  CASE WHEN p = -1 THEN coalesce(c, 0) ELSE c END AS cooking_time,
+  '2024-01-01 00:00:00' AS date_of_execution
+FROM graded WHERE list_contains(tokens, 'beef')"""

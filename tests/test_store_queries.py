@@ -91,3 +91,14 @@ def test_idempotent_load_appends_again_for_a_new_run(spark):
     assert spark.table(table).count() == n
     assert jobs.load_recipes_once(spark, lines, table, commits, rejects, 2, datetime(2024, 1, 2))
     assert spark.table(table).count() == 2 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_as_coded_rows_match_sql(spark, folder):
+    from datetime import datetime
+
+    from larder.plans import feed_queries as fq
+
+    where = tables(folder)
+    rows = jobs.load_rows(fq.feed_lines(spark, where), datetime(2024, 1, 1), semantics="as_coded")
+    assert_same_rows(rows, duck(where), fq.AS_CODED_LOAD_ROWS_SQL)
