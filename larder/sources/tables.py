@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,45 @@ def ensure_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(schema)}) USING parquet{where}")
 
 
+def ensure_partitioned_table(
+    spark: SparkSession,
+    table: str,
+    schema: T.StructType,
+    partition_column: str,
+    location: str | None = None,
+) -> None:
+    """Create a Parquet catalog table partitioned by one bigint column if it does not exist."""
+    where = f" LOCATION '{location}'" if location else ""
+    columns = ddl(schema) + f", `{partition_column}` BIGINT"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"PARTITIONED BY ({partition_column}){where}"
+    )
+
+
+def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> None:
+    """Replace the rows of one partition (``column = value``) with ``df``.
+
+    Writing the same rows again leaves the table unchanged, so a retried write
+    of a partition never duplicates rows.  ``df`` holds the other columns.
+    """
+    spark = df.sparkSession
+    target = [f for f in spark.table(table).schema.fields if f.name != column]
+    have = set(df.columns)
+    row = [
+        (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target
+    ]
+    view = f"_partition_rows_{uuid.uuid4().hex[:12]}"
+    df.select(*row).createOrReplaceTempView(view)
+    try:
+        spark.sql(
+            f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = {int(value)}) SELECT * FROM {view}"
+        )
+    finally:
+        spark.catalog.dropTempView(view)
+
+
 def append_to_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append rows by column name; table columns missing from ``df`` are NULL.
 

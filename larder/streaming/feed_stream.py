@@ -7,11 +7,14 @@ A file delivered again lands under a new delivery folder with the same
 ``<file_name>``; it is loaded once, from its first delivery.
 
 The stream reads the files in modification-time order with an explicit text
-schema.  Each micro-batch appends the beef recipes to the recipe table, the
+schema.  Each micro-batch writes the beef recipes to the recipe table, the
 invalid lines to the reject table, and the loaded file names to a file log,
-which is how later batches (and restarts) know which files are done.  The
-Structured Streaming checkpoint records which landing files were consumed, so a
-restart resumes where the last committed batch ended.
+which is how later batches know which files are done.  All three tables are
+partitioned by the micro-batch id and each batch replaces only its own
+partition, so a batch replayed after a failure rewrites the same rows instead
+of adding them twice.  The Structured Streaming checkpoint records which
+landing files were consumed, so a restart resumes where the last committed
+batch ended.
 """
 
 from __future__ import annotations
@@ -20,13 +23,21 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from larder.plans.jobs import load_rows, reject_rows
-from larder.sources.tables import append_to_table, ensure_table
+from larder.session import work_root
+from larder.sources.tables import ensure_partitioned_table, overwrite_partition
 from larder.schemas import RECIPE_TABLE_SCHEMA, REJECT_SCHEMA
 
-FILE_LOG_DDL = "file_name STRING, delivery_path STRING, landed_at TIMESTAMP, batch_id BIGINT"
+FILE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("delivery_path", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampType(), True),
+    ]
+)
 
 
 def logical_file_name(path: Column, landing_root: str) -> Column:
@@ -67,6 +78,23 @@ def first_deliveries(batch: DataFrame, loaded_files: DataFrame) -> DataFrame:
     return batch.join(fresh, ["file_name", "delivery_path"], "left_semi")
 
 
+BATCH = "load_batch"
+
+
+def create_stream_tables(
+    spark: SparkSession,
+    table: str,
+    reject_table: str,
+    file_log: str,
+    location: str | None = None,
+) -> None:
+    """Create the stream's recipe, reject and file-log tables, partitioned by micro-batch."""
+    where = (lambda name: f"{location.rstrip('/')}/{name}") if location else (lambda name: None)
+    ensure_partitioned_table(spark, table, RECIPE_TABLE_SCHEMA, BATCH, where("recipes"))
+    ensure_partitioned_table(spark, reject_table, REJECT_SCHEMA, BATCH, where("rejects"))
+    ensure_partitioned_table(spark, file_log, FILE_LOG_SCHEMA, BATCH, where("files"))
+
+
 def start_recipe_stream(
     spark: SparkSession,
     landing_root: str,
@@ -81,13 +109,13 @@ def start_recipe_stream(
 ) -> StreamingQuery:
     """Start the streaming recipe load; returns the running query.
 
-    ``table``, ``reject_table`` and ``file_log`` are catalog tables (created
-    if absent).  With ``available_now`` the query processes every landed file
-    and stops; otherwise it keeps running and picks up files as they land.
+    ``table``, ``reject_table`` and ``file_log`` are catalog tables made by
+    :func:`create_stream_tables` (created here if absent).  With
+    ``available_now`` the query processes every landed file and stops;
+    otherwise it keeps running and picks up files as they land.
     """
-    ensure_table(spark, table, RECIPE_TABLE_SCHEMA)
-    ensure_table(spark, reject_table, REJECT_SCHEMA)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {file_log} ({FILE_LOG_DDL}) USING parquet")
+    create_stream_tables(spark, table, reject_table, file_log)
+    work_root(spark)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         # The stream runs in its own session; refresh so that earlier batches'
@@ -95,21 +123,27 @@ def start_recipe_stream(
         session = batch.sparkSession
         for name in (file_log, table, reject_table):
             session.catalog.refreshTable(name)
-        log = session.table(file_log)
-        if log.filter(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return  # this batch was committed before a restart
+        # Only earlier batches count as loaded, so a replay of this batch
+        # computes exactly the rows its first attempt did.
+        # The file names are checkpointed so that the log can be rewritten
+        # below without the batch reading the table it overwrites.
+        earlier = (
+            session.table(file_log)
+            .filter(F.col(BATCH) < batch_id)
+            .select("file_name")
+            .distinct()
+            .checkpoint(eager=True)
+        )
         # Three writes read the batch; keep it cached (a lost block is simply
         # recomputed from the same landing files).
-        lines = first_deliveries(batch, log).persist()
+        lines = first_deliveries(batch, earlier).persist()
         try:
-            append_to_table(session, reject_rows(lines, batch_id), reject_table)
-            append_to_table(session, load_rows(lines, run_ts, target), table)
+            overwrite_partition(reject_rows(lines, batch_id), reject_table, BATCH, batch_id)
+            overwrite_partition(load_rows(lines, run_ts, target), table, BATCH, batch_id)
             record = lines.groupBy("file_name", "delivery_path").agg(
                 F.min("landed_at").alias("landed_at")
             )
-            append_to_table(
-                session, record.withColumn("batch_id", F.lit(batch_id).cast("bigint")), file_log
-            )
+            overwrite_partition(record, file_log, BATCH, batch_id)
         finally:
             lines.unpersist()
 

@@ -155,3 +155,18 @@ def test_empty_load_succeeds(spark, feed, tmp_path):
     clean = feed.filter(F.col("line_id") == 1)
     jobs.load_recipes(spark, clean, "empty_case", datetime(2024, 1, 1), target="chicken")
     assert spark.table("empty_case").count() == 0
+
+
+def test_partition_overwrite_is_idempotent(spark, tmp_path):
+    from larder.sources.tables import ensure_partitioned_table, overwrite_partition
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    ensure_partitioned_table(spark, "batches_case", schema, "batch", str(tmp_path / "b"))
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    overwrite_partition(rows, "batches_case", "batch", 0)
+    overwrite_partition(rows, "batches_case", "batch", 0)
+    overwrite_partition(rows.limit(1), "batches_case", "batch", 1)
+    spark.catalog.refreshTable("batches_case")
+    got = sorted((r.k, r.v, r.batch) for r in spark.table("batches_case").collect())
+    assert got == [("a", 1, 0), ("a", 1, 1), ("b", 2, 0)] or got == [("a", 1, 0), ("b", 2, 0), ("b", 2, 1)]
