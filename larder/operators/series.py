@@ -5,8 +5,8 @@ one task; a key holding a third of the data would then be a third of the job in
 a single task.  ``neighbour_in_order`` splits each key's series into buckets
 (for example calendar days), takes the neighbour inside a bucket with a window
 over (key, bucket), and resolves the first row of each bucket from a second
-window over one summary row per (key, bucket).  The per-bucket summaries are
-built with a partial (map-side) aggregate.
+window over one summary row per (key, bucket).  The summaries are the edge
+rows of the first window, so the input is shuffled only once for both.
 """
 
 from __future__ import annotations
@@ -46,19 +46,22 @@ def neighbour_in_order(
 
     d = df.withColumn(_BUCKET, bucket)
     w_in = Window.partitionBy(*keys, _BUCKET).orderBy(*[F.col(c) for c in order_cols])
-    first_in = (F.lag(F.lit(1)).over(w_in) if previous else F.lead(F.lit(1)).over(w_in)).isNull()
+    before = F.lag(F.lit(1)).over(w_in).isNull()
+    after = F.lead(F.lit(1)).over(w_in).isNull()
     inner = d.select(
         "*",
         *[shift(F.col(c)).over(w_in).alias(f"{prefix}{c}") for c in fields],
-        first_in.alias(_FIRST),
+        (before if previous else after).alias(_FIRST),
+        (after if previous else before).alias(_EDGE),
     )
 
-    edge_agg = F.max if previous else F.min
-    edges = d.groupBy(*keys, _BUCKET).agg(edge_agg(F.struct(*fields)).alias(_EDGE))
+    # One summary row per (key, bucket): its last row (first, looking ahead).
+    # It comes from the same windowed rows, so the shuffle above is reused.
+    edges = inner.filter(F.col(_EDGE)).select(*keys, _BUCKET, F.struct(*fields).alias(_EDGE))
     w_b = Window.partitionBy(*keys).orderBy(_BUCKET)
     across = edges.select(*keys, _BUCKET, shift(F.col(_EDGE)).over(w_b).alias(_EDGE))
 
-    joined = inner.join(across, [*keys, _BUCKET], "left")
+    joined = inner.drop(_EDGE).join(across, [*keys, _BUCKET], "left")
     resolved = [
         F.when(F.col(_FIRST), F.col(_EDGE)[c]).otherwise(F.col(f"{prefix}{c}")).alias(f"{prefix}{c}")
         for c in fields
