@@ -104,5 +104,6 @@ def spread(df):
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # A few slices per core even out lines of very different lengths.
+        return df.repartition(3 * cores)
     return df
