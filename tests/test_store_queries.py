@@ -102,3 +102,40 @@ def test_as_coded_rows_match_sql(spark, folder):
     where = tables(folder)
     rows = jobs.load_rows(fq.feed_lines(spark, where), datetime(2024, 1, 1), semantics="as_coded")
     assert_same_rows(rows, duck(where), fq.AS_CODED_LOAD_ROWS_SQL)
+
+
+def test_incremental_load_takes_only_new_files(spark):
+    from datetime import datetime
+
+    from pyspark.sql import functions as F
+
+    from larder.schemas import LOAD_ATTEMPT_SCHEMA, REJECT_SCHEMA
+
+    lines = sq.feed_lines(spark, tables("sf0.1"))
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    first_batch = files[: len(files) // 2]
+    no_attempts = spark.createDataFrame([], LOAD_ATTEMPT_SCHEMA)
+
+    table = sq.new_table(spark, "recipes")
+    rejects = sq.new_table(spark, "rejects", schema=REJECT_SCHEMA)
+    attempts = sq.new_table(spark, "attempts", schema=LOAD_ATTEMPT_SCHEMA)
+    early = lines.filter(F.col("file_name").isin(first_batch))
+    assert jobs.load_files(spark, early, no_attempts, table, rejects, attempts, 1, datetime(2024, 1, 1)) == len(first_batch)
+    assert jobs.load_files(spark, early, no_attempts, table, rejects, attempts, 2, datetime(2024, 1, 1)) == 0
+    assert jobs.load_files(spark, lines, no_attempts, table, rejects, attempts, 3, datetime(2024, 1, 1)) == len(files) - len(first_batch)
+
+    whole = sq.new_table(spark, "recipes")
+    jobs.load_files(
+        spark, lines, no_attempts, whole, sq.new_table(spark, "rejects", schema=REJECT_SCHEMA),
+        sq.new_table(spark, "attempts", schema=LOAD_ATTEMPT_SCHEMA), 1, datetime(2024, 1, 1),
+    )
+    assert rows_of_spark(spark.table(table)) == rows_of_spark(spark.table(whole))
+
+
+def test_create_table_twice_keeps_rows(spark):
+    from larder.sources.tables import ensure_table
+
+    table = sq.new_table(spark, "recipes", sq.stored_recipes(spark, tables("sf0.01")))
+    n = spark.table(table).count()
+    ensure_table(spark, table)
+    assert spark.table(table).count() == n
