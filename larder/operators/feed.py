@@ -78,6 +78,46 @@ def load_failure_alerts(attempts: DataFrame) -> DataFrame:
     )
 
 
+PATH_DATE = r"/(\d{4})/(\d{2})/(\d{2})/"
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date (UTC) of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def delivery_delays(lines: DataFrame) -> DataFrame:
+    """Per feed file: the date in its path, its first landing, the delay in days and its deliveries.
+
+    A delivery is one landing of the whole file; the number of deliveries is
+    the most landings any one of its lines has.  Files whose path holds no
+    date get a NULL path date and delay.
+    """
+    path_date = F.try_to_date(
+        F.concat_ws(
+            "-",
+            F.regexp_extract("file_name", PATH_DATE, 1),
+            F.regexp_extract("file_name", PATH_DATE, 2),
+            F.regexp_extract("file_name", PATH_DATE, 3),
+        ),
+        "yyyy-MM-dd",
+    )
+    per_line = lines.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("landings"), F.min("landed_at").alias("first")
+    )
+    per_file = per_line.groupBy("file_name").agg(
+        F.min("first").alias("first_landed_at"), F.max("landings").alias("n_deliveries")
+    )
+    with_date = per_file.withColumn("path_date", path_date)
+    return with_date.select(
+        "file_name",
+        "path_date",
+        "first_landed_at",
+        F.datediff(utc_date(F.col("first_landed_at")), F.col("path_date")).alias("delay_days"),
+        "n_deliveries",
+    )
+
+
 def load_run_summary(attempts: DataFrame) -> DataFrame:
     """Per load run: attempts, distinct files, outcomes, first start and last finish."""
     status = F.col("status")

@@ -224,6 +224,11 @@ def load_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts
 
 
+def feed_delivery_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed file: path date, first landing, delay in days and number of deliveries."""
+    return feed_ops.delivery_delays(feed_lines(spark, tables_dir))
+
+
 def load_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load run: attempts, files, outcomes and its time span."""
     return feed_ops.load_run_summary(load_attempts(spark, tables_dir))
@@ -520,3 +525,19 @@ SELECT left(ingredients, 500) AS ingredients, difficulty, name, url, image,
   CASE WHEN p = -1 THEN coalesce(c, 0) ELSE c END AS cooking_time,
   '2024-01-01 00:00:00' AS date_of_execution
 FROM graded WHERE list_contains(tokens, 'beef')"""
+
+FEED_DELIVERY_DELAYS_SQL = r"""
+WITH per_line AS (
+  SELECT file_name, line_no, count(*) AS landings, min(landed_at) AS first
+  FROM recipe_lines GROUP BY ALL),
+per_file AS (
+  SELECT file_name, min(first) AS first_landed_at, max(landings) AS n_deliveries
+  FROM per_line GROUP BY file_name)
+SELECT file_name,
+  try_strptime(regexp_extract(file_name, '/(\d{4}/\d{2}/\d{2})/', 1), '%Y/%m/%d')::DATE AS path_date,
+  first_landed_at,
+  CAST(date_diff('day',
+    try_strptime(regexp_extract(file_name, '/(\d{4}/\d{2}/\d{2})/', 1), '%Y/%m/%d')::DATE,
+    (first_landed_at AT TIME ZONE 'UTC')::DATE) AS INTEGER) AS delay_days,
+  n_deliveries
+FROM per_file"""

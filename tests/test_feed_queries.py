@@ -27,6 +27,7 @@ CASES = [
     (fq.load_failure_alerts, fq.LOAD_FAILURE_ALERTS_SQL),
     (fq.file_load_status, fq.FILE_LOAD_STATUS_SQL),
     (fq.load_run_summary, fq.LOAD_RUN_SUMMARY_SQL),
+    (fq.feed_delivery_delays, fq.FEED_DELIVERY_DELAYS_SQL),
 ]
 
 
