@@ -134,17 +134,29 @@ def load_run_summary(attempts: DataFrame) -> DataFrame:
 
 def file_load_status(lines: DataFrame, attempts: DataFrame, target: str = "beef") -> DataFrame:
     """Per file (first delivery): blank, valid, rejected and matching line counts,
-    and the status of its latest load attempt."""
-    classified = classify_lines(first_delivery(lines))
-    ingredients = cleaned_ingredients(" ")
+    and the status of its latest load attempt.
+
+    Every landed line is classified where it is read; only its keys and two
+    small flags are shuffled to pick each line's first delivery, so the line
+    text never crosses the network.
+    """
+    classified = classify_lines(lines)
     is_valid = F.col("status") == "valid"
+    ingredients = cleaned_ingredients(" ")
     hit = is_valid & F.coalesce(mentions(ingredient_tokens(ingredients), target), F.lit(False))
-    counts = classified.groupBy("file_name").agg(
+    flags = classified.select(
+        "file_name",
+        "line_no",
+        F.struct("landed_at", "line_id", "status", hit.alias("hit")).alias("d"),
+    )
+    first = flags.groupBy("file_name", "line_no").agg(F.min("d").alias("d"))
+    status = F.col("d.status")
+    counts = first.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("status") == "blank", 1)).alias("n_blank"),
-        F.count(F.when(is_valid, 1)).alias("n_valid"),
-        F.count(F.when(F.col("status") == "invalid", 1)).alias("n_rejected"),
-        F.count(F.when(hit, 1)).alias("n_beef"),
+        F.count(F.when(status == "blank", 1)).alias("n_blank"),
+        F.count(F.when(status == "valid", 1)).alias("n_valid"),
+        F.count(F.when(status == "invalid", 1)).alias("n_rejected"),
+        F.count(F.when(F.col("d.hit"), 1)).alias("n_beef"),
     )
     last = last_attempts(attempts).select(
         "file_name", "n_attempts", F.col("status").alias("last_status")
