@@ -122,18 +122,23 @@ def execution_stamp(run_ts: datetime) -> Column:
     return F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S"))
 
 
-def recipe_rows(recipes: DataFrame, run_ts: datetime, max_ingredients: int = 500) -> DataFrame:
-    """Project graded recipes to the eight output columns of a load."""
-    return recipes.select(
+def recipe_row_columns(run_ts: datetime, max_ingredients: int = 500) -> list[Column]:
+    """The eight output columns of a load, computed from graded recipe columns."""
+    return [
         truncate_text(F.col("ingredients"), max_ingredients).alias("ingredients"),
-        "difficulty",
-        "name",
-        "url",
-        "image",
+        F.col("difficulty"),
+        F.col("name"),
+        F.col("url"),
+        F.col("image"),
         F.col("preparation_time").cast("int").alias("preparation_time"),
         F.col("cooking_time").cast("int").alias("cooking_time"),
         execution_stamp(run_ts).alias("date_of_execution"),
-    ).select(*RECIPE_ROW_COLUMNS)
+    ]
+
+
+def recipe_rows(recipes: DataFrame, run_ts: datetime, max_ingredients: int = 500) -> DataFrame:
+    """Project graded recipes to the eight output columns of a load."""
+    return recipes.select(*recipe_row_columns(run_ts, max_ingredients)).select(*RECIPE_ROW_COLUMNS)
 
 
 def recipe_json_summary(recipes: DataFrame, target: str = "beef") -> DataFrame:

@@ -16,21 +16,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.feed import latest_delivery
+from larder.functions.tokens import mentions
 from larder.operators.recipes import (
     INTENDED,
     INVALID_LINE_MESSAGE,
     graded_recipes,
     matching,
+    recipe_row_columns,
     recipe_rows,
+    with_difficulty,
+    with_durations,
+    with_tokens,
 )
-from larder.session import work_root
+from larder.session import fresh_path, work_root
 from larder.schemas import (
     LOAD_ATTEMPT_SCHEMA,
     RECIPE_TABLE_COLUMNS,
     RECIPE_TABLE_SCHEMA,
     REJECT_SCHEMA,
 )
-from larder.sources.feed import classify_lines
+from larder.sources.feed import classify_lines, cleaned_fields
 from larder.sources.tables import append_to_table, ensure_table, read_dataset, write_partitioned
 
 SNAPSHOT_NAME = "recipes_proto.parquet"
@@ -79,6 +84,40 @@ def reject_rows(lines: DataFrame, run_id: int | None = None) -> DataFrame:
     )
 
 
+def staged_load(
+    lines: DataFrame,
+    run_ts: datetime,
+    target: str = "beef",
+    semantics: str = INTENDED,
+    run_id: int | None = None,
+) -> DataFrame:
+    """One pass over the feed: each line becomes a recipe row, a reject row, or nothing.
+
+    ``kind`` is 'row' for a valid line matching ``target`` (with the load's
+    eight columns) and 'reject' for an invalid line (with the reject columns);
+    blank lines and valid lines of other recipes are dropped.
+    """
+    classified = classify_lines(lines)
+    keys = [c for c in ("line_id", "file_name", "line_no", "landed_at") if c in lines.columns]
+    newline = " " if semantics == INTENDED else ""
+    fields = classified.select(*keys, "status", "reason", "line", *cleaned_fields(newline))
+    graded = with_tokens(with_difficulty(with_durations(fields, semantics), semantics))
+    status = F.col("status")
+    hit = F.coalesce(mentions(F.col("tokens"), target), F.lit(False))
+    kept = graded.filter((status == "invalid") | ((status == "valid") & hit))
+    cols = set(lines.columns)
+    return kept.select(
+        F.when(status == "valid", "row").otherwise("reject").alias("kind"),
+        *recipe_row_columns(run_ts),
+        (F.col("line_id") if "line_id" in cols else F.lit(None)).cast("bigint").alias("line_id"),
+        (F.col("file_name") if "file_name" in cols else F.lit(None)).cast("string").alias("file_name"),
+        (F.col("line_no") if "line_no" in cols else F.lit(None)).cast("int").alias("line_no"),
+        "reason",
+        F.when(status == "invalid", F.col("line")).alias("line"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+    )
+
+
 def load_recipes(
     spark: SparkSession,
     lines: DataFrame,
@@ -94,9 +133,11 @@ def load_recipes(
 
     ``on_error='fail'`` aborts on the first invalid line and appends nothing;
     the check runs inside the write job itself.  ``on_error='quarantine'``
-    appends the good rows and writes invalid lines with their reason to
-    ``reject_table``.  Blank lines are skipped either way.  Each call appends,
-    so running twice stores the rows twice.  Returns the run time used.
+    decodes the feed once into a small staging dataset under the work folder
+    (matching rows and rejects only), then appends the good rows to ``table``
+    and the invalid lines with their reason to ``reject_table``.  Blank lines
+    are skipped either way.  Each call appends, so running twice stores the
+    rows twice.  Returns the run time used.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -106,8 +147,14 @@ def load_recipes(
         if not reject_table:
             raise ValueError("quarantine needs a reject_table")
         ensure_table(spark, reject_table, REJECT_SCHEMA)
-        append_to_table(spark, reject_rows(lines, run_id), reject_table)
-    rows = load_rows(lines, run_ts, target, semantics, fail_on_invalid=on_error == "fail")
+        staged = staged_load(lines, run_ts, target, semantics, run_id)
+        staging = fresh_path(spark, "load-staging")
+        staged.write.partitionBy("kind").parquet(staging)
+        back = spark.read.schema(staged.schema).parquet(staging)
+        append_to_table(spark, back.filter(F.col("kind") == "reject"), reject_table)
+        append_to_table(spark, back.filter(F.col("kind") == "row"), table)
+        return run_ts
+    rows = load_rows(lines, run_ts, target, semantics, fail_on_invalid=True)
     try:
         append_to_table(spark, rows, table)
     except Exception as exc:

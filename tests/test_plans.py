@@ -47,3 +47,10 @@ def test_snapshot_partition_read_prunes(spark):
 def test_price_scan_reads_only_needed_columns(spark):
     plan = plan_of(pq.deleted_share(spark, tables()))
     assert "ReadSchema: struct<ingredient_name:string,deleted:int>" in plan
+
+
+def test_quarantine_staging_parses_once(spark):
+    staged = jobs.staged_load(fq.feed_lines(spark, tables()), datetime(2024, 1, 1))
+    plan = plan_of(staged)
+    assert plan.count("from_json") == 1
+    assert "hashpartitioning" not in plan and "EvalPython" not in plan
