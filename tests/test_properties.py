@@ -81,3 +81,31 @@ def test_jdbc_slices_cover_every_row_once(spark, lower, span, n):
     total = df.count()
     hits = sum(df.filter(p).count() for p in jdbc_slices("c", lower, upper, n))
     assert hits == total
+
+
+@FAST
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b"]), st.integers(0, 400)),
+        min_size=1,
+        max_size=60,
+        unique=True,
+    )
+)
+def test_neighbour_lookup_matches_plain_ordering(spark, pairs):
+    from larder.operators.series import neighbour_in_order
+
+    # Made-up series: key, position; buckets of 50 positions, some empty.
+    rows = [(k, t, t * 10) for k, t in pairs]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    prev = neighbour_in_order(df, ["k"], ["t"], ["v"], F.floor(F.col("t") / 50))
+    nxt = neighbour_in_order(df, ["k"], ["t"], ["v"], F.floor(F.col("t") / 50), "next", "next_")
+    got_prev = {(r.k, r.t): (r.prev_t, r.prev_v) for r in prev.collect()}
+    got_next = {(r.k, r.t): (r.next_t, r.next_v) for r in nxt.collect()}
+    for key in {k for k, _ in pairs}:
+        ts = sorted(t for k, t in pairs if k == key)
+        for i, t in enumerate(ts):
+            before = ts[i - 1] if i else None
+            after = ts[i + 1] if i + 1 < len(ts) else None
+            assert got_prev[(key, t)] == (before, None if before is None else before * 10)
+            assert got_next[(key, t)] == (after, None if after is None else after * 10)
