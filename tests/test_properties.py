@@ -109,3 +109,24 @@ def test_neighbour_lookup_matches_plain_ordering(spark, pairs):
             after = ts[i + 1] if i + 1 < len(ts) else None
             assert got_prev[(key, t)] == (before, None if before is None else before * 10)
             assert got_next[(key, t)] == (after, None if after is None else after * 10)
+
+
+@FAST
+@given(
+    st.lists(
+        st.tuples(st.sampled_from(["salt", "beef", "oil"]), st.sampled_from([0.5, 1.0, 1.0, 2.0, 3.0, 10.0])),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_outlier_medians_match_python(spark, pairs):
+    import statistics
+
+    rows = [(k, p, datetime(2024, 1, 1) + timedelta(hours=i), 0) for i, (k, p) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, PRICE_SCHEMA)
+    medians = {k: statistics.median([p for kk, p in pairs if kk == k]) for k in {k for k, _ in pairs}}
+    want = sorted((k, p) for k, p in pairs if abs(p - medians[k]) > 0.5 * medians[k])
+    got = P.price_outliers(df).collect()
+    assert sorted((r.ingredient_name, r.price) for r in got) == want
+    for r in got:
+        assert r.median_price == medians[r.ingredient_name]
