@@ -130,3 +130,36 @@ def test_outlier_medians_match_python(spark, pairs):
     assert sorted((r.ingredient_name, r.price) for r in got) == want
     for r in got:
         assert r.median_price == medians[r.ingredient_name]
+
+
+@FAST
+@given(
+    st.lists(
+        st.tuples(
+            st.sampled_from(["salt", "beef"]),
+            st.integers(0, 30),
+            st.integers(0, 23),
+            st.sampled_from([1.0, 2.0, 3.5, None]),
+            st.sampled_from([0, 0, 1]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_daily_series_matches_brute_force(spark, items):
+    from datetime import date
+
+    start, end = date(2024, 1, 10), date(2024, 1, 20)
+    rows = [(k, p, datetime(2024, 1, 1) + timedelta(days=d, hours=h), dl) for k, d, h, p, dl in items]
+    df = spark.createDataFrame(rows, PRICE_SCHEMA)
+    got = sorted((r.ingredient_name, r.day, r.close) for r in P.daily_price_series(df, start, end).collect())
+    want = []
+    for k in {r[0] for r in rows}:
+        live = [(ts, p) for kk, p, ts, dl in rows if kk == k and dl == 0 and p is not None]
+        day = start
+        while day <= end:
+            upto = [x for x in live if x[0].date() <= day]
+            if upto:
+                want.append((k, day, max(upto)[1]))
+            day += timedelta(days=1)
+    assert got == sorted(want)
