@@ -83,3 +83,19 @@ def test_recipe_stream_loads_each_file_once(spark, tmp_path):
     assert [(r.file_name, r.reason) for r in rejects] == [("feed/2024/01/01/a.jsonl", "malformed_json")]
     row = spark.table(names[0]).filter("url = 'u1'").first()
     assert (row.difficulty, row.preparation_time, row.cooking_time) == ("HARD", 600, 3600)
+
+
+def test_recipe_stream_takes_first_delivery_within_one_batch(spark, tmp_path):
+    land = str(tmp_path / "land")
+    names = ("stream_recipes_one", "stream_rejects_one", "stream_files_one")
+    for n in names:
+        spark.sql(f"DROP TABLE IF EXISTS {n}")
+    feed_stream.create_stream_tables(spark, *names, str(tmp_path / "tables"))
+    # Both deliveries land before the stream starts; the later one differs (made-up edit).
+    _land_file(land, "d1", "feed/x.jsonl", [BEEF], 1_700_000_000)
+    _land_file(land, "d2", "feed/x.jsonl", [BEEF.replace('"Stew"', '"Stew v2"')], 1_700_000_500)
+    feed_stream.start_recipe_stream(
+        spark, land, *names, str(tmp_path / "ck"), datetime(2024, 1, 1), max_files_per_trigger=10
+    ).awaitTermination()
+    spark.catalog.refreshTable(names[0])
+    assert [r.name for r in spark.table(names[0]).collect()] == ["Stew"]
