@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, substring_dedup
+from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search
 from larder.session import read_table
 
 
@@ -28,6 +28,44 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_id.identify(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best inner products of every twentieth embedding with all others, in steps of 1/64."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("bigint"))
+    vectors = rows.where(F.col("embedding").isNotNull() & finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    found = topk_search.top_k(vectors, vectors.where("id % 20 = 0"), k=20)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from three quarters of the labels."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    docs = quality_rules.with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    score = quality_rules.fit(docs.select("doc_id", "stats").where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every paragraph of a document that states a licence, with the licence family."""
+    docs = read_table(spark, tables_dir, "documents")
+    return license_scan.notices(docs, license_scan.fit(docs))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that share passages of 50 words or more with others, and where these are."""
+    return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"), length=50)
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under word models of six sevenths of the corpus."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lm_scoring.score(docs, "pmod(crc32(cast(doc_id as string)), 7) != 2").withColumn("held_out", held_out)
+
+
 def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 50-word passages that a document with a smaller id has too."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
