@@ -22,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
@@ -98,13 +98,16 @@ def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
 
 
 def index_lists(sets: DataFrame) -> DataFrame:
-    """``(list, id, n, sketch)`` for every index list that holds at least two sets."""
+    """``(list, id)`` for every index list that holds at least two sets; lists of the same sets count once."""
     entries = sets.select(F.explode("entries").alias("shingle"), F.col("doc_id").alias("id"))
-    lists = entries.groupBy("shingle").count().where("count > 1").withColumn("parts", F.ceil(F.col("count") / LIST_ROWS))
-    rows = entries.join(lists, "shingle").join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"), "id")
-    own = F.pmod(F.xxhash64("id"), F.col("parts"))
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return rows.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "id", "n", "sketch")
+    size = F.count("*").over(Window.partitionBy("shingle"))
+    entries = entries.withColumn("size", size).where("size > 1").checkpoint()
+    members = entries.groupBy("shingle").agg(F.first("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("least"))
+    members = members.groupBy("size", "members", "least").agg(F.min("shingle").alias("shingle"))
+    lists = members.select("shingle", F.ceil(F.col("size") / LIST_ROWS).alias("parts"))
+    rows = entries.join(lists, "shingle").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return rows.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "id")
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -209,6 +212,7 @@ def similar_groups(docs: DataFrame, words: int = 5, similarity: Fraction = Fract
     lists = index_lists(sets).checkpoint()
     texts = packed_texts(docs, "doc_id").join(lists.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
     texts = texts.checkpoint()
+    lists = lists.join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"), "id")
     links = confirmed(leader_pairs(lists, similarity), texts, words, similarity).checkpoint()
     groups = connected_components(links)
     lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))

@@ -25,17 +25,17 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import mix
+from larder.llm.text_arrays import STEP, slices
 
 UNKNOWN = "und"
 #: Letters are read in runs of this many at most; longer runs count as several words.
 LETTERS = regex.compile(r"[\p{L}\p{M}]{1,24}")
-LONGEST_PIECE = 12
+LONGEST_PIECE = 8
 #: Probability of a letter that no piece covers, and the weight each piece has before any count.
 FLOOR, PRIOR_COUNT = 1e-7, 0.1
 #: Labelled texts that the piece probabilities are learnt from, at most about this many.
 TRAINING_ROWS = 4_000
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 
 class Pieces:
@@ -58,7 +58,7 @@ class Pieces:
         """For each length from 1, the hash of the letters that begin at each place."""
         h = np.zeros(letters.shape, np.uint64)
         for size in range(min(LONGEST_PIECE, letters.shape[1])):
-            h = mix((h[:, : letters.shape[1] - size] << np.uint64(1)) ^ letters[:, size:])
+            h = (h[:, : letters.shape[1] - size] + letters[:, size:]) * np.uint64(STEP)
             yield h
 
     def find(self, words: list[str]) -> Lattice:
@@ -195,25 +195,25 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         place: dict[str, int] = {}
         table = np.empty((CACHED_WORDS, len(model.languages)))
-        for batch in batches:
+        for part in (part for batch in batches for part in slices(batch, max_bytes=1 << 20)):
+            texts = [words_of(text.as_py()) for text in part.column("text")]
+            new = set().union(*texts).difference(place)
+            if len(place) + len(new) > len(table):
+                place.clear()
+                new = set().union(*texts)
+                table = np.empty((max(CACHED_WORDS, len(new)), len(model.languages)))
+            for few in in_parts(list(new)):
+                lattice = model.pieces.find(few)
+                rows = range(len(place), len(place) + len(few))
+                table[rows] = np.log(lattice.whole(lattice.forward(model.probabilities)))
+                place.update(zip(few, rows))
             best, scores = [], []
-            for text in batch.column("text"):
-                total, words = np.array(model.prior), words_of(text.as_py())
-                for a in range(0, len(words), CACHED_WORDS // 2):
-                    part = words[a : a + CACHED_WORDS // 2]
-                    if len(place) + len(part) > CACHED_WORDS:
-                        place.clear()
-                    if new := [w for w in dict.fromkeys(part) if w not in place]:
-                        for few in in_parts(new):
-                            lattice = model.pieces.find(few)
-                            rows = range(len(place), len(place) + len(few))
-                            table[rows] = np.log(lattice.whole(lattice.forward(model.probabilities)))
-                            place.update(zip(few, rows))
-                    total = total + table[[place[w] for w in part]].sum(axis=0)
+            for words in texts:
+                total = table[[place[w] for w in words]].sum(axis=0) + model.prior
                 k = int(total.argmax())
                 best.append(model.languages[k] if words else UNKNOWN)
                 scores.append(float(1 / np.exp(total - total[k]).sum()) if words else 0.0)
-            yield pa.record_batch({"row": batch.column("row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(scores, pa.float64())})
+            yield pa.record_batch({"row": part.column("row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(scores, pa.float64())})
 
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
     rows = docs.select(F.struct(*columns).alias("row"), "text")
