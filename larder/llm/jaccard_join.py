@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from larder.llm.components import connected_components
 from larder.llm.text_arrays import grams, mix, packed_texts, signed, slices, split_words, unpack
 
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 #: Shingles this frequent in a slice of text are counted, and the most frequent are indexed last.
 FREQUENT, MOST_FREQUENT = 8, 200_000
 #: Index lists beyond this many sets are dealt out in pairs of parts.
@@ -136,14 +136,18 @@ class ListRows:
         self.list = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(lists))))
         self.similarity = similarity
 
-    def near(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(self.sketch[a] ^ self.sketch[b]).sum(axis=1, dtype=np.int64)
+    def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """In how many shingles two sets differ, at least."""
+        bits = [np.bitwise_count(self.sketch[a[i : i + 50_000]] ^ self.sketch[b[i : i + 50_000]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), 50_000)]
+        return np.concatenate(bits) if bits else np.zeros(0, np.int64)
+
+    def near(self, a: np.ndarray, b: np.ndarray, apart: np.ndarray) -> np.ndarray:
         top, bottom = self.similarity.numerator, self.similarity.denominator
         return apart * (bottom + top) <= (bottom - top) * (self.n[a] + self.n[b])
 
 
 def leader_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
-    """In each list, pairs of a leading set and the sets near to it; sets near to none lead in turn."""
+    """In each list, one set leads the sets near to it, and sets near to none lead in turn; each set with its nearest leader."""
 
     def lead(batches):
         for table in whole_lists(batches):
@@ -154,11 +158,13 @@ def leader_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
                 leader = left[begins][np.cumsum(begins) - 1]
                 others = left != leader
                 left, leader = left[others], leader[others]
-                near = rows.near(left, leader)
-                yield pa.record_batch({"a": pa.array(rows.id[leader[near]]), "b": pa.array(rows.id[left[near]])})
+                apart = rows.apart(left, leader)
+                near = rows.near(left, leader, apart)
+                yield pa.record_batch({"a": rows.id[leader[near]], "b": rows.id[left[near]], "apart": apart[near]})
                 left = left[~near]
 
-    return lists.repartition("list").sortWithinPartitions("list", "n", "id").mapInArrow(lead, "a bigint, b bigint").distinct()
+    pairs = lists.repartition("list").sortWithinPartitions("list", "n", "id").mapInArrow(lead, "a bigint, b bigint, apart bigint")
+    return pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
 
 
 def remaining_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
@@ -178,7 +184,7 @@ def remaining_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
                 low, high, step = low[fits], high[fits], step + 1
                 apart = component[low] != component[high]
                 a, b = low[apart], high[apart]
-                near = rows.near(a, b)
+                near = rows.near(a, b, rows.apart(a, b))
                 yield pa.record_batch({"a": pa.array(rows.id[a[near]]), "b": pa.array(rows.id[b[near]])})
 
     rows = lists.repartition("list").sortWithinPartitions("list", "n", "id")
