@@ -33,17 +33,8 @@ def reject_reasons_summary(rejects: DataFrame) -> DataFrame:
 
 def first_delivery(lines: DataFrame) -> DataFrame:
     """Each (file_name, line_no) from its first delivery (then smallest line_id)."""
-    return _one_delivery(lines, F.min)
-
-
-def latest_delivery(lines: DataFrame) -> DataFrame:
-    """Each (file_name, line_no) from its latest delivery (then greatest line_id)."""
-    return _one_delivery(lines, F.max)
-
-
-def _one_delivery(lines: DataFrame, pick) -> DataFrame:
     chosen = lines.groupBy("file_name", "line_no").agg(
-        pick(F.struct("landed_at", "line_id", "line")).alias("d")
+        F.min(F.struct("landed_at", "line_id", "line")).alias("d")
     )
     return chosen.select(
         "file_name",
@@ -54,6 +45,18 @@ def _one_delivery(lines: DataFrame, pick) -> DataFrame:
     )
 
 
+def latest_delivery(lines: DataFrame) -> DataFrame:
+    """Each file's lines from its latest delivery only, however long earlier ones were.
+
+    A delivery begins when the file's first line lands.  Files read without line
+    numbers keep all lines that landed at the file's latest time.
+    """
+    first_line = F.struct((-F.col("line_no")).alias("first"), "landed_at")
+    begun = lines.groupBy("file_name").agg(F.max(first_line).alias("begun"))
+    begun = begun.select("file_name", F.col("begun.landed_at").alias("begun"))
+    return lines.join(begun, "file_name").where("landed_at >= begun").drop("begun")
+
+
 def last_attempts(attempts: DataFrame) -> DataFrame:
     """Per file: its latest attempt (greatest started_at, then attempt_id) and totals."""
     agg = attempts.groupBy("file_name").agg(

@@ -227,7 +227,7 @@ def difficulty_distribution(current: DataFrame, target: str = "beef") -> DataFra
 
 def total_time_histogram(current: DataFrame, bucket_seconds: int = 900) -> DataFrame:
     """Current recipes per total-time bucket; NULL total time is its own bucket."""
-    bucket = (F.floor(F.col("total_time") / bucket_seconds) * bucket_seconds).cast("int")
+    bucket = (F.floor(F.col("total_time") / bucket_seconds) * bucket_seconds).try_cast("int")
     return current.groupBy(bucket.alias("bucket_start")).agg(F.count(F.lit(1)).alias("n_recipes"))
 
 

@@ -19,8 +19,8 @@ DEFAULT_TARGETS = ("beef", "chicken", "pork", "lamb", "tofu")
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed feed lines; decoding them is CPU-heavy, so small scans are spread out."""
-    return read_table(spark, tables_dir, "recipe_lines", spread_out=True)
+    """The landed feed lines."""
+    return read_table(spark, tables_dir, "recipe_lines")
 
 
 def load_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,9 +31,13 @@ def graded(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec.graded_recipes(feed_lines(spark, tables_dir))
 
 
-def current_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current version of each recipe (per url) with seconds, grade and tokens."""
-    return rec.latest_versions(graded(spark, tables_dir))
+def current_recipes(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The current version of each recipe (per url) with seconds, grade and tokens.
+
+    With ``columns``, only these are carried through the shuffle by url.
+    """
+    recipes = graded(spark, tables_dir)
+    return rec.latest_versions(recipes.select("url", "landed_at", "line_id", *columns) if columns else recipes)
 
 
 def normalize_recipes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,17 +123,17 @@ def difficulty_distribution(
     spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET
 ) -> DataFrame:
     """Distinct current recipes per difficulty, for all recipes and for ``target``."""
-    return rec.difficulty_distribution(current_recipes(spark, tables_dir), target)
+    return rec.difficulty_distribution(current_recipes(spark, tables_dir, "difficulty", "tokens"), target)
 
 
 def total_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current recipes per 15-minute total-time bucket."""
-    return rec.total_time_histogram(current_recipes(spark, tables_dir))
+    return rec.total_time_histogram(current_recipes(spark, tables_dir, "total_time"))
 
 
 def recipes_published_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current recipes per month of publication."""
-    return rec.published_by_month(current_recipes(spark, tables_dir))
+    return rec.published_by_month(current_recipes(spark, tables_dir, "date_published"))
 
 
 def recipe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

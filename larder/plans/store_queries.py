@@ -219,15 +219,15 @@ def store_query(
     return spark.sql(statement)
 
 
-def read_recipe_table(spark: SparkSession, tables_dir: str, slices: int = 8) -> DataFrame:
+def read_recipe_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the whole recipe table from the catalog in parallel slices.
 
-    The table is stored as ``slices`` files, so a scan reads it as that many
-    parallel splits; every row, NULLs included, sits in exactly one file.
+    Spark deals the table's files out in splits, as many as its size asks for;
+    every row, NULLs included, is in exactly one.
     """
     name = fresh_name("recipes")
     ensure_table(spark, name, RECIPE_TABLE_SCHEMA, fresh_path(spark, "recipes"))
-    append_to_table(spark, stored_recipes(spark, tables_dir).repartition(slices), name)
+    append_to_table(spark, stored_recipes(spark, tables_dir), name)
     return spark.table(name)
 
 

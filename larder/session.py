@@ -29,20 +29,21 @@ RECOMMENDED_CONF = {
 def build_session(
     master: str | None = None,
     app_name: str = "larder",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra_conf: dict | None = None,
 ) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
     Leave ``master`` unset under ``spark-submit``, which supplies master and
-    resources (a bare ``python`` run then defaults to local mode); pass the
-    shuffle partition count that fits the data (about 128-256 MB per task).
+    resources (a bare ``python`` run then defaults to local mode).  The shuffle
+    partition count stays as the session or cluster has it unless one is passed.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -89,26 +90,6 @@ def fresh_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:12]}"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False):
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``.
-
-    With ``spread_out`` a scan with too few splits is spread over the cores
-    (see :func:`spread`); use it for tables that feed CPU-heavy work.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_out else df
-
-
-def spread(df):
-    """Round-robin a scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits by row group, so a scan with fewer splits than cores is
-    small; spreading it costs one small shuffle and lets CPU-heavy steps (JSON
-    decoding, regular expressions) use every core.  Large inputs already have
-    enough splits and are left untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        # A few slices per core even out lines of very different lengths.
-        return df.repartition(3 * cores)
-    return df
+def read_table(spark: SparkSession, tables_dir: str, name: str):
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

@@ -41,7 +41,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # The decoded record comes out of a one-element generator: the optimizer
     # cannot push filters on its fields below a generator, so each line is
     # parsed exactly once instead of once per field a later filter tests.
-    decoded = F.explode(F.array(F.when(~blank, decode_line(line)))).alias("rec")
+    # The decoder stops at the end of the object; a second element after it in
+    # one array shows whether anything but white space follows.
+    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    decoded = F.explode(F.array(F.when(~blank & alone, decode_line(line)))).alias("rec")
     with_rec = lines.select("*", decoded)
     rec = F.col("rec")
     reason = _reject_reason(rec, line.isNull() | is_blank(line))

@@ -88,22 +88,27 @@ def test_price_changes_and_intervals(spark):
 
 # Feed lines made up for the test, including broken and odd ones.
 GOOD = (
-    '{"name": "Pasta", "ingredients": "Diced beef", "url": "h", "image": "u", '
-    '"cookTime": "PT10M", "recipeYield": "8", "datePublished": "2011-06-06", '
-    '"prepTime": "PT6M", "description": "desc"}'
+    '{"name": "Winter stew", "ingredients": "500 g beef shin", "url": "stew/17", "image": "stew.png", '
+    '"cookTime": "PT2H", "recipeYield": "5", "datePublished": "2019-11-23", '
+    '"prepTime": "PT25M", "description": "Slow and warm"}'
 )
 FEED = [
     (1, GOOD, "valid"),
     (2, '{"name":', "malformed_json"),
-    (3, GOOD.replace('"name": "Pasta", ', ""), "missing:name"),
-    (4, GOOD.replace('"description": "desc"', '"description": null'), "missing:description"),
-    (5, GOOD.replace('"recipeYield": "8"', '"recipeYield": 8'), "valid"),
+    (3, GOOD.replace('"name": "Winter stew", ', ""), "missing:name"),
+    (4, GOOD.replace('"description": "Slow and warm"', '"description": null'), "missing:description"),
+    (5, GOOD.replace('"recipeYield": "5"', '"recipeYield": 5'), "valid"),
     (6, "", "blank"),
     (7, "  \t ", "blank"),
     (8, "[" + GOOD + "]", "malformed_json"),
     (9, "42", "malformed_json"),
-    (10, GOOD.replace('"url": "h", "image": "u", ', ""), "missing:url"),
-    (11, GOOD.replace('"prepTime": "PT6M", ', ""), "valid"),
+    (10, GOOD.replace('"url": "stew/17", "image": "stew.png", ', ""), "missing:url"),
+    (11, GOOD.replace('"prepTime": "PT25M", ', ""), "valid"),
+    (12, GOOD + " xyz", "malformed_json"),
+    (13, GOOD + GOOD, "malformed_json"),
+    (14, GOOD + "]", "malformed_json"),
+    (15, GOOD + ",", "malformed_json"),
+    (16, GOOD + " \t\r", "valid"),
 ]
 
 
@@ -127,25 +132,25 @@ def test_quarantine_load_and_failing_load(spark, feed, tmp_path):
 
     ensure_table(spark, table, location=str(tmp_path / "t"))
     jobs.load_recipes(
-        spark, feed, table, datetime(2024, 1, 1), target="diced", on_error="quarantine",
+        spark, feed, table, datetime(2024, 1, 1), target="shin", on_error="quarantine",
         reject_table="quarantine_rejects",
     )
     rows = spark.table(table).collect()
-    assert len(rows) == 3
-    first = [r for r in rows if r.preparation_time == 360][0]
+    assert len(rows) == 4
+    first = [r for r in rows if r.preparation_time == 1500][0]
     assert (first.difficulty, first.cooking_time, first.date_of_execution, first.summary) == (
-        "EASY", 600, "2024-01-01 00:00:00", None
+        "HARD", 7200, "2024-01-01 00:00:00", None
     )
     assert spark.table("quarantine_rejects").count() == sum(why not in ("valid", "blank") for _, _, why in FEED)
 
     with pytest.raises(jobs.RecipeLoadError):
-        jobs.load_recipes(spark, feed, table, datetime(2024, 1, 2), target="diced")
-    assert spark.table(table).count() == 3
+        jobs.load_recipes(spark, feed, table, datetime(2024, 1, 2), target="shin")
+    assert spark.table(table).count() == 4
 
     clean = feed.filter(F.col("line_id").isin(1, 5, 6, 7, 11))
-    jobs.load_recipes(spark, clean, table, datetime(2024, 1, 2), target="diced")
+    jobs.load_recipes(spark, clean, table, datetime(2024, 1, 2), target="shin")
     jobs.load_recipes(spark, clean, table, datetime(2024, 1, 3), target="beef", semantics="as_coded")
-    assert spark.table(table).count() == 9
+    assert spark.table(table).count() == 10
 
 
 def test_empty_load_succeeds(spark, feed, tmp_path):
