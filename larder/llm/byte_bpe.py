@@ -4,7 +4,8 @@ Every distinct pre-token of the corpus is encoded once, however many documents
 use it.  Documents are dealt into blocks of about ``BLOCK_BYTES`` of text; each
 block sends its distinct pre-tokens (not one row per occurrence) to a shuffle by
 pre-token, where each is encoded, and gets their ids back.  Inside the block the
-pre-tokens' positions then put the ids together again.  Texts travel compressed.
+pre-tokens' positions then put the ids together again.  Texts travel compressed,
+and so do pre-tokens, in one list for each block and bucket of pre-tokens.
 
 Null texts encode as empty ones.  Documents keep their row each, whatever their
 ``doc_id`` (null and repeated ids included).
@@ -15,6 +16,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from larder.llm.text_arrays import packed_texts, unpack
 
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
@@ -70,24 +72,41 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def pack_list(items: list[bytes]) -> bytes:
+    """A list of byte strings as one compressed string."""
+    data = np.array([len(items), *map(len, items)], "<u4").tobytes() + b"".join(items)
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack_list(packed: bytes) -> list[bytes]:
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    n = int.from_bytes(data[:4], "little")
+    ends = (np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64) + 4 + 4 * n).tolist()
+    return [data[a:b] for a, b in zip([4 + 4 * n, *ends], ends)]
+
+
 def encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """``(block, word)`` with each word's ids; equal words meet in one task and are encoded once."""
+    """Lists of pre-tokens with their ids; equal ones are in one bucket, so each is encoded once."""
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches):
         import tiktoken
 
         coder = tiktoken.Encoding("corpus", pat_str=r"(?s).+", mergeable_ranks=shared.value, special_tokens={})
-        last, ids = None, b""
+        last, known = None, {}
         for batch in batches:
             out = []
-            for word in batch.column("word").to_pylist():
-                if word != last:
-                    last, ids = word, np.array(coder.encode_ordinary(word.decode()), "<u4").tobytes()
-                out.append(ids)
-            yield pa.record_batch({"block": batch.column("block"), "word": batch.column("word"), "ids": pa.array(out, pa.binary())})
+            for bucket, words in zip(batch.column("bucket").to_pylist(), batch.column("words")):
+                if bucket != last:
+                    last, known = bucket, {}
+                words = unpack_list(words.as_py())
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(coder.encode_ordinary(word.decode()), "<u4").tobytes()
+                out.append(pack_list([known[word] for word in words]))
+            yield pa.record_batch({"block": batch.column("block"), "words": batch.column("words"), "ids": pa.array(out, pa.binary())})
 
-    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block bigint, word binary, ids binary")
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block bigint, words binary, ids binary")
 
 
 def encode(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -103,13 +122,20 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         for batch in batches:
             for block, text in zip(batch.column("block").to_pylist(), unpack(batch.column("packed"), batch.column("size"))):
                 seen.setdefault(block, set()).update(pre_tokens(text.as_py() or b""))
-        for block, words in seen.items():
-            yield pa.record_batch({"block": pa.array([block] * len(words), pa.int64()), "word": pa.array(list(words), pa.binary())})
+        while seen:
+            block, words = seen.popitem()
+            buckets: dict[int, list[bytes]] = {}
+            for word in sorted(words):
+                buckets.setdefault(zlib.crc32(word) % blocks, []).append(word)
+            for bucket, words in buckets.items():
+                yield pa.record_batch({"block": pa.array([block], pa.int64()), "bucket": pa.array([bucket], pa.int64()), "words": pa.array([pack_list(words)], pa.binary())})
 
-    words = encoded_words(packed.mapInArrow(distinct_words, "block bigint, word binary"), read_ranks(rank_file))
+    words = encoded_words(packed.mapInArrow(distinct_words, "block bigint, bucket bigint, words binary"), read_ranks(rank_file))
 
     def put_together(texts: pa.Table, words: pa.Table) -> pa.Table:
-        ids = dict(zip(words["word"].to_pylist(), words["ids"].to_pylist()))
+        ids: dict[bytes, bytes] = {}
+        for some, theirs in zip(words["words"], words["ids"]):
+            ids.update(zip(unpack_list(some.as_py()), unpack_list(theirs.as_py())))
         joined = [
             b"".join([ids[w] for w in pre_tokens(text.as_py() or b"")])
             for text in unpack(texts["packed"].combine_chunks(), texts["size"])
@@ -123,14 +149,18 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
-    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for, from the table of token bytes."""
+    """``encoded`` with ``decoded``, the bytes that ``ids`` stand for, from the table of token bytes.
+
+    ``packed_ids`` holds the ids as token files do, as little-endian 32-bit integers.
+    """
     tokens = np.array([t for t, _ in sorted(read_ranks(rank_file).items(), key=lambda item: item[1])], object)
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
     def join_tokens(batches):
-        for batch in batches:
+        for batch in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):
             texts = [b"".join(shared.value[ids.values.to_numpy()]) if ids.is_valid else None for ids in batch.column("ids")]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in batch.column("ids")]
+            yield batch.append_column("decoded", pa.array(texts, pa.binary())).append_column("packed_ids", pa.array(packed, pa.binary()))
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema]
-    return encoded.mapInArrow(join_tokens, ", ".join([*columns, "decoded binary"]))
+    return encoded.mapInArrow(join_tokens, ", ".join([*columns, "decoded binary", "packed_ids binary"]))

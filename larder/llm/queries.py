@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,19 +85,7 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes decoded from them."""
-
-    def digest(batches):
-        for batch in batches:
-            digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in batch.column("ids")]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch.column("doc_id"),
-                    "n_tokens": pa.array([len(ids) for ids in batch.column("ids")], pa.int64()),
-                    "ids_sha256": pa.array(digests, pa.string()),
-                    "decoded": batch.column("decoded"),
-                }
-            )
-
     ids = byte_bpe.encode(read_table(spark, tables_dir, "documents"), rank_file())
-    rows = byte_bpe.decode(ids, rank_file()).mapInArrow(digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded binary")
-    return rows.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    rows = byte_bpe.decode(ids, rank_file())
+    digests = [F.sha2(F.col(c), 256).alias(name) for c, name in (("packed_ids", "ids_sha256"), ("decoded", "decoded_sha256"))]
+    return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), *digests)

@@ -139,7 +139,7 @@ def packed_texts(docs: DataFrame, *keep: str) -> DataFrame:
 
     def pack(batches):
         codec = pa.Codec("zstd", compression_level=1)
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch)):
             texts = [t.as_buffer() if t.is_valid else None for t in batch.column("text").cast(pa.binary())]
             yield pa.record_batch(
                 {
