@@ -7,8 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.functions.difficulty import difficulty
 from larder.operators.recipes import matching, recipe_rows
+from larder.functions.text import clean_text
+from larder.functions.tokens import ingredient_tokens, mentions
 from larder.schemas import RECIPE_TABLE_COLUMNS
+from larder.sources.feed import classify_lines, cleaned_ingredients
 
 
 def load_audit(store: DataFrame) -> DataFrame:
@@ -34,14 +38,13 @@ def dedupe_store(store: DataFrame) -> DataFrame:
     """One row per url from its most recent load; rows without a url are kept as they are.
 
     Among a url's rows of the latest load, one with a difficulty wins over one
-    without; remaining ties are broken by the full row so the choice is
-    deterministic.  The pick is a partial aggregate over a struct.
+    without; remaining ties go to the greatest row, column by column in the
+    table's order.  The pick is a partial aggregate over a struct.
     """
-    rest = [c for c in RECIPE_TABLE_COLUMNS if c not in ("url", "date_of_execution", "difficulty")]
+    rest = [c for c in RECIPE_TABLE_COLUMNS if c not in ("url", "date_of_execution")]
     key = F.struct(
         F.col("date_of_execution"),
         F.col("difficulty").isNotNull().alias("_graded"),
-        F.col("difficulty"),
         *[F.col(c) for c in rest],
     )
     best = store.filter(F.col("url").isNotNull()).groupBy("url").agg(F.max(key).alias("b"))
@@ -55,6 +58,32 @@ def dedupe_store(store: DataFrame) -> DataFrame:
     return kept.unionByName(no_url)
 
 
+def regraded(store: DataFrame) -> DataFrame:
+    """The table with every difficulty graded from the stored times; a negative time is unknown."""
+    prep, cook = F.col("preparation_time"), F.col("cooking_time")
+    grade = F.when((prep < 0) | (cook < 0), "UNKNOWN").otherwise(difficulty(prep, cook))
+    return store.withColumn("difficulty", grade)
+
+
+def missing_recipes(lines: DataFrame, attempts: DataFrame, store: DataFrame, target: str = "beef") -> DataFrame:
+    """Per file loaded successfully: its ``target`` recipes (distinct urls), and how many the store lacks.
+
+    Lines count as first delivered.  Only keys, urls and flags are shuffled.
+    """
+    classified = classify_lines(lines)
+    hit = (F.col("status") == "valid") & mentions(ingredient_tokens(cleaned_ingredients()), target)
+    url = F.when(hit, clean_text(F.col("rec")["url"]))
+    rows = classified.select("file_name", "line_no", F.struct("landed_at", "line_id", url.alias("url")).alias("d"))
+    loaded = attempts.where("status = 'SUCCEEDED'").select("file_name").distinct()
+    first = rows.join(loaded, "file_name", "left_semi").groupBy("file_name", "line_no").agg(F.min("d").alias("d"))
+    expected = first.select("file_name", F.col("d.url").alias("url")).distinct()
+    stored = store.where("url IS NOT NULL").select("url").distinct().withColumn("stored", F.lit(True))
+    return expected.join(stored, "url", "left").groupBy("file_name").agg(
+        F.count("url").alias("n_expected"),
+        F.count(F.when(F.col("url").isNotNull() & F.col("stored").isNull(), 1)).alias("n_missing"),
+    )
+
+
 def verify_snapshot(table: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Multiset comparison of a table and its snapshot, per difficulty.
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators.feed import latest_delivery
@@ -28,15 +28,24 @@ from larder.operators.recipes import (
     with_durations,
     with_tokens,
 )
-from larder.session import fresh_path, work_root
+from larder.operators import store as S
+from larder.session import fresh_path, remove_own_folder, work_root
 from larder.schemas import (
     LOAD_ATTEMPT_SCHEMA,
     RECIPE_TABLE_COLUMNS,
     RECIPE_TABLE_SCHEMA,
     REJECT_SCHEMA,
 )
-from larder.sources.feed import classify_lines, cleaned_fields
-from larder.sources.tables import append_to_table, ensure_table, read_dataset, write_partitioned
+from larder.sources.feed import classify_lines, cleaned_fields, read_landing_files
+from larder.sources.tables import (
+    append_to_table,
+    create_store,
+    ensure_table,
+    read_dataset,
+    replace_rows,
+    write_partitioned,
+    write_run,
+)
 
 SNAPSHOT_NAME = "recipes_proto.parquet"
 LOG = logging.getLogger("larder.jobs")
@@ -128,6 +137,7 @@ def load_recipes(
     on_error: str = "fail",
     reject_table: str | None = None,
     run_id: int | None = None,
+    replace_run: bool = False,
 ) -> datetime:
     """Load feed lines into the recipe table: validate, clean, keep ``target`` recipes, grade, append.
 
@@ -137,8 +147,12 @@ def load_recipes(
     (matching rows and rejects only), then appends the good rows to ``table``
     and the invalid lines with their reason to ``reject_table``.  Blank lines
     are skipped either way.  Each call appends, so running twice stores the
-    rows twice.  Returns the run time used.
+    rows twice, unless ``replace_run`` is set: then the rows and rejects take
+    the place of those that an earlier attempt of ``run_id`` left (quarantine
+    only; the tables must be stores).  Returns the run time used.
     """
+    if replace_run and (run_id is None or on_error != "quarantine"):
+        raise ValueError("replace_run needs a run_id and on_error='quarantine'")
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     run_ts = run_ts or utc_now()
@@ -151,8 +165,13 @@ def load_recipes(
         staging = fresh_path(spark, "load-staging")
         staged.write.partitionBy("kind").parquet(staging)
         back = spark.read.schema(staged.schema).parquet(staging)
-        append_to_table(spark, back.filter(F.col("kind") == "reject"), reject_table)
-        append_to_table(spark, back.filter(F.col("kind") == "row"), table)
+        for kind, goal in (("reject", reject_table), ("row", table)):
+            part = back.filter(F.col("kind") == kind)
+            if replace_run:
+                write_run(spark, part, goal, run_id)
+            else:
+                append_to_table(spark, part, goal)
+        remove_own_folder(spark, staging)
         return run_ts
     rows = load_rows(lines, run_ts, target, semantics, fail_on_invalid=True)
     try:
@@ -164,6 +183,45 @@ def load_recipes(
     return run_ts
 
 
+def load_recipe_files(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    reject_table: str | None = None,
+    run_ts: datetime | None = None,
+    target: str = "beef",
+    on_error: str = "quarantine",
+) -> datetime:
+    """Load every JSON-lines file under ``path`` (a file, folder or pattern) into the recipe table.
+
+    A path without files is an error.  Invalid lines go to ``reject_table`` with
+    their file and reason, or fail the whole load (``on_error='fail'``).
+    """
+    lines = read_landing_files(spark, path)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"no files under {path}")
+    return load_recipes(
+        spark, lines, table, run_ts, target=target, on_error=on_error, reject_table=reject_table
+    )
+
+
+def merge_recipes(
+    spark: SparkSession, store: str, current: DataFrame, run_ts: datetime, target: str = "beef"
+) -> None:
+    """Replace the store's rows of the ``target`` recipes in ``current`` by their current versions."""
+    replace_rows(spark, S.upsert_by_url(spark.table(store), current, run_ts, target), store)
+
+
+def dedupe_recipes(spark: SparkSession, store: str) -> None:
+    """Leave one row of each recipe in the store, from its latest load."""
+    replace_rows(spark, S.dedupe_store(spark.table(store)), store)
+
+
+def regrade_recipes(spark: SparkSession, store: str) -> None:
+    """Grade every row of the store anew from its stored times."""
+    replace_rows(spark, S.regraded(spark.table(store)), store)
+
+
 def write_reject_report(spark: SparkSession, lines: DataFrame, reject_table: str, run_id: int | None = None) -> int:
     """Write every unusable feed line with its first reason to ``reject_table``.
 
@@ -171,10 +229,10 @@ def write_reject_report(spark: SparkSession, lines: DataFrame, reject_table: str
     so a scheduler watching the log (or the return value) can raise an alert.
     """
     ensure_table(spark, reject_table, REJECT_SCHEMA)
-    append_to_table(spark, reject_rows(lines, run_id), reject_table)
-    spark.catalog.refreshTable(reject_table)
-    table = spark.table(reject_table)
-    rejected = (table.filter(F.col("run_id") == run_id) if run_id is not None else table).count()
+    written = Observation()
+    rows = reject_rows(lines, run_id).observe(written, F.count(F.lit(1)).alias("rejected"))
+    append_to_table(spark, rows, reject_table)
+    rejected = written.get["rejected"]
     if rejected:
         LOG.error("%d feed lines rejected; see table %s", rejected, reject_table)
     return rejected
@@ -257,7 +315,7 @@ def run_tasks(tasks: Sequence[tuple[str, Callable[[], object]]]) -> RunReport:
             report.outcomes.append(TaskOutcome(name, "succeeded"))
         except Exception as exc:
             failed = True
-            report.outcomes.append(TaskOutcome(name, "failed", str(exc).splitlines()[0][:500]))
+            report.outcomes.append(TaskOutcome(name, "failed", str(exc)))
     return report
 
 
@@ -320,16 +378,19 @@ def load_recipes_once(
 ) -> bool:
     """A retry-safe load: a run_id already committed is skipped.
 
-    The rows go in with one append (quarantining bad lines), then the run_id is
-    recorded in ``commit_table``.  Returns True if rows were appended.
+    The run's rows and rejects are written as its own part of the two stores,
+    then the run_id is recorded in ``commit_table``.  A run that stopped in
+    between replaces that part when it is retried.  Returns True if rows were written.
     """
     ensure_commit_log(spark, commit_table)
+    create_store(spark, table)
+    create_store(spark, reject_table, REJECT_SCHEMA)
     done = spark.table(commit_table).filter(F.col("run_id") == run_id).limit(1).count() > 0
     if done:
         return False
     load_recipes(
         spark, lines, table, run_ts, target=target, on_error="quarantine",
-        reject_table=reject_table, run_id=run_id,
+        reject_table=reject_table, run_id=run_id, replace_run=True,
     )
     record = spark.range(1).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -375,8 +436,15 @@ def load_files(
     already recorded in ``attempt_table`` count as well as ``prior_attempts``,
     so a rerun after the commit adds nothing.  Rows are appended in one commit;
     rejects go to ``reject_table``.  Returns the number of files loaded.
+
+    The attempt is recorded as RUNNING before anything is written.  The next
+    call, whatever its ``run_id``, first removes what a stopped run left in the
+    two stores, so only one load may work on them at a time.
     """
     ensure_table(spark, attempt_table, LOAD_ATTEMPT_SCHEMA)
+    create_store(spark, table)
+    create_store(spark, reject_table, REJECT_SCHEMA)
+    _clear_stopped_runs(spark, table, reject_table, attempt_table)
     attempts = prior_attempts.select(*LOAD_ATTEMPT_SCHEMA.fieldNames()).unionByName(
         spark.table(attempt_table)
     )
@@ -389,19 +457,40 @@ def load_files(
     n_files = chosen.count()
     if n_files == 0:
         return 0
+    if not spark.table(attempt_table).where((F.col("run_id") == run_id) & (F.col("status") == "SUCCEEDED")).isEmpty():
+        raise ValueError(f"run {run_id} has loaded other files already; give each run its own run_id")
+    started = F.lit(run_ts.replace(tzinfo=run_ts.tzinfo or timezone.utc))
+
+    def record(status: str, finished: Column) -> None:
+        attempt = chosen.select(
+            F.xxhash64(F.lit(run_id), F.col("file_name")).alias("attempt_id"),
+            F.lit(run_id).cast("bigint").alias("run_id"),
+            "file_name",
+            started.alias("started_at"),
+            finished.alias("finished_at"),
+            F.lit(status).alias("status"),
+        )
+        append_to_table(spark, attempt, attempt_table)
+
+    record("RUNNING", F.lit(None).cast("timestamp"))
     selected = latest_delivery(lines.join(chosen, "file_name", "left_semi"))
     load_recipes(
         spark, selected, table, run_ts, target=target, on_error="quarantine",
-        reject_table=reject_table, run_id=run_id,
-    )
-    started = F.lit(run_ts).cast("timestamp")
-    record = chosen.select(
-        F.xxhash64(F.lit(run_id), F.col("file_name")).alias("attempt_id"),
-        F.lit(run_id).cast("bigint").alias("run_id"),
-        "file_name",
-        started.alias("started_at"),
-        F.current_timestamp().alias("finished_at"),
-        F.lit("SUCCEEDED").alias("status"),
+        reject_table=reject_table, run_id=run_id, replace_run=True,
     )
-    append_to_table(spark, record, attempt_table)
+    record("SUCCEEDED", F.current_timestamp())
     return n_files
+
+
+def _clear_stopped_runs(spark: SparkSession, table: str, reject_table: str, attempt_table: str) -> None:
+    """Remove the rows of runs that began and never ended, and record these as FAILED."""
+    attempts = spark.table(attempt_table)
+    ended = attempts.where("status != 'RUNNING'").select("run_id").distinct()
+    stopped = attempts.join(ended, "run_id", "left_anti")
+    runs = [r.run_id for r in stopped.select("run_id").distinct().collect()]
+    for run_id in runs:
+        for store in (table, reject_table):
+            write_run(spark, spark.createDataFrame([], spark.table(store).schema), store, run_id)
+    if runs:
+        failed = stopped.withColumn("status", F.lit("FAILED")).withColumn("finished_at", F.current_timestamp())
+        append_to_table(spark, failed.checkpoint(), attempt_table)

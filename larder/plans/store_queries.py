@@ -28,7 +28,7 @@ from larder.schemas import (
     REJECT_SCHEMA,
 )
 from larder.session import fresh_name, fresh_path, read_table
-from larder.sources.tables import append_to_table, ensure_table, read_dataset
+from larder.sources.tables import append_to_table, create_store, ensure_table, read_dataset
 
 RUN_TS = datetime(2024, 1, 1, 0, 0, 0)
 RUN_ID = 1704067200
@@ -48,9 +48,9 @@ def new_table(
     initial: DataFrame | None = None,
     schema: StructType = RECIPE_TABLE_SCHEMA,
 ) -> str:
-    """Create a fresh table under the work folder (optionally holding ``initial`` rows)."""
+    """Create a fresh store under the work folder (optionally holding ``initial`` rows)."""
     name = fresh_name(label)
-    ensure_table(spark, name, schema, fresh_path(spark, label))
+    create_store(spark, name, schema, fresh_path(spark, label))
     if initial is not None:
         append_to_table(spark, initial, name)
     return name
@@ -186,19 +186,30 @@ def recipe_upsert(
     spark: SparkSession, tables_dir: str, run_ts: datetime = RUN_TS, target: str = "beef"
 ) -> DataFrame:
     """Merge the current beef recipes into the recipe table by url, in one commit."""
-    merged = S.upsert_by_url(
-        stored_recipes(spark, tables_dir), current_recipes(spark, tables_dir), run_ts, target
-    )
-    path = fresh_path(spark, "recipes_merged")
-    merged.write.mode("errorifexists").parquet(path)
-    return read_dataset(spark, path, RECIPE_TABLE_SCHEMA)
+    table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
+    jobs.merge_recipes(spark, table, current_recipes(spark, tables_dir), run_ts, target)
+    return spark.table(table)
 
 
 def dedupe_recipe_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite the recipe table without rerun duplicates."""
-    path = fresh_path(spark, "recipes_deduped")
-    S.dedupe_store(stored_recipes(spark, tables_dir)).write.mode("errorifexists").parquet(path)
-    return read_dataset(spark, path, RECIPE_TABLE_SCHEMA)
+    table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
+    jobs.dedupe_recipes(spark, table)
+    return spark.table(table)
+
+
+def regrade_recipe_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair difficulties that earlier loads stored wrongly, from the stored times."""
+    table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
+    jobs.regrade_recipes(spark, table)
+    return spark.table(table)
+
+
+def load_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recipes lost by loads that reported success: per loaded file, beef recipes that the table lacks."""
+    return S.missing_recipes(
+        feed_lines(spark, tables_dir), load_attempts(spark, tables_dir), stored_recipes(spark, tables_dir)
+    )
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -311,11 +322,28 @@ DEDUPE_RECIPE_STORE_SQL = """
 SELECT * FROM recipe_store WHERE url IS NOT NULL
 QUALIFY row_number() OVER (
   PARTITION BY url ORDER BY date_of_execution DESC NULLS LAST, (difficulty IS NOT NULL) DESC,
-    difficulty DESC NULLS LAST, ingredients DESC NULLS LAST, name DESC NULLS LAST,
+    ingredients DESC NULLS LAST, difficulty DESC NULLS LAST, name DESC NULLS LAST,
     image DESC NULLS LAST, preparation_time DESC NULLS LAST, cooking_time DESC NULLS LAST) = 1
 UNION ALL
 SELECT * FROM recipe_store WHERE url IS NULL"""
 
+REGRADE_RECIPE_STORE_SQL = """
+SELECT * REPLACE (CASE
+  WHEN preparation_time < 0 OR cooking_time < 0 OR preparation_time IS NULL OR cooking_time IS NULL THEN 'UNKNOWN'
+  WHEN preparation_time::BIGINT + cooking_time > 3600 THEN 'HARD'
+  WHEN preparation_time::BIGINT + cooking_time >= 1800 THEN 'MEDIUM'
+  ELSE 'EASY' END AS difficulty) FROM recipe_store"""
+
+LOAD_COMPLETENESS_SQL = f"""WITH first AS (SELECT * FROM recipe_lines QUALIFY row_number() OVER
+  (PARTITION BY file_name, line_no ORDER BY landed_at, line_id) = 1),
+{_VALID.replace("FROM recipe_lines", "FROM first")},
+files AS (SELECT DISTINCT file_name FROM recipe_lines
+  WHERE file_name IN (SELECT file_name FROM load_runs WHERE status = 'SUCCEEDED')),
+beef AS (SELECT DISTINCT file_name, url FROM graded WHERE list_contains(tokens, 'beef'))
+SELECT file_name, count(url) AS n_expected,
+  count(url) FILTER (WHERE url NOT IN (SELECT url FROM recipe_store WHERE url IS NOT NULL)) AS n_missing
+FROM files LEFT JOIN beef USING (file_name) GROUP BY file_name"""
+
 LOAD_AUDIT_SQL = """
 SELECT date_of_execution, difficulty, count(*) AS n_rows FROM recipe_store GROUP BY ALL"""
 

@@ -85,6 +85,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job got from :func:`fresh_path` and no longer needs."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def fresh_name(label: str) -> str:
     """A new catalog table or view name, unique per call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -83,12 +83,12 @@ def cleaned_fields(newline: str = " ") -> list[Column]:
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON-lines files as raw lines with their file path and landing time.
+    """Read all JSON-lines files under a path as raw lines with their file path and landing time.
 
     Use this when the feed arrives as files instead of a landed-lines table.
     ``line_id`` and ``line_no`` are not known for raw files and are NULL.
     """
-    raw = spark.read.format("text").load(path)
+    raw = spark.read.format("text").option("recursiveFileLookup", "true").load(path)
     return raw.select(
         F.lit(None).cast("bigint").alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),

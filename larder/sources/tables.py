@@ -67,11 +67,76 @@ def overwrite_partition(df: DataFrame, table: str, column: str, value: int) -> N
         spark.catalog.dropTempView(view)
 
 
+#: Partition column of a store's rows: the run that wrote them, NULL outside of runs.
+RUN_COLUMN = "load_run"
+_ROWS_PROPERTY = "larder.rows"
+
+
+def create_store(
+    spark: SparkSession,
+    name: str,
+    schema: T.StructType = RECIPE_TABLE_SCHEMA,
+    location: str | None = None,
+) -> None:
+    """Create a store unless ``name`` exists: a view that readers use, over a table of rows.
+
+    The rows are partitioned by the run that wrote them, so a retried run
+    replaces its own rows (:func:`write_run`).  :func:`replace_rows` gives the
+    view other content in one step.
+    """
+    if not spark.catalog.tableExists(name):
+        _show_rows(spark, name, _rows_table(spark, name, schema, location), schema)
+
+
+def _rows_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None) -> str:
+    table = f"{name}_rows_{uuid.uuid4().hex[:12]}"
+    ensure_partitioned_table(spark, table, schema, RUN_COLUMN, location)
+    return table
+
+
+def _show_rows(spark: SparkSession, name: str, table: str, schema: T.StructType) -> None:
+    columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{_ROWS_PROPERTY}' = '{table}') "
+        f"AS SELECT {columns} FROM {table}"
+    )
+
+
+def rows_table(spark: SparkSession, name: str) -> str:
+    """The table that takes the rows written to ``name``: a store's own, or ``name`` itself."""
+    found = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return found.get(_ROWS_PROPERTY, name)
+
+
+def write_run(spark: SparkSession, df: DataFrame, store: str, run_id: int) -> None:
+    """Make ``df`` the rows of one run in a store; doing it again changes nothing."""
+    table = rows_table(spark, store)
+    if table == store:
+        raise ValueError(f"{store} is a plain table; runs need one made by create_store")
+    overwrite_partition(df, table, RUN_COLUMN, run_id)
+
+
+def replace_rows(spark: SparkSession, df: DataFrame, store: str, location: str | None = None) -> None:
+    """Give a store the rows of ``df``, which may be computed from its present ones.
+
+    The rows go to a new table first and the view moves to it in one step, so a
+    write that fails leaves readers with the old rows.  The old table stays for
+    readers still in it.  No load should write to the store meanwhile.
+    """
+    if rows_table(spark, store) == store:
+        raise ValueError(f"{store} is a plain table; only one made by create_store can be replaced")
+    schema = spark.table(store).schema
+    table = _rows_table(spark, store, schema, location)
+    append_to_table(spark, df, table)
+    _show_rows(spark, store, table, schema)
+
+
 def append_to_table(spark: SparkSession, df: DataFrame, table: str) -> None:
     """Append rows by column name; table columns missing from ``df`` are NULL.
 
     The append is one write job, committed as a whole or not at all.
     """
+    table = rows_table(spark, table)
     target = spark.table(table).schema
     have = set(df.columns)
     row = [

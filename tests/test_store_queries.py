@@ -19,6 +19,8 @@ CASES = [
     (sq.restart_after_stop, sq.RESTART_AFTER_STOP_SQL),
     (sq.recipe_upsert, sq.RECIPE_UPSERT_SQL),
     (sq.dedupe_recipe_store, sq.DEDUPE_RECIPE_STORE_SQL),
+    (sq.regrade_recipe_store, sq.REGRADE_RECIPE_STORE_SQL),
+    (sq.load_completeness, sq.LOAD_COMPLETENESS_SQL),
     (sq.load_audit, sq.LOAD_AUDIT_SQL),
     (sq.recipe_store_history, sq.RECIPE_STORE_HISTORY_SQL),
     (sq.store_query, sq.STORE_QUERY_SQL),
