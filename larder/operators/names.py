@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfkc(names: pd.Series) -> pd.Series:
     """Unicode NFKC form of each name (a no-break space becomes a space)."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s))

@@ -18,6 +18,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.operators.names import normal_form
 from larder.operators.series import neighbour_in_order
 
 NAME, PRICE, TS, DELETED = "ingredient_name", "price", "time_stamp", "deleted"
@@ -60,9 +61,19 @@ def rows_at_newest_live(prices: DataFrame, include_deleted: bool = False) -> Dat
     return side.join(newest_live(prices), [NAME, TS], "left_semi")
 
 
+def newest_live_rows(prices: DataFrame) -> DataFrame:
+    """Each name's live rows at its newest live timestamp, from one scan.
+
+    Every task drops the rows that can't be a name's newest before the shuffle,
+    so a name with a tenth of all rows sends few.
+    """
+    place = F.rank().over(Window.partitionBy(NAME).orderBy(F.desc(TS)))
+    return live_rows(prices).withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def latest_price(prices: DataFrame) -> DataFrame:
     """Each name's live rows at its newest live timestamp (ties and repeats kept)."""
-    return rows_at_newest_live(prices).select(NAME, PRICE)
+    return newest_live_rows(prices).select(NAME, PRICE)
 
 
 def latest_price_as_coded(prices: DataFrame) -> DataFrame:
@@ -87,7 +98,7 @@ def latest_price_mode_diff(prices: DataFrame) -> DataFrame:
 def price_as_of(prices: DataFrame, as_of: datetime) -> DataFrame:
     """Each name's live rows at its newest live timestamp at or before ``as_of``."""
     cut = prices.filter(F.col(TS) <= ntz_literal(as_of))
-    return rows_at_newest_live(cut).select(NAME, PRICE, TS)
+    return newest_live_rows(cut).select(NAME, PRICE, TS)
 
 
 def price_stats(prices: DataFrame) -> DataFrame:
@@ -196,6 +207,39 @@ def price_changes(prices: DataFrame) -> DataFrame:
     )
 
 
+def price_change_alerts(prices: DataFrame, threshold_pct: float = 20.0) -> DataFrame:
+    """Names whose latest live price differs from the one before by more than ``threshold_pct`` percent.
+
+    A change from 0 has no percentage and is always reported.  Each task keeps
+    only a name's two newest times before the shuffle by name.
+    """
+    place = F.row_number().over(Window.partitionBy(NAME).orderBy(F.desc(TS)))
+    newest = price_at_each_time(prices).withColumn("place", place).where("place <= 2")
+
+    def at(n: int, column: str) -> Column:
+        return F.max(F.when(F.col("place") == n, F.col(column)))
+
+    pairs = newest.groupBy(NAME).agg(
+        at(2, TS).alias("old_time"),
+        at(2, PRICE).alias("old_price"),
+        at(1, TS).alias("new_time"),
+        at(1, PRICE).alias("new_price"),
+    )
+    old, new = F.col("old_price"), F.col("new_price")
+    pct = F.when(old != 0, (new - old) / old * 100.0)
+    jump = F.when(old == 0, new != 0).otherwise(F.abs(F.round("pct_change", 6)) > threshold_pct)
+    return pairs.where("old_time IS NOT NULL").withColumn("pct_change", pct).where(jump)
+
+
+def cleaned_prices(prices: DataFrame) -> DataFrame:
+    """All rows with ``normal_name``, and in ``reason`` why a row is unusable (NULL if it isn't)."""
+    reason = F.lit(None).cast("string")
+    for column in reversed(PRICE_COLUMNS):
+        reason = F.when(F.col(column).isNull(), f"missing:{column}").otherwise(reason)
+    named = prices.select(*PRICE_COLUMNS, normal_form(NAME).alias("normal_name"))
+    return named.withColumn("reason", F.when(F.col("normal_name") == "", "empty_name").otherwise(reason))
+
+
 def price_validity_intervals(prices: DataFrame) -> DataFrame:
     """Slowly changing dimension (type 2) of live prices.
 
@@ -359,8 +403,7 @@ def monthly_price_snapshots(prices: DataFrame, first_month: str, last_month: str
         TS,
         F.explode(F.sequence("from_m", "to_m", F.expr("INTERVAL 1 MONTH"))).alias("m"),
     )
-    rows = live.join(newest.select(NAME, TS), [NAME, TS], "left_semi").select(NAME, PRICE, TS)
-    return rows.join(months, [NAME, TS], "inner").select(
+    return live.select(NAME, PRICE, TS).join(months, [NAME, TS], "inner").select(
         F.date_format("m", "yyyy-MM").alias("month"), NAME, PRICE, TS
     )
 

@@ -20,7 +20,8 @@ from larder.functions.difficulty import (
     total_time,
 )
 from larder.functions.durations import duration_seconds, duration_seconds_as_coded
-from larder.functions.text import truncate_text
+from larder.functions.ingredients import ingredient_parts
+from larder.functions.text import clean_text, truncate_text
 from larder.functions.tokens import ingredient_tokens, mentions
 from larder.schemas import RECIPE_ROW_COLUMNS
 from larder.sources.feed import classify_lines, cleaned_fields
@@ -35,6 +36,8 @@ def _check_semantics(semantics: str) -> None:
         raise ValueError(f"semantics must be {INTENDED!r} or {AS_CODED!r}")
 
 
+#: The first number of a text, and the second one of a range that begins with it.
+YIELD_PATTERN = r"(?i)([0-9]+(?:\.[0-9]+)?)(?:[\s\p{Z}]*(?:[-–—]|to)[\s\p{Z}]*([0-9]+(?:\.[0-9]+)?))?"
 INVALID_LINE_MESSAGE = "invalid recipe feed line"
 
 
@@ -178,6 +181,23 @@ def latest_versions(recipes: DataFrame) -> DataFrame:
     return latest.select("url", *[F.col("v")[c].alias(c) for c in ("landed_at", "line_id", *payload)])
 
 
+def servings(lines: DataFrame) -> DataFrame:
+    """``line_id`` and the servings of each valid line: the first number of its recipeYield, or a range's mean."""
+    text = F.col("rec")["recipeYield"]
+    low, high = (F.regexp_extract(text, YIELD_PATTERN, i).try_cast("double") for i in (1, 2))
+    number = (low + F.coalesce(high, low)) / 2
+    return classify_lines(lines).where("status = 'valid'").select("line_id", F.nullif(number, F.lit(0.0)).alias("servings"))
+
+
+def ingredient_lines(lines: DataFrame) -> DataFrame:
+    """``url, position, quantity, unit, item`` for each ingredient of the current recipes, from uncleaned text."""
+    valid = classify_lines(lines).where("status = 'valid'")
+    texts = valid.select(clean_text(F.col("rec")["url"]).alias("url"), "landed_at", "line_id", F.col("rec")["ingredients"].alias("text"))
+    pieces = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(" \t\r"))), lambda x: x != "")
+    rows = latest_versions(texts).select("url", F.posexplode(pieces).alias("position", "piece"))
+    return rows.select("url", (F.col("position") + 1).alias("position"), *ingredient_parts(F.col("piece")))
+
+
 def multi_target_counts(recipes: DataFrame, targets: list[str]) -> DataFrame:
     """Matching valid lines per target word and difficulty, in one scan.
 

@@ -104,6 +104,20 @@ def top_ingredient_tokens(spark: SparkSession, tables_dir: str, k: int = 100) ->
     return rec.top_tokens(ingredient_token_frequency(spark, tables_dir), k)
 
 
+def recipe_yield_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """recipeYield of every valid line of the feed and of the partner's files as a number of servings."""
+    feeds = [
+        rec.servings(read_table(spark, tables_dir, name).select("line_id", "line")).withColumn("feed", F.lit(name))
+        for name in ("recipe_lines", "partner_lines")
+    ]
+    return feeds[0].unionByName(feeds[1]).select("feed", "line_id", "servings")
+
+
+def ingredient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantity, unit and item of every ingredient of each current recipe."""
+    return rec.ingredient_lines(feed_lines(spark, tables_dir))
+
+
 def latest_recipe_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per url, the valid line that landed last, with its seconds and grade."""
     cur = current_recipes(spark, tables_dir)

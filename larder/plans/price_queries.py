@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import prices as P
 from larder.session import fresh_path, read_table
@@ -76,6 +77,44 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.price_changes(price_history(spark, tables_dir))
 
 
+def price_change_alerts(spark: SparkSession, tables_dir: str, threshold_pct: float = 20.0) -> DataFrame:
+    """Ingredients whose latest live price jumped by more than a given percentage, to alert buyers."""
+    return P.price_change_alerts(price_history(spark, tables_dir), threshold_pct)
+
+
+def clean_price_history(
+    spark: SparkSession, tables_dir: str, output: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """Write the price history with one spelling per ingredient and no repeats; unusable rows go to ``rejects``."""
+    output = output or fresh_path(spark, "clean_prices")
+    rows = P.cleaned_prices(price_history(spark, tables_dir))
+    unusable = rows.where("reason IS NOT NULL").select(*P.PRICE_COLUMNS, "reason")
+    unusable.write.parquet(rejects or fresh_path(spark, "price_rejects"))
+    usable = rows.where("reason IS NULL").withColumn(P.NAME, F.col("normal_name"))
+    P.dedupe_prices(usable).write.parquet(output)
+    return spark.read.parquet(output)
+
+
+def publish_price_view(spark: SparkSession, table: str, view: str = LEGACY_VIEW) -> str:
+    """Create or replace a lasting view of the latest prices over a catalog table; return its full name.
+
+    The view holds no rows: it follows the table, and later sessions on the same
+    catalog find it.  It shows what :func:`latest_price_as_coded` returns.  If
+    ``table`` isn't in the catalog, this fails and an older view stays.
+    """
+    table, view = (n if "." in n else f"{spark.catalog.currentDatabase()}.{n}" for n in (table, view))
+    if not spark.catalog.tableExists(table):
+        raise ValueError(f"{table} is not a table of the catalog")
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT p.ingredient_name, p.price FROM {table} p
+        LEFT SEMI JOIN (
+            SELECT ingredient_name, max(time_stamp) AS time_stamp FROM {table}
+            WHERE deleted = 0 GROUP BY ingredient_name
+        ) newest ON p.ingredient_name = newest.ingredient_name AND p.time_stamp = newest.time_stamp""")
+    return view
+
+
 def daily_price_series(
     spark: SparkSession,
     tables_dir: str,
@@ -238,6 +277,20 @@ SELECT ingredient_name, time_stamp, old_price, price AS new_price,
 FROM w WHERE old_price IS NOT NULL AND old_price <> price
 """
 
+PRICE_CHANGE_ALERTS_SQL = f"""
+WITH per_time AS (
+  SELECT ingredient_name, time_stamp, max(price) AS price
+  FROM ({_LIVE} AND price IS NOT NULL) GROUP BY ALL),
+w AS (
+  SELECT ingredient_name, lag(time_stamp) OVER names AS old_time, lag(price) OVER names AS old_price,
+    time_stamp AS new_time, price AS new_price
+  FROM per_time WINDOW names AS (PARTITION BY ingredient_name ORDER BY time_stamp)
+  QUALIFY row_number() OVER (PARTITION BY ingredient_name ORDER BY time_stamp DESC) = 1),
+p AS (SELECT *, CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price * 100 END AS pct_change
+  FROM w WHERE old_time IS NOT NULL)
+SELECT * FROM p WHERE abs(round(pct_change, 6)) > 20 OR (old_price = 0 AND new_price <> 0)
+"""
+
 DAILY_PRICE_SERIES_SQL = f"""
 WITH live AS ({_LIVE} AND price IS NOT NULL),
 days AS (SELECT unnest(generate_series(DATE '2024-10-01', DATE '2024-12-31', INTERVAL 1 DAY))::DATE AS day),

@@ -35,7 +35,8 @@ def test_latest_price_pushes_live_filter_to_scan(spark):
     plan = plan_of(pq.latest_price(spark, tables()))
     assert "EqualTo(deleted,0)" in plan
     assert "EvalPython" not in plan
-    assert "Window" not in plan
+    # One scan, cut to each name's newest rows before the shuffle.
+    assert plan.count("Scan parquet") == 2 and "WindowGroupLimit" in plan
 
 
 def test_snapshot_partition_read_prunes(spark):
