@@ -109,9 +109,19 @@ def encoded_words(words: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block bigint, words binary, ids binary")
 
 
-def encode(docs: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id`` and the token ids (``ids array<int>``) of every document's whole text."""
+def token_bytes(rank_file: str) -> np.ndarray:
+    """The table of token bytes: what each id stands for."""
+    return np.array([t for t, _ in sorted(read_ranks(rank_file).items(), key=lambda item: item[1])], object)
+
+
+def encode(docs: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
+    """``doc_id`` and the token ids (``ids array<int>``) of every document's whole text.
+
+    With ``decoded`` the columns of :func:`decode` follow.  They come from the ids
+    where these are put together, which saves sending all ids to Python again.
+    """
     docs = docs.select("doc_id", "text")
+    tokens = docs.sparkSession.sparkContext.broadcast(token_bytes(rank_file)) if decoded else None
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // BLOCK_BYTES + 1
     packed = packed_texts(docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))), "doc_id", "block")
@@ -142,10 +152,15 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
         ]
         ends = np.cumsum([0, *(len(x) // 4 for x in joined)]).astype(np.int32)
         values = pa.array(np.frombuffer(b"".join(joined), "<i4"))
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
+        table = pa.table({"doc_id": texts["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)})
+        if tokens is None:
+            return table
+        back = pa.array([b"".join(tokens.value[np.frombuffer(x, "<u4")]) for x in joined], pa.binary())
+        return table.append_column("decoded", back).append_column("packed_ids", pa.array(joined, pa.binary()))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return packed.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(put_together, f"doc_id {kind}, ids array<int>")
+    schema = f"doc_id {kind}, ids array<int>" + (", decoded binary, packed_ids binary" if decoded else "")
+    return packed.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(put_together, schema)
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -153,8 +168,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 
     ``packed_ids`` holds the ids as token files do, as little-endian 32-bit integers.
     """
-    tokens = np.array([t for t, _ in sorted(read_ranks(rank_file).items(), key=lambda item: item[1])], object)
-    shared = encoded.sparkSession.sparkContext.broadcast(tokens)
+    shared = encoded.sparkSession.sparkContext.broadcast(token_bytes(rank_file))
 
     def join_tokens(batches):
         for batch in (batch.slice(k, 500) for batch in batches for k in range(0, batch.num_rows, 500)):

@@ -85,7 +85,6 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes decoded from them."""
-    ids = byte_bpe.encode(read_table(spark, tables_dir, "documents"), rank_file())
-    rows = byte_bpe.decode(ids, rank_file())
+    rows = byte_bpe.encode(read_table(spark, tables_dir, "documents"), rank_file(), decoded=True)
     digests = [F.sha2(F.col(c), 256).alias(name) for c, name in (("packed_ids", "ids_sha256"), ("decoded", "decoded_sha256"))]
     return rows.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), *digests)

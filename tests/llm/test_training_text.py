@@ -53,6 +53,8 @@ def test_bpe_gives_the_library_ids_and_the_same_text(docs, nothing):
         assert got[row.doc_id].ids == coder.encode_ordinary(row.text or "")
         assert bytes(got[row.doc_id].decoded).decode() == (row.text or "")
     assert byte_bpe.encode(nothing, RANKS).count() == 0
+    at_once = {r.doc_id: r for r in byte_bpe.encode(docs, RANKS, decoded=True).collect()}
+    assert at_once == got
 
 
 def test_pre_tokens_follow_the_pattern():
