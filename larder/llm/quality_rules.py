@@ -38,8 +38,12 @@ KINDS = {
 def with_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with ``stats``: length, share of each kind of character, and mean lengths of words and lines."""
     text = F.coalesce("text", F.lit(""))
-    counts = [(F.length(text) - F.length(F.translate(text, chars, ""))).alias(name) for name, chars in KINDS.items()]
-    rows = docs.withColumn("counts", F.explode(F.array(F.struct(F.length(text).alias("length"), *counts))))
+    # Small letters are most of a text: without them the other kinds are counted in a short rest.
+    rows = docs.withColumn("rest", F.explode(F.array(F.translate(text, KINDS["small_letters"], ""))))
+    left = {name: F.length(F.translate("rest", chars, "")) for name, chars in KINDS.items()}
+    counts = {name: F.length("rest") - n for name, n in left.items()} | {"small_letters": F.length(text) - F.length("rest")}
+    numbers = F.struct(F.length(text).alias("length"), *[n.alias(name) for name, n in counts.items()])
+    rows = rows.withColumn("counts", F.explode(F.array(numbers))).drop("rest")
     length = F.greatest(F.col("counts.length"), F.lit(1))
     shares = [(F.col(f"counts.{name}") / length).alias(name) for name in KINDS]
     means = [(F.col("counts.length") / (F.col(f"counts.{name}") + 1)).alias(f"per_{name}") for name in ("blanks", "line_ends")]
@@ -60,11 +64,11 @@ def tree_rules(description: str, names: list[str]) -> list[str]:
 
 
 def fit(labelled: DataFrame) -> Column:
-    """An expression over ``stats`` for the probability that ``label`` is 1; learnt from ``stats`` and ``label`` alone."""
-    labelled = labelled.select("stats", F.col("label").cast("double").alias("label")).where("label IN (0, 1)")
-    n = labelled.count()
-    share = min(1.0, TRAINING_ROWS / max(n, 1))
-    labelled = labelled.where(F.pmod(F.xxhash64("stats"), F.lit(1_000_000)) < F.lit(share * 1_000_000)).checkpoint()
+    """An expression over ``stats`` for the probability that ``label`` is 1; learnt from ``text`` and ``label`` alone."""
+    labelled = labelled.select("text", F.col("label").cast("double").alias("label")).where("label IN (0, 1)")
+    share = min(1.0, TRAINING_ROWS / max(labelled.count(), 1))
+    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+    labelled = with_statistics(labelled).select("stats", "label").checkpoint()
     mean = labelled.agg(F.avg("label")).first()[0]
     if mean in (None, 0.0, 1.0):
         return F.lit(0.5 if mean is None else mean)

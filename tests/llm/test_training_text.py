@@ -177,3 +177,11 @@ def test_quality_rules_separate_noise(spark, docs, nothing):
     assert quality_rules.with_statistics(docs).where(score.between(0, 1)).count() == docs.count()
     empty = quality_rules.with_statistics(nothing)
     assert empty.select(quality_rules.fit(empty.withColumn("label", F.lit(1)))).count() == 0
+
+
+def test_quality_statistics_are_shares_of_the_whole_text(spark):
+    text = "Ab c,\n9!é #"
+    row = quality_rules.with_statistics(spark.createDataFrame([(1, text, "aa", 0)], DOCS)).select("stats.*").first()
+    for name, chars in quality_rules.KINDS.items():
+        assert row[name] == sum(c in chars for c in text) / len(text)
+    assert row.per_blanks == len(text) / 3
