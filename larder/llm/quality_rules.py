@@ -64,11 +64,10 @@ def tree_rules(description: str, names: list[str]) -> list[str]:
 
 
 def fit(labelled: DataFrame) -> Column:
-    """An expression over ``stats`` for the probability that ``label`` is 1; learnt from ``text`` and ``label`` alone."""
-    labelled = labelled.select("text", F.col("label").cast("double").alias("label")).where("label IN (0, 1)")
+    """An expression over ``stats`` for the probability that ``label`` is 1; learnt from ``stats`` and ``label`` alone."""
+    labelled = labelled.select("stats", F.col("label").cast("double").alias("label")).where("label IN (0, 1)").checkpoint()
     share = min(1.0, TRAINING_ROWS / max(labelled.count(), 1))
-    labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
-    labelled = with_statistics(labelled).select("stats", "label").checkpoint()
+    labelled = labelled.where(F.pmod(F.xxhash64("stats"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
     mean = labelled.agg(F.avg("label")).first()[0]
     if mean in (None, 0.0, 1.0):
         return F.lit(0.5 if mean is None else mean)

@@ -39,10 +39,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learnt from three quarters of the labels."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = quality_rules.with_statistics(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     labels = read_table(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    score = quality_rules.fit(docs.where(~held_out).join(labels, "doc_id"))
-    scored = quality_rules.with_statistics(docs).select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    # The join moves the statistics, not the texts.
+    score = quality_rules.fit(docs.select("doc_id", "stats").where(~held_out).join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
