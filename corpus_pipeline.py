@@ -20,10 +20,14 @@ LEAST_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language of the corpus; texts without letters and unclear ones go."""
+    """Documents in a language of the corpus; texts without letters and unclear ones go.
+
+    Where no document names its language, there is none to be in: all texts with letters stay.
+    """
     model = language_id.fit(docs, language_id.letter_pieces(byte_bpe.read_ranks(rank_file())))
     found = language_id.identify(docs, model)
-    return found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    known = F.lit(model.languages == [language_id.UNKNOWN]) | (F.col("lang_pred") != language_id.UNKNOWN)
+    return found.where(known & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

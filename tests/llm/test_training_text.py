@@ -11,6 +11,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from larder.llm import (
     byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search,
 )
@@ -185,3 +186,11 @@ def test_quality_statistics_are_shares_of_the_whole_text(spark):
     for name, chars in quality_rules.KINDS.items():
         assert row[name] == sum(c in chars for c in text) / len(text)
     assert row.per_blanks == len(text) / 3
+
+
+def test_a_corpus_without_languages_keeps_its_texts(spark, docs):
+    table = docs.drop("n_words").withColumn("lang", F.lit(None).cast("string"))
+    more = spark.createDataFrame([(40, "12 ½ !", None, 0)], DOCS)
+    kept = corpus_pipeline.keep_known_languages(spark, table.union(more), "")
+    assert kept.columns == table.columns
+    assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()} - {20, 21, 22}
