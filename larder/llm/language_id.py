@@ -33,9 +33,11 @@ LETTERS = regex.compile(r"[\p{L}\p{M}]{1,24}")
 LONGEST_PIECE = 8
 #: Probability of a letter that no piece covers, and the weight each piece has before any count.
 FLOOR, PRIOR_COUNT = 1e-7, 0.1
-#: Labelled texts that the piece probabilities are learnt from, at most about this many.
+#: Labelled texts that each language's piece probabilities are learnt from, at most about this many.
 TRAINING_ROWS = 4_000
 CACHED_WORDS = 400_000
+#: Rows are picked by a hash below this.
+HASHES = 1 << 62
 
 
 class Pieces:
@@ -143,8 +145,10 @@ def words_of(text: str | None) -> list[str]:
 
 
 def fit(labelled: DataFrame, vocabulary: list[str], rounds: int = 2, max_rows: int = TRAINING_ROWS) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, of at most about ``max_rows`` rows picked by a hash of the text."""
-    labelled = labelled.select("text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
+    """Learn from ``text`` and ``lang``: all rows of a language, or about ``max_rows`` picked by a hash where it has more."""
+    # Copies of a text differ in other columns, so that they are picked one by one; maps have no hash.
+    key = F.pmod(F.xxhash64(*[c for c, kind in labelled.dtypes if "map<" not in kind]), F.lit(HASHES))
+    labelled = labelled.select("text", "lang", key.alias("key")).where("lang IS NOT NULL AND text IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     languages, total = sorted(counts), sum(counts.values())
     pieces = Pieces(vocabulary)
@@ -152,8 +156,8 @@ def fit(labelled: DataFrame, vocabulary: list[str], rounds: int = 2, max_rows: i
     model[-1] = FLOOR
     if not languages:
         return LanguageModel([UNKNOWN], [0.0], pieces, model)
-    share = min(1.0, max_rows / total)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+    below = labelled.sparkSession.createDataFrame([(lang, min(HASHES, HASHES * max_rows // n)) for lang, n in counts.items()], "lang string, below bigint")
+    sample = labelled.join(F.broadcast(below), "lang").where("key < below").select("text", "lang")
     for _ in range(rounds):
         shared = sample.sparkSession.sparkContext.broadcast((pieces, model))
 

@@ -127,6 +127,17 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert language_id.identify(nothing, language_id.fit(nothing, vocabulary)).count() == 0
 
 
+def test_rare_languages_are_learnt_beside_a_frequent_one(spark):
+    syllables = {"aa": ["ka", "to", "mi"], "bb": ["schr", "unt", "elb"], "cc": ["oix", "eau", "gny"]}
+    rng = random.Random(12)
+    languages = ["aa"] * 2000 + ["bb"] * 4 + ["cc"] * 3
+    rows = [(i, " ".join("".join(rng.choices(syllables[k], k=3)) for _ in range(30)), k, i) for i, k in enumerate(languages)]
+    table = spark.createDataFrame(rows, DOCS)
+    model = language_id.fit(table, language_id.letter_pieces(byte_bpe.read_ranks(RANKS)), max_rows=20)
+    got = language_id.identify(table.where("doc_id >= 1990"), model).collect()
+    assert [r.doc_id for r in got if r.lang_pred != r.lang] == []
+
+
 def test_segmentations_are_summed():
     pieces = language_id.Pieces(["a", "ab", "b", "ba"])
     found = pieces.find(["aba", "c"])
