@@ -1,15 +1,13 @@
-"""Language-model scores of whole texts, from word counts and a log-frequency Bloom filter.
+"""Language-model scores of whole texts, from exact counts of words and word pairs.
 
-Words are counted over the whole training corpus and the counts joined back to the
-documents by blocks: a block of documents sends each of its distinct words once.
-Word pairs go into a Bloom filter of fixed size that every task can hold.  A pair
-seen about ``BASE ** level`` times is entered once for each level up to that, so
-its count is read by probing level after level until one is missing.  A probe can
-err upwards only, by one level in some thousands.
+Words and pairs are counted over the whole training corpus and the counts brought
+back to the documents by blocks: a block of documents sends each of its distinct
+words and pairs once.  Most pairs are seen in one block only; their counts are
+known there and don't come back.  So no task holds more than a block and its
+counts, however large the corpus is.
 
-Where the filter can't hold all pairs, the rarest levels are left out; the pairs'
-words still count.  A word's probability mixes its share after the word before it
-with its share of all words.
+A word's probability mixes its share after the word before it with its share of
+all words.
 
 Words are runs of characters other than ASCII white space, with A-Z folded; every
 text ends with an end token, so that null and empty texts have one token.
@@ -19,17 +17,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import grams, mix, packed_texts, signed, slices, split_words, unpack
+from larder.llm.text_arrays import mix, packed_texts, signed, slices, split_words, unpack
 from larder.session import fresh_path
 
 BLOCK_BYTES = 16 << 20
-#: Of the filter: bits in all, parts that are built apart, bits set for each entry, and entries it may hold.
-FILTER_BITS, SEGMENTS, PROBES = 1 << 28, 256, 4
-CAPACITY = FILTER_BITS // 8
-BASE, LEVELS = 2, 24
 PAIR_WEIGHT = 0.3
 END = np.uint64(0x5851F42D4C957F2D)
 
@@ -52,62 +46,16 @@ def pairs(found: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(found * np.uint64(3) ^ mix(before))
 
 
-def bit_places(entries: np.ndarray, level: int) -> np.ndarray:
-    """Places of each entry's bits inside its segment."""
-    h = mix(entries ^ mix(np.uint64(0xA24BAED4963EE407) + np.full(1, level, np.uint64)))
-    step = mix(h) | np.uint64(1)
-    return np.stack([(h + np.uint64(i) * step) % np.uint64(FILTER_BITS // SEGMENTS) for i in range(PROBES)], axis=-1)
+def pair_totals(pairs: DataFrame) -> DataFrame:
+    """``(block, word, n)``: each pair's count in all blocks, where it differs from ``times``, the block's own."""
+    total = F.sum("times").over(Window.partitionBy("word"))
+    return pairs.withColumn("n", total).where("n > times").select("block", "word", "n")
 
 
-def pair_filter(training: DataFrame) -> np.ndarray:
-    """The filter's bits, a row of bytes for each segment."""
-    spark = training.sparkSession
-
-    def count(batches):
-        for batch in batches:
-            found = [pairs(*tokens(part.column("text"))) for part in slices(batch)]
-            values, times = np.unique(np.concatenate(found) if found else np.zeros(0, np.uint64), return_counts=True)
-            yield pa.record_batch({"pair": signed(values), "times": pa.array(times.astype(np.int32))})
-
-    counts = training.select("text").mapInArrow(count, "pair bigint, times int").groupBy("pair").agg(F.sum("times").alias("times"))
-    path = fresh_path(spark, "pairs")
-    level = F.least(F.floor(F.log2("times")), F.lit(LEVELS - 1)).cast("tinyint")
-    counts.where("times > 1").select("pair", level.alias("level")).write.parquet(path)
-    counts = spark.read.parquet(path)
-    held, least = 0, LEVELS
-    for row in sorted(counts.groupBy("level").count().collect(), reverse=True):
-        held += row["count"] * row["level"]
-        if held > CAPACITY:
-            break
-        least = row["level"]
-
-    def build(key, rows):
-        bits = np.zeros(FILTER_BITS // SEGMENTS, bool)
-        entries, level = rows["pair"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-        for k in range(1, int(level.max()) + 1):
-            bits[bit_places(entries[level >= k], k)] = True
-        return pa.table({"segment": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    segment = F.col("pair").bitwiseAND(SEGMENTS - 1)
-    built = counts.where(F.col("level") >= least).withColumn("segment", segment).groupBy("segment").applyInArrow(build, "segment bigint, bits binary")
-    out = np.zeros((SEGMENTS, FILTER_BITS // SEGMENTS // 8), np.uint8)
-    for row in built.toLocalIterator():  # as many bytes as the filter has, whatever the corpus
-        out[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return out
-
-
-def pair_counts(filter_bits: np.ndarray, entries: np.ndarray) -> np.ndarray:
-    """About how often each pair was seen; 0 for pairs that the filter lacks."""
-    level, left = np.zeros(len(entries), np.int64), np.arange(len(entries))
-    segment = (entries & np.uint64(SEGMENTS - 1)).astype(np.int64)
-    for k in range(1, LEVELS):
-        at = bit_places(entries[left], k).astype(np.int64)
-        held = (filter_bits[segment[left][:, None], at >> 3] >> (7 - (at & 7)).astype(np.uint8) & 1).all(axis=1)
-        left = left[held]
-        if not len(left):
-            break
-        level[left] = k
-    return np.where(level > 0, float(BASE) ** level, 0.0)
+def distinct(found: np.ndarray, trains: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes, each one's count where ``trains`` holds, and the place of every hash among them."""
+    values, at = np.unique(found, return_inverse=True)
+    return values, np.bincount(at, trains, len(values)).astype(np.int64), at
 
 
 def score(docs: DataFrame, training: str) -> DataFrame:
@@ -118,7 +66,6 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text", F.coalesce(F.expr(training), F.lit(False)).alias("training"))
-    bits = spark.sparkContext.broadcast(pair_filter(docs.where("training")))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(total // BLOCK_BYTES + 1))
     packed = packed_texts(docs.withColumn("block", block), "doc_id", "block", "training").repartition("block")
@@ -146,25 +93,41 @@ def score(docs: DataFrame, training: str) -> DataFrame:
     words = spark.read.parquet(path)
     counts = words.groupBy("word").agg(F.sum("times").alias("n")).where("n > 0")
     seen = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    back = words.select("block", "word").join(counts, "word")
+    back = words.select("block", "word").join(counts, "word").select("block", "word", "n")
+
+    def block_tokens(texts: pa.Table):
+        """Tokens, pairs, whether each is for training, and where each text's begin, in parts of a block."""
+        for k in range(0, len(texts), 1000):
+            part = texts.slice(k, 1000)
+            found, first = tokens(unpack(part["packed"].combine_chunks(), part["size"]))
+            yield found, pairs(found, first), np.repeat(part["training"].to_numpy(), np.diff(first)), first
+
+    def count_pairs(texts: pa.Table) -> pa.Table:
+        _, found, trains, _ = zip(*block_tokens(texts))
+        values, times, _ = distinct(np.concatenate(found), np.concatenate(trains))
+        return pa.table({"block": pa.array(np.full(len(values), texts["block"][0].as_py())), "word": signed(values), "times": times})
+
+    back = back.union(pair_totals(packed.groupBy("block").applyInArrow(count_pairs, "block bigint, word bigint, times bigint")))
 
     def rate(texts: pa.Table, words: pa.Table) -> pa.Table:
         order = np.argsort(words["word"].to_numpy().view(np.uint64))
         known = np.append(words["word"].to_numpy().view(np.uint64)[order], np.uint64(0))
         times = np.append(words["n"].to_numpy()[order], 0)
-        out = []
-        for k in range(0, len(texts), 1000):
-            part = texts.slice(k, 1000)
-            found, first = tokens(unpack(part["packed"].combine_chunks(), part["size"]))
+        parts = list(block_tokens(texts))
+        values, own, pair_at = distinct(*(np.concatenate([part[i] for part in parts]) for i in (1, 2)))
+        at = np.searchsorted(known[:-1], values)
+        totals, done, out = np.where(known[at] == values, times[at], own), 0, []
+        for found, _, _, first in parts:
+            pair = totals[pair_at[done : done + len(found)]]
+            done += len(found)
             at = np.searchsorted(known[:-1], found)
             n = np.where(known[at] == found, times[at], 0)
             base = (n + 1) / (seen[0] + seen[1] + 1)
             before = np.roll(n, 1)
             before[first[:-1]] = n[first[1:] - 1]
-            pair = np.minimum(pair_counts(bits.value, pairs(found, first)), np.minimum(before, n))
             mixed = np.where(before > 0, PAIR_WEIGHT * pair / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * base, base)
             out.append([np.add.reduceat(x, first[:-1]) for x in (np.ones(len(n), np.int64), (n > 0).astype(np.int64), np.log10(base), np.log10(mixed))])
-        size, hits, base, mixed = (np.concatenate(x) for x in zip(*out)) if out else [np.zeros(0)] * 4
+        size, hits, base, mixed = (np.concatenate(x) for x in zip(*out))
         columns = {"n_tokens": size.astype(np.int64), "n_known": hits.astype(np.int64), "train_tokens": np.full(len(size), seen[0], np.int64)}
         return pa.table({"doc_id": texts["doc_id"], **columns, "base_score": base, "score": mixed})
 

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -175,6 +176,21 @@ def test_word_counts_behind_the_scores_are_exact(docs, nothing):
     assert lm_scoring.score(nothing, "true").count() == 0
 
 
+@pytest.mark.parametrize("block_bytes", [lm_scoring.BLOCK_BYTES, 20_000])
+def test_every_word_pair_counts_in_the_scores(docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
+    texts = {r.doc_id: [None, *(r.text or "").encode().lower().split(), None] for r in docs.collect()}
+    trained = [w for i, w in texts.items() if i != 4]
+    words, pairs = Counter(x for w in trained for x in w[1:]), Counter(p for w in trained for p in zip(w, w[1:]))
+    total = sum(words.values()) + len(words) + 1
+    for row in lm_scoring.score(docs, "doc_id != 4").collect():
+        want = 0
+        for a, b in zip(texts[row.doc_id], texts[row.doc_id][1:]):
+            base, weight = (words[b] + 1) / total, lm_scoring.PAIR_WEIGHT
+            want += np.log10(weight * pairs[a, b] / words[a] + (1 - weight) * base if words[a] else base)
+        assert row.score == pytest.approx(want)
+
+
 def test_licence_notices(spark, docs):
     table = docs.select("doc_id", "text").union(spark.createDataFrame([(50, "Some words.\nReleased under the MIT License.\nMIT is a place."), (51, "licensed under cc by-nc 4.0.")], "doc_id bigint, text string"))
     got = {(r.doc_id, r.paragraph, r.family) for r in license_scan.notices(table, license_scan.fit(table)).collect()}
