@@ -191,6 +191,12 @@ def test_every_word_pair_counts_in_the_scores(docs, monkeypatch, block_bytes):
         assert row.score == pytest.approx(want)
 
 
+def test_counts_of_very_frequent_pairs_are_whole(spark):
+    blocks = spark.createDataFrame([(0, 7, 80_000_000), (1, 7, 0), (2, 7, 3_000_000_000), (0, 8, 1)], "block bigint, word bigint, times bigint")
+    got = {tuple(r) for r in lm_scoring.pair_totals(blocks).collect()}
+    assert got == {(b, 7, 3_080_000_000) for b in range(3)}
+
+
 def test_licence_notices(spark, docs):
     table = docs.select("doc_id", "text").union(spark.createDataFrame([(50, "Some words.\nReleased under the MIT License.\nMIT is a place."), (51, "licensed under cc by-nc 4.0.")], "doc_id bigint, text string"))
     got = {(r.doc_id, r.paragraph, r.family) for r in license_scan.notices(table, license_scan.fit(table)).collect()}
