@@ -1,39 +1,35 @@
-"""Repeated passages, found by sorting a sparse set of word suffixes.
+"""Repeated passages, found through a sparse set of word suffixes; exact to the word.
 
 A full suffix array holds a suffix for every word.  This one keeps those that
 begin at minimisers: in every run of ``length`` words, the least hashed group of
 ``SEED_WORDS`` words.  Equal passages keep equal suffixes, a twentieth of all.
-Each suffix carries a byte for each word around it.  Sorted by what follows, and
-once more by what comes before, suffixes of the same passage are neighbours; each
-pair is extended left and right to the first difference, and is a repeat if the
-common part has at least ``length`` words.
-
-A word's byte is a hash, so a repeat may seem up to a few words longer than it is
-(one extra word in 256 cases), never shorter; what it is built on, the suffix'
-first words, is compared by a 64-bit hash.  Passages that repeat only inside one
-document are not reported, nor are documents without ``doc_id``.  Null and short
-texts have no suffixes.
+Each suffix carries a hash of the words around it, as far as a run can reach.
+
+Suffixes of different documents with equal surroundings repeat all of these,
+however many there are.  Where a seed has several different surroundings, two
+documents of each kind are left, and their runs of ``length`` words are looked up
+among those of the others, so that the passage ends where the texts part.
+
+Passages that repeat only inside one document are not reported, nor are documents
+without ``doc_id``.  Null and short texts have no suffixes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.substring_dedup import SEED_WORDS, anchors
-from larder.llm.text_arrays import signed, slices, split_words
+from larder.llm.substring_dedup import SEED_WORDS, anchors, run_table
+from larder.llm.text_arrays import Sequences, packed_texts, signed, slices, split_words
 from larder.session import fresh_path
 
-#: How many sorted neighbours each suffix is compared with; one document may hold several in a row.
-NEIGHBOURS = 4
-SUFFIXES = "seed bigint, doc_id bigint, place int, after binary, before binary"
+SUFFIXES = "seed bigint, around bigint, doc_id bigint, place int, low int, high int"
 
 
 def suffix_table(docs: DataFrame, length: int) -> DataFrame:
-    """The sparse suffixes, with a byte for each of the words after the seed and, backwards, before it."""
-    reach = length - SEED_WORDS
+    """The sparse suffixes, with the hash and the range of the words around each."""
 
     def find(batches):
         for part in (part for batch in batches for part in slices(batch)):
@@ -41,66 +37,42 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
             _, at, seeds = anchors(words, length)
             at = np.unique(at)
             text = words.text_of_word()[at]
-            # A text's end is a byte of its own, so that nothing extends over it.
-            letters = np.append((words.hashes % np.uint64(255)).astype(np.uint8), np.uint8(255))
-            step = np.arange(reach)
-            after, before = at[:, None] + SEED_WORDS + step, at[:, None] - 1 - step
-            after = np.where(after < words.first[text + 1][:, None], after, len(letters) - 1)
-            before = np.where(before >= words.first[text][:, None], before, len(letters) - 1)
-            yield pa.record_batch(
-                {
-                    "seed": signed(seeds[at]),
-                    "doc_id": part.column("doc_id").take(pa.array(text)),
-                    "place": pa.array((at - words.first[text]).astype(np.int32)),
-                    "after": pa.array([row.tobytes() for row in letters[after]], pa.binary()),
-                    "before": pa.array([row.tobytes() for row in letters[before]], pa.binary()),
-                }
-            )
-
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL").mapInArrow(find, SUFFIXES)
-
-
-def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """In how many bytes from the start each pair of rows agrees; 255 agrees with nothing."""
-    differ = np.column_stack([(a != b) | (a == 255), np.ones(len(a), bool)])
-    return differ.argmax(axis=1)
-
-
-def neighbour_repeats(suffixes: DataFrame, order: list[str], length: int) -> DataFrame:
-    """``(doc_id, low, high, other_doc_id)`` for both of each pair of close sorted neighbours that repeat a passage."""
-
-    def compare(batches):
-        last = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            rows = rows if last is None else pa.concat_tables([last, rows])
-            last = rows.slice(max(len(rows) - NEIGHBOURS, 0))
-            seed, doc, place = (rows[c].to_numpy() for c in ("seed", "doc_id", "place"))
-            after, before = (np.frombuffer(b"".join(rows[c].to_pylist()), np.uint8).reshape(len(rows), -1) for c in ("after", "before"))
-            for gap in range(1, NEIGHBOURS + 1):
-                one = np.flatnonzero((seed[:-gap] == seed[gap:]) & (doc[:-gap] != doc[gap:]))
-                left, right = common(before[one], before[one + gap]), common(after[one], after[one + gap])
-                hit = left + right + SEED_WORDS >= length
-                one, left, right = one[hit], left[hit], right[hit]
-                for own, other in ((one, one + gap), (one + gap, one)):
-                    low, high = place[own] - left, place[own] + SEED_WORDS + right
-                    yield pa.record_batch({"doc_id": doc[own], "low": low.astype(np.int32), "high": high.astype(np.int32), "other_doc_id": doc[other]})
-
-    placed = suffixes.repartitionByRange("seed").sortWithinPartitions("seed", *order, "doc_id", "place")
-    return placed.mapInArrow(compare, "doc_id bigint, low int, high int, other_doc_id bigint")
+            begin = words.first[text]
+            low = np.maximum(at - (length - SEED_WORDS), begin)
+            high = np.minimum(at + length, words.first[text + 1])
+            around = Sequences(words.hashes).hash(low, high) + (at - low).astype(np.uint64)
+            places = {name: pa.array((x - begin).astype(np.int32)) for name, x in (("place", at), ("low", low), ("high", high))}
+            yield pa.record_batch({"seed": signed(seeds[at]), "around": signed(around), "doc_id": part.column("doc_id").take(pa.array(text)), **places})
+
+    return docs.mapInArrow(find, SUFFIXES)
+
+
+def other_document() -> Column:
+    """Of the first and the last document that share something, one that is not the row's own."""
+    return F.when(F.expr("doc_id = first"), F.col("last")).otherwise(F.col("first")).alias("other_doc_id")
 
 
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """``(doc_id, n_repeated, passages, other_doc_ids)`` for each document that shares a passage with another.
 
     ``passages`` are word ranges from 0, the end excluded, with overlapping ones joined.
+    ``other_doc_ids`` names one other document for each piece of a passage, not all that have it.
     """
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     path = fresh_path(docs.sparkSession, "suffixes")
     suffix_table(docs, length).write.parquet(path)
     suffixes = docs.sparkSession.read.parquet(path)
-    shared = suffixes.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    suffixes = suffixes.join(shared.select("seed"), "seed", "left_semi")
-    found = neighbour_repeats(suffixes, ["after", "before"], length).union(neighbour_repeats(suffixes, ["before", "after"], length))
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
+    shared = suffixes.groupBy("seed").agg(*ends, (F.min("around") < F.max("around")).alias("several")).where("first < last")
+    suffixes = suffixes.join(shared.select("seed", "several"), "seed")
+    kinds = suffixes.groupBy("seed", "around").agg(*ends)
+    suffixes = suffixes.join(kinds, ["seed", "around"]).where("first < last OR several").drop("seed", "around").checkpoint()
+    whole = suffixes.where("first < last").select("doc_id", "low", "high", other_document())
+    marks = suffixes.where("several AND doc_id IN (first, last)").groupBy("doc_id").agg(F.collect_list("place").alias("marks"))
+    runs = run_table(packed_texts(docs, "doc_id").join(marks.hint("shuffle_hash"), "doc_id"), length).checkpoint()
+    shared = runs.groupBy("seed", "run").agg(*ends).where("first < last")
+    parts = runs.join(shared, ["seed", "run"]).select("doc_id", F.col("place").alias("low"), (F.col("place") + length).alias("high"), other_document())
+    found = whole.union(parts)
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"), F.array_sort(F.collect_set("other_doc_id")).alias("other_doc_ids"))
     join = """aggregate(spans, cast(array() as array<struct<low: int, high: int>>), (done, s) ->
         if(size(done) > 0 AND element_at(done, -1).high >= s.low,

@@ -108,6 +108,28 @@ def test_suffix_neighbours_find_shared_passages(docs, nothing):
     assert suffix_dedup.repeated_passages(nothing, 50).count() == 0
 
 
+def test_every_place_of_a_shared_passage_is_reported(spark, docs):
+    texts = [(PASSAGE + prose(20 + i, 60)) * 100 for i in range(2)]
+    # The first of these has the passage twice, once as the second has it.
+    texts += [prose(22, 200) + prose(23, 80) + prose(22, 200)[60:130] + prose(24, 80), prose(22, 200)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame([(30 + i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string"))
+    words = {r.doc_id: (r.text or "").encode().split() for r in table.collect()}
+    owners, want = {}, {}
+    for i, w in words.items():
+        for k in range(len(w) - 49):
+            owners.setdefault(tuple(w[k : k + 50]), set()).add(i)
+    for i, w in words.items():
+        covered = np.zeros(len(w) + 2, bool)
+        for k in range(len(w) - 49):
+            covered[k + 1 : k + 51] |= len(owners[tuple(w[k : k + 50])]) > 1
+        edges = np.flatnonzero(covered[1:] != covered[:-1])
+        if len(edges):
+            want[i] = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
+    got = {r.doc_id: r for r in suffix_dedup.repeated_passages(table, 50).collect()}
+    assert {i: [tuple(p) for p in r.passages] for i, r in got.items()} == want
+    assert all(r.n_repeated == sum(b - a for a, b in want[i]) and i not in r.other_doc_ids for i, r in got.items())
+
+
 def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, docs, nothing):
     item = " ".join(PASSAGE[30:75])
     items = spark.createDataFrame([(1, item.upper()), (2, item), (3, "too short"), (4, None), (5, " ".join(prose(9, 40)))], "item_id int, text string")
