@@ -225,6 +225,34 @@ def test_licence_notices(spark, docs):
     assert got == {(50, 2, "MIT"), (51, 1, "CC-BY-NC")}
 
 
+def test_licence_notices_wrapped_over_lines(spark, docs):
+    # Made-up source files with the usual notices.
+    mit = """# Copyright Some Author
+#
+# Permission is hereby granted, free of charge, to any person obtaining a copy
+# of this software and associated documentation files (the "Software"), to deal
+# in the Software without restriction, including without limitation the rights
+# to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+# copies of the Software, and to permit persons to do so.
+x = 1"""
+    bsd = """/* Copyright Some Author
+ * All rights reserved.
+ *
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met: */"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    apart = "Permission is hereby granted, free of charge,\n\nto any person obtaining a copy"
+    lgpl = gpl.replace("program", "library").replace("General", "Lesser General")
+    rows = list(enumerate([mit, bsd, gpl, apart, lgpl, "Words.\nAll rights reserved."], 60))
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = sorted((r.doc_id, r.paragraph, r.family) for r in license_scan.notices(table, license_scan.fit(table)).collect())
+    assert got == [(60, 3, "MIT"), (61, 2, "All rights reserved"), (61, 4, "BSD"), (62, 1, "GPL"), (64, 1, "LGPL"), (65, 2, "All rights reserved")]
+
+
 def test_quality_rules_separate_noise(spark, docs, nothing):
     rows = [(i, " ".join(prose(i, 40)) if i % 2 else "$$$ ".join(prose(i, 40)), "aa", i % 2) for i in range(200)]
     table = quality_rules.with_statistics(spark.createDataFrame(rows, DOCS))
