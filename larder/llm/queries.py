@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search
+from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search, vector_codes
 from larder.session import read_table
 
 
@@ -36,6 +37,21 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings in steps of 1/1024, with what each code and label loses."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    fits = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double") * 1024) < vector_codes.LARGEST, F.lit(False)))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("bigint"))
+    vectors = rows.where(F.col("embedding").isNotNull() & fits).select(F.col("vec_id").alias("id"), steps.alias("vector"), "label")
+    books = vector_codes.learn(vectors, parts=4, entries=256, rounds=4)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel().tolist()).encode()).hexdigest()
+    codes = vector_codes.encode(vectors, books).checkpoint()
+    whole = F.when(F.count("error") == F.count("*"), F.expr("try_sum(error)")).alias("label_error")
+    labels = codes.groupBy(F.col("label").alias("of")).agg(whole)
+    found = codes.join(labels, F.col("label").eqNullSafe(F.col("of")))
+    return found.select(F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learnt from three quarters of the labels."""
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
