@@ -9,7 +9,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search, vector_codes
+from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, ranked_search, substring_dedup, suffix_dedup, topk_search, vector_codes
 from larder.session import read_table
 
 
@@ -100,6 +100,11 @@ def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(read_table(spark, tables_dir, "documents"), words=3, similarity=Fraction(9, 10))
 
 
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to read what a corpus knows about it."""
+    return ranked_search.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes decoded from them."""
     rows = byte_bpe.encode(read_table(spark, tables_dir, "documents"), rank_file(), decoded=True)

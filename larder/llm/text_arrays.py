@@ -57,12 +57,12 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of each text; ``lower`` folds A-Z only."""
+def split_words(texts: pa.Array, lower: bool = False, blank: np.ndarray = SPACE) -> Words:
+    """Words of each text; ``lower`` folds A-Z only, and ``blank`` tells which bytes part words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
-    word = np.concatenate([[False], ~SPACE[data], [False]])
+    word = np.concatenate([[False], ~blank[data], [False]])
     border = np.zeros(len(data) + 1, bool)
     border[offsets] = True
     starts = np.flatnonzero(word[1:-1] & (~word[:-2] | border[:-1]))
