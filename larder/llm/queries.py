@@ -9,10 +9,20 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, ranked_search, substring_dedup, suffix_dedup, topk_search, vector_codes
+from larder.llm import byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, ranked_search, substring_dedup, suffix_dedup, topk_search, url_filter, vector_codes
 from larder.session import read_table
 
 
+#: Which web addresses the corpus may hold: host, beginning of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
 def rank_file() -> str:
     """The multilingual byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -105,6 +115,12 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_search.top_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=20)
 
 
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each web page may be used, by the rule for its address or by what such addresses look like."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(read_table(spark, tables_dir, "pages"), rules)
+
+
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes decoded from them."""
     rows = byte_bpe.encode(read_table(spark, tables_dir, "documents"), rank_file(), decoded=True)
