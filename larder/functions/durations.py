@@ -3,7 +3,7 @@
 Three forms are read, after trimming and ignoring case:
 
 * ISO 8601 durations ``P[nW][nD][T[nH][nM][nS]]`` with at least one number;
-* unit text such as ``1 hr 15 mins`` or ``45 minutes``;
+* unit text such as ``1 hr 15 mins`` or ``45 minutes``, in any order;
 * clock text ``m:ss`` or ``h:mm:ss``.
 
 Numbers may carry decimals; the total is summed exactly as a decimal and
@@ -28,7 +28,7 @@ SECOND_WORDS = "seconds|second|secs|sec|s"
 UNIT_WEIGHTS = (604800, 86400, 3600, 60, 1)
 
 ISO_PATTERN = (
-    rf"^p(?:{NUM}w)?(?:{NUM}d)?(?:t(?=\d)(?:{NUM}h)?(?:{NUM}m)?(?:{NUM}s)?)?$"
+    rf"^p(?:{NUM}w)?(?:{NUM}d)?(?:t(?:{NUM}h)?(?:{NUM}m)?(?:{NUM}s)?)?$"
 )
 
 
@@ -37,15 +37,10 @@ def _unit_component(words: str, last: bool = False) -> str:
     return rf"(?:{NUM}\s*(?:{words}){sep})?"
 
 
-UNIT_PATTERN = (
-    "^"
-    + _unit_component(WEEK_WORDS)
-    + _unit_component(DAY_WORDS)
-    + _unit_component(HOUR_WORDS)
-    + _unit_component(MINUTE_WORDS)
-    + _unit_component(SECOND_WORDS, last=True)
-    + "$"
-)
+# Any numbers with their units.  Units begin with different letters, so in a text
+# of this form the letter after a number tells its unit.
+UNIT_PATTERN = rf"^(?:{NUM}\s*(?:{WEEK_WORDS}|{DAY_WORDS}|{HOUR_WORDS}|{MINUTE_WORDS}|{SECOND_WORDS})[\s,]*)+$"
+UNIT_LETTERS = "wdhms"
 
 # Unit text without weeks and days, as the legacy loader read it.
 UNIT_PATTERN_NO_DAYS = (
@@ -56,7 +51,9 @@ UNIT_PATTERN_NO_DAYS = (
     + "$"
 )
 
-CLOCK_PATTERN = r"^(?:(\d+):)?(\d+):(\d{2})$"
+# h:mm:ss or m:ss
+CLOCK_PATTERN = r"^(?:(\d+):(\d{2})|(\d+)):(\d{2})$"
+CLOCK_WEIGHTS = (3600, 60, 60, 1)
 
 _DEC = "decimal(24,6)"
 
@@ -70,6 +67,14 @@ def _weighted_sum(s: Column, pattern: str, weights: tuple[int, ...]) -> Column:
     return total
 
 
+def _unit_sum(s: Column) -> Column:
+    total = F.lit(0).cast(_DEC)
+    for letter, weight in zip(UNIT_LETTERS, UNIT_WEIGHTS):
+        numbers = F.regexp_extract_all(s, F.lit(rf"{NUM}\s*{letter}"), F.lit(1))
+        total = total + F.aggregate(numbers, F.lit(0).cast(_DEC), lambda t, x: (t + x.try_cast(_DEC)).cast(_DEC)) * F.lit(weight)
+    return total
+
+
 def _to_int_seconds(total: Column) -> Column:
     return F.floor(total).try_cast("int")
 
@@ -84,8 +89,8 @@ def duration_seconds(c: Column) -> Column:
     s = normalized_duration_text(c)
     has_digit = s.rlike(r"\d")
     iso = _weighted_sum(s, ISO_PATTERN, UNIT_WEIGHTS)
-    units = _weighted_sum(s, UNIT_PATTERN, UNIT_WEIGHTS)
-    clock = _weighted_sum(s, CLOCK_PATTERN, (3600, 60, 1))
+    units = _unit_sum(s)
+    clock = _weighted_sum(s, CLOCK_PATTERN, CLOCK_WEIGHTS)
     total = (
         F.when(~has_digit, F.lit(None))
         .when(s.rlike(ISO_PATTERN), iso)
@@ -105,7 +110,7 @@ def duration_seconds_as_coded(c: Column) -> Column:
     s = normalized_duration_text(F.replace(c, F.lit("PT"), F.lit("")))
     has_digit = s.rlike(r"\d")
     units = _weighted_sum(s, UNIT_PATTERN_NO_DAYS, (3600, 60, 1))
-    clock = _weighted_sum(s, CLOCK_PATTERN, (3600, 60, 1))
+    clock = _weighted_sum(s, CLOCK_PATTERN, CLOCK_WEIGHTS)
     parsed = _to_int_seconds(
         F.when(~has_digit, F.lit(None))
         .when(s.rlike(UNIT_PATTERN_NO_DAYS), units)

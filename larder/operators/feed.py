@@ -196,9 +196,7 @@ def feed_schema_drift(lines: DataFrame, expected: tuple[str, ...] = FEED_FIELDS)
     from the line parsed as a variant, so numbers, booleans, objects and arrays
     are told apart without a schema.
     """
-    objects = classify_lines(lines).filter(
-        (F.col("status") != "blank") & F.col("rec").isNotNull() & F.col("rec._corrupt_record").isNull()
-    )
+    objects = classify_lines(lines).filter(F.col("rec").isNotNull())
     members = F.expr("try_variant_get(try_parse_json(line), '$', 'map<string,variant>')")
     fields = objects.select("file_name", F.explode(members).alias("key", "value"))
     typed = fields.select(

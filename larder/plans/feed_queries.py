@@ -292,15 +292,19 @@ def _unit_sql(words: str, last: bool = False) -> str:
 
 _ISO_RE = rf"^p(?:{_NUM}w)?(?:{_NUM}d)?(?:t(?:{_NUM}h)?(?:{_NUM}m)?(?:{_NUM}s)?)?$"
 _UNIT_RE = (
-    "^"
-    + _unit_sql("weeks|week|wks|wk|w")
-    + _unit_sql("days|day|d")
-    + _unit_sql("hours|hour|hrs|hr|h")
-    + _unit_sql("minutes|minute|mins|min|m")
-    + _unit_sql("seconds|second|secs|sec|s", last=True)
-    + "$"
+    rf"^(?:{_NUM}\s*(?:weeks|week|wks|wk|w|days|day|d|hours|hour|hrs|hr|h|"
+    r"minutes|minute|mins|min|m|seconds|second|secs|sec|s)[\s,]*)+$"
 )
-_CLOCK_RE = r"^(?:(\d+):)?(\d+):(\d{2})$"
+_CLOCK_RE = r"^(?:(\d+):(\d{2})|(\d+)):(\d{2})$"
+
+
+def _unit_sum_sql(s: str) -> str:
+    terms = [
+        rf"coalesce(list_sum(list_transform(regexp_extract_all({s}, '{_NUM}\s*{letter}', 1), "
+        rf"lambda x: TRY_CAST(x AS DECIMAL(24,6)))), 0) * {weight}"
+        for letter, weight in zip("wdhms", (604800, 86400, 3600, 60, 1))
+    ]
+    return "(" + " + ".join(terms) + ")"
 
 
 def _weighted_sql(s: str, pattern: str, weights: tuple[int, ...]) -> str:
@@ -314,11 +318,11 @@ def _weighted_sql(s: str, pattern: str, weights: tuple[int, ...]) -> str:
 def _seconds_sql(field: str) -> str:
     s = rf"lower(regexp_replace(json_extract_string(line, '$.{field}'), '^\s+|\s+$', '', 'g'))"
     iso = _weighted_sql(s, _ISO_RE, (604800, 86400, 3600, 60, 1))
-    unit = _weighted_sql(s, _UNIT_RE, (604800, 86400, 3600, 60, 1))
-    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 1))
+    unit = _unit_sum_sql(s)
+    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 60, 1))
     total = (
         rf"CASE WHEN NOT regexp_matches({s}, '\d') THEN NULL "
-        rf"WHEN regexp_matches({s}, '{_ISO_RE}') AND NOT regexp_matches({s}, 't$') THEN {iso} "
+        rf"WHEN regexp_matches({s}, '{_ISO_RE}') THEN {iso} "
         rf"WHEN regexp_matches({s}, '{_UNIT_RE}') THEN {unit} "
         rf"WHEN regexp_matches({s}, '{_CLOCK_RE}') THEN {clock} END"
     )
@@ -338,7 +342,7 @@ def _seconds_as_coded_sql(field: str) -> str:
     raw = f"json_extract_string(line, '$.{field}')"
     s = rf"lower(regexp_replace(replace({raw}, 'PT', ''), '^\s+|\s+$', '', 'g'))"
     unit = _weighted_sql(s, _UNIT_NO_DAYS_RE, (3600, 60, 1))
-    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 1))
+    clock = _weighted_sql(s, _CLOCK_RE, (3600, 60, 60, 1))
     parsed = (
         rf"CASE WHEN NOT regexp_matches({s}, '\d') THEN NULL "
         rf"WHEN regexp_matches({s}, '{_UNIT_NO_DAYS_RE}') THEN {unit} "

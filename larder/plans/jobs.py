@@ -190,13 +190,15 @@ def load_recipe_files(
     reject_table: str | None = None,
     run_ts: datetime | None = None,
     target: str = "beef",
-    on_error: str = "quarantine",
+    on_error: str | None = None,
 ) -> datetime:
     """Load every JSON-lines file under ``path`` (a file, folder or pattern) into the recipe table.
 
     A path without files is an error.  Invalid lines go to ``reject_table`` with
-    their file and reason, or fail the whole load (``on_error='fail'``).
+    their file and reason.  Without such a table, or with ``on_error='fail'``, they
+    fail the whole load.
     """
+    on_error = on_error or ("quarantine" if reject_table else "fail")
     lines = read_landing_files(spark, path)
     if not lines.inputFiles():
         raise FileNotFoundError(f"no files under {path}")

@@ -19,14 +19,12 @@ FEED_FIELDS = (
 # order in which a missing one is reported.
 REQUIRED_FIELDS = ("name", "url", "image", "recipeYield", "ingredients", "description")
 
-CORRUPT_COLUMN = "_corrupt_record"
+# A mark that the decoder puts after each line, to see that the line ended there.
+END_MARK = "_end"
 
 # Explicit schema used to decode each feed line.  Every field is read as text;
 # a JSON number or boolean arrives as its literal text.
-FEED_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType(), True) for f in FEED_FIELDS]
-    + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
-)
+FEED_SCHEMA = T.StructType([T.StructField(f, T.StringType(), True) for f in (*FEED_FIELDS, END_MARK)])
 
 # Landed feed lines, one row per line of a delivered JSON-lines file.
 FEED_LINE_SCHEMA = T.StructType(

@@ -91,6 +91,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def subfolders_with(spark: SparkSession, path: str, file_name: str) -> list[str]:
+    """Names of the folders in ``path`` that hold a file of this name; none if ``path`` doesn't exist."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{file_name}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [status.getPath().getParent().getName() for status in found or []]
+
+
 def fresh_name(label: str) -> str:
     """A new catalog table or view name, unique per call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"

@@ -10,21 +10,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from larder.functions.text import clean_text, is_blank
-from larder.schemas import CORRUPT_COLUMN, FEED_SCHEMA, REQUIRED_FIELDS
+from larder.schemas import END_MARK, FEED_SCHEMA, REQUIRED_FIELDS
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+_STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decode_line(line: Column) -> Column:
-    """Decode one line with the explicit feed schema (fields read as text)."""
-    return F.from_json(line, FEED_SCHEMA, _JSON_OPTIONS)
+    """The line's object with all fields as text, followed by the end mark.
+
+    The decoder stops where a value ends and would miss text after it.  Put into one
+    array with the mark, a line that is more or less than one value either breaks the
+    array or moves the mark.
+    """
+    marked = F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]'))
+    return F.from_json(marked, ArrayType(FEED_SCHEMA), _STRICT_JSON)
 
 
 def _reject_reason(rec: Column, blank: Column) -> Column:
-    is_object = rec.isNotNull() & rec[CORRUPT_COLUMN].isNull()
-    reason = F.when(blank, F.lit(None).cast("string")).when(~is_object, "malformed_json")
+    reason = F.when(blank, F.lit(None).cast("string")).when(rec.isNull(), "malformed_json")
     for field in REQUIRED_FIELDS:
         reason = reason.when(rec[field].isNull(), f"missing:{field}")
     return reason
@@ -41,11 +47,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # The decoded record comes out of a one-element generator: the optimizer
     # cannot push filters on its fields below a generator, so each line is
     # parsed exactly once instead of once per field a later filter tests.
-    # The decoder stops at the end of the object; a second element after it in
-    # one array shows whether anything but white space follows.
-    alone = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    decoded = F.explode(F.array(F.when(~blank & alone, decode_line(line)))).alias("rec")
-    with_rec = lines.select("*", decoded)
+    decoded = F.explode(F.array(F.when(~blank, decode_line(line)))).alias("decoded")
+    both = F.col("decoded")
+    one_object = (F.size(both) == 2) & (F.element_at(both, 2)[END_MARK] == "1")
+    rec = F.when(one_object, F.element_at(both, 1).dropFields(END_MARK))
+    with_rec = lines.select("*", decoded).select(*lines.columns, rec.alias("rec"))
     rec = F.col("rec")
     reason = _reject_reason(rec, line.isNull() | is_blank(line))
     status = (

@@ -4,7 +4,8 @@ Landing layout: every delivery of a feed file is stored as
 ``<landing_root>/<delivery>/<file_name>``, where ``<delivery>`` is one folder
 per delivery (any name) and ``<file_name>`` is the feed's logical file name.
 A file delivered again lands under a new delivery folder with the same
-``<file_name>``; it is loaded once, from its first delivery.
+``<file_name>``; it is loaded once, from its first delivery.  Deliveries written by
+Spark, partitioned by ``file_name``, have the name in a folder's name instead.
 
 The stream reads the files in modification-time order with an explicit text
 schema.  Each micro-batch writes the beef recipes to the recipe table, the
@@ -41,25 +42,24 @@ FILE_LOG_SCHEMA = T.StructType(
 
 
 def logical_file_name(path: Column, landing_root: str) -> Column:
-    """The feed file name: the path below ``<landing_root>/<delivery>/``."""
+    """The feed file name: the path below ``<landing_root>/<delivery>/``, or what a folder ``file_name=`` says."""
     root = landing_root.rstrip("/").split("://")[-1].lstrip("/")
     pattern = "^.*?" + _escape(root) + "/[^/]+/"
-    return F.regexp_replace(path, pattern, "")
+    named = F.regexp_extract(path, "/file_name=([^/]+)/", 1)
+    # Encoded once by the writer and once more in the path.
+    return F.when(named != "", F.url_decode(F.url_decode(named))).otherwise(F.regexp_replace(path, pattern, ""))
 
 
 def _escape(text: str) -> str:
     return "".join("\\" + c if c in r".^$*+?()[]{}|\\" else c for c in text)
 
 
-def landing_lines(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landing_lines(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed lines with their delivery path, logical file name and landing time."""
-    raw = (
-        spark.readStream.format("text")
-        .option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_root)
-    )
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(landing_root)
     return raw.select(
         F.col("_metadata.file_path").alias("delivery_path"),
         logical_file_name(F.col("_metadata.file_path"), landing_root).alias("file_name"),
@@ -104,7 +104,7 @@ def start_recipe_stream(
     checkpoint: str,
     run_ts: datetime,
     target: str = "beef",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming recipe load; returns the running query.
@@ -126,10 +126,12 @@ def start_recipe_stream(
         # Only earlier batches count as loaded, so a replay of this batch
         # computes exactly the rows its first attempt did.
         # The file names are checkpointed so that the log can be rewritten
-        # below without the batch reading the table it overwrites.
+        # below without the batch reading the table it overwrites.  Only names
+        # that occur in the batch are kept.
         earlier = (
             session.table(file_log)
             .filter(F.col(BATCH) < batch_id)
+            .join(batch.select("file_name").distinct(), "file_name", "left_semi")
             .select("file_name")
             .distinct()
             .checkpoint(eager=True)

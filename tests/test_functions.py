@@ -81,7 +81,16 @@ DURATION_CASES = [
     ("PT4.1H", 14760, 14760),
     ("1:02:03", 3723, 3723),
     ("soon", None, None),
-    ("P1DT", None, None),
+    ("P1DT", None, 86400),
+    ("P1DT30", None, None),
+    ("15 mins 1 hr", None, 4500),
+    ("30s, 1.5 m 2 hours", None, 7320),
+    ("1 hr 1 hr", None, 7200),
+    ("1 hr 20", None, None),
+    ("1 month", None, None),
+    ("1:5:30", None, None),
+    ("90:05", 5405, 5405),
+    ("1:2", None, None),
 ]
 
 

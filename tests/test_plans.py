@@ -25,7 +25,7 @@ def tables():
 def test_load_parses_once_without_shuffle_or_python(spark):
     rows = jobs.load_rows(fq.feed_lines(spark, tables()), datetime(2024, 1, 1), fail_on_invalid=True)
     plan = plan_of(rows)
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json") == 1 and "json_array_length" not in plan
     # A small input may be spread round-robin over the cores; nothing is hashed or sorted.
     assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "EvalPython" not in plan

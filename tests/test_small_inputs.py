@@ -147,6 +147,10 @@ def test_quarantine_load_and_failing_load(spark, feed, tmp_path):
         jobs.load_recipes(spark, feed, table, datetime(2024, 1, 2), target="shin")
     assert spark.table(table).count() == 4
 
+    quoted = feed.filter("line_id = 1").withColumn("line", F.translate("line", '"', "'"))
+    with pytest.raises(jobs.RecipeLoadError):
+        jobs.load_recipes(spark, quoted, table, datetime(2024, 1, 2), target="shin")
+
     clean = feed.filter(F.col("line_id").isin(1, 5, 6, 7, 11))
     jobs.load_recipes(spark, clean, table, datetime(2024, 1, 2), target="shin")
     jobs.load_recipes(spark, clean, table, datetime(2024, 1, 3), target="beef", semantics="as_coded")

@@ -32,6 +32,22 @@ def test_latest_price_stream_applies_late_rows_and_restarts(spark, tmp_path):
     assert got == [("beef", 6.0), ("salt", 1.0), ("salt", 2.0)]
 
 
+def test_a_batch_writes_only_its_own_newest_prices(spark, tmp_path):
+    land, state, ck = str(tmp_path / "land"), str(tmp_path / "state"), str(tmp_path / "ck")
+    days = [datetime(2024, 1, d) for d in range(1, 6)]
+    for i, day in enumerate(days):
+        _land_prices(spark, land, f"f{i}", [("salt", float(i), day, 0), (f"only {i}", 1.0, day, 0), ("salt", 9.0, days[0], 0)])
+    price_stream.start_latest_price_stream(spark, land + "/*", state, ck, max_files_per_trigger=1, snapshot_every=2).awaitTermination()
+    sizes = [spark.read.parquet(f"{state}/batch/{i}").count() for i in range(5)]
+    assert sizes == [3, 2, 2, 2, 2]  # the first day's second price ties with the first one
+    assert sorted(os.listdir(f"{state}/snapshot")) == ["1", "3"]
+    # Batches that are part of a snapshot are not read again; an unfinished snapshot is not used.
+    os.rename(f"{state}/batch/0", f"{state}/moved")
+    os.makedirs(f"{state}/snapshot/4")
+    got = sorted((r.ingredient_name, r.price) for r in price_stream.read_latest_prices(spark, state).collect())
+    assert got == [(f"only {i}", 1.0) for i in range(5)] + [("salt", 4.0)]
+
+
 def test_daily_counts_stream_counts_late_rows_in_their_day(spark, tmp_path):
     land, ck = str(tmp_path / "land"), str(tmp_path / "ck")
     table = "daily_counts_case"
@@ -85,6 +101,22 @@ def test_recipe_stream_loads_each_file_once(spark, tmp_path):
     assert (row.difficulty, row.preparation_time, row.cooking_time) == ("HARD", 600, 3600)
 
 
+def test_recipe_stream_knows_files_that_spark_wrote(spark, tmp_path):
+    land = str(tmp_path / "land")
+    names = ("stream_recipes_two", "stream_rejects_two", "stream_files_two")
+    for n in names:
+        spark.sql(f"DROP TABLE IF EXISTS {n}")
+    feed_stream.create_stream_tables(spark, *names, str(tmp_path / "tables"))
+    for delivery in ("d1", "d2"):
+        rows = spark.createDataFrame([("feed/2024 a.jsonl", BEEF), ("feed/2024 a.jsonl", "{'name': 'single quotes'}")], "file_name string, line string")
+        rows.coalesce(1).write.partitionBy("file_name").text(f"{land}/{delivery}")
+        feed_stream.start_recipe_stream(spark, land, *names, str(tmp_path / "ck"), datetime(2024, 1, 1)).awaitTermination()
+    for n in names:
+        spark.catalog.refreshTable(n)
+    assert [r.url for r in spark.table(names[0]).collect()] == ["u1"]
+    assert [(r.file_name, r.reason) for r in spark.table(names[1]).collect()] == [("feed/2024 a.jsonl", "malformed_json")]
+
+
 def test_recipe_stream_takes_first_delivery_within_one_batch(spark, tmp_path):
     land = str(tmp_path / "land")
     names = ("stream_recipes_one", "stream_rejects_one", "stream_files_one")
