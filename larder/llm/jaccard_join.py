@@ -2,9 +2,14 @@
 
 Documents with the same set of shingles form one class, which takes part once.
 Sets are indexed by their rarest shingles: two sets of the wanted similarity share
-at least one of them.  Inside an index list, answers are not computed for each
-pair.  One set leads; the others that are close to it take their links from it,
-and only sets that are still in different components are compared later.
+at least one of them.  An index entry keeps its position in the set.  All shingles
+that two sets share come after their first common one, so the position limits the
+size of any partner.  Lists are ordered by size: past that limit the rest of a list
+is skipped, and entries left without a possible partner are dropped.
+
+What remains is not compared pair by pair.  One set leads; the others that are close
+to it take their links from it, and only sets that are still in different components
+are compared later.
 
 Two steps keep this exact.  A parity sketch of each set gives a lower bound for
 the number of shingles in which two sets differ, so no similar pair is ever
@@ -22,16 +27,17 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.text_arrays import grams, mix, packed_texts, signed, slices, split_words, unpack
+from larder.session import fresh_path
 
-SKETCH_BITS = 2048
+SKETCH_BITS = 512
 #: Shingles this frequent in a slice of text are counted, and the most frequent are indexed last.
 FREQUENT, MOST_FREQUENT = 8, 200_000
-#: Index lists beyond this many sets are dealt out in pairs of parts.
+#: Lists of shingles more frequent than this are dealt out in pairs of parts.
 LIST_ROWS = 20_000
 
 
@@ -43,8 +49,8 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield np.unique(whole[a : b - words + 1]) if b - a >= words else grams(found.hashes[a:b], b - a)[: int(b > a)]
 
 
-def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
-    """Hashes of the corpus' most frequent shingles, rarest first.
+def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the corpus' most frequent shingles, rarest first, and how often each occurs.
 
     This only decides which shingles a set is indexed by.  Any order gives the same links.
     """
@@ -57,57 +63,101 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
                 yield pa.record_batch({"shingle": signed(values[keep]), "times": pa.array(times[keep])})
 
     counts = docs.select("text").mapInArrow(count, "shingle bigint, times bigint").groupBy("shingle").agg(F.sum("times").alias("times"))
-    top = counts.orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT).toPandas()
-    return top["shingle"].to_numpy(np.int64).view(np.uint64)[::-1]
+    top = counts.orderBy(F.desc("times"), "shingle").limit(MOST_FREQUENT).toPandas()[::-1]
+    return top["shingle"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)
+
+
+def dealt(shingle: np.uint64, parts: int, own: int) -> np.ndarray:
+    """The lists of a frequent shingle for a set of part ``own``: one for each part that it must meet."""
+    other = np.arange(parts)
+    return mix(shingle ^ mix((np.minimum(own, other) * parts + np.maximum(own, other) + 1).astype(np.uint64)))
 
 
 def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """Each document's number of shingles, a 128-bit name of the set, its index entries and its sketch."""
-    frequent = frequent_shingles(docs, words)
+    """Each document's number of shingles, a 128-bit name of the set, its index entries and its sketch.
+
+    An entry is a list and a ``limit``, the size of the largest set that its position allows as a partner.
+    """
+    frequent, times = frequent_shingles(docs, words)
     order = np.argsort(frequent)
-    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent[order], order, times[order] // LIST_ROWS + 1))
+    top, bottom = similarity.numerator, similarity.denominator
+
+    def entries(s: np.ndarray, doc_id: int) -> tuple[np.ndarray, np.ndarray]:
+        known, rank, parts = shared.value
+        n = len(s)
+        size = n - -(-n * top // bottom) + 1 if n else 0
+        limit = (top + bottom) * (n - np.arange(size)) // top - n
+        if not len(known):
+            return s[:size], limit
+        at = np.minimum(np.searchsorted(known, s), len(known) - 1)
+        found = known[at] == s
+        first = np.argsort(np.where(found, rank[at] + 1, 0), kind="stable")[:size]
+        split = np.where(found, parts[at], 1)[first]
+        if (split == 1).all():
+            return s[first], limit
+        lists = [dealt(x, k, doc_id % k) if k > 1 else s[i : i + 1] for i, x, k in zip(first, s[first], split)]
+        return np.concatenate(lists), np.repeat(limit, split)
 
     def describe(batches):
-        known, rank = shared.value
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for s in shingle_sets(part.column("text"), words):
-                    n = len(s)
-                    if len(known) and n:
-                        at = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                        entries = s[np.argsort(np.where(known[at] == s, rank[at] + 1, 0), kind="stable")]
-                    else:
-                        entries = s
+                for s, doc_id in zip(shingle_sets(part.column("text"), words), part.column("doc_id").to_pylist()):
                     bits = np.bincount((s >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                    rows.append((n, s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), entries[: n - -(-n * similarity // 1) + 1 if n else 0], np.packbits(bits.astype(bool)).tobytes()))
-                n, a, b, entries, sketch = zip(*rows)
+                    rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), *entries(s, doc_id), np.packbits(bits.astype(bool)).tobytes()))
+                n, a, b, lists, limits, sketch = zip(*rows)
+                cuts = np.cumsum([0, *map(len, lists)]).astype(np.int32)
                 yield pa.record_batch(
                     {
                         "doc_id": part.column("doc_id"),
                         "n_shingles": pa.array(n, pa.int64()),
                         "set_a": signed(np.array(a, np.uint64)),
                         "set_b": signed(np.array(b, np.uint64)),
-                        "entries": pa.ListArray.from_arrays(np.cumsum([0, *map(len, entries)]).astype(np.int32), signed(np.concatenate(entries))),
+                        "lists": pa.ListArray.from_arrays(cuts, signed(np.concatenate(lists))),
+                        "limits": pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(limits), pa.int64())),
                         "sketch": pa.array(sketch, pa.binary()),
                     }
                 )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, entries array<bigint>, sketch binary"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, lists array<bigint>, limits array<bigint>, sketch binary"
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(describe, schema)
 
 
-def index_lists(sets: DataFrame) -> DataFrame:
-    """``(list, id)`` for every index list that holds at least two sets; lists of the same sets count once."""
-    entries = sets.select(F.explode("entries").alias("shingle"), F.col("doc_id").alias("id"))
-    size = F.count("*").over(Window.partitionBy("shingle"))
-    entries = entries.withColumn("size", size).where("size > 1").checkpoint()
-    members = entries.groupBy("shingle").agg(F.first("size").alias("size"), F.bit_xor(F.xxhash64("id")).alias("members"), F.min("id").alias("least"))
-    members = members.groupBy("size", "members", "least").agg(F.min("shingle").alias("shingle"))
-    lists = members.select("shingle", F.ceil(F.col("size") / LIST_ROWS).alias("parts"))
-    rows = entries.join(lists, "shingle").withColumn("own", F.pmod(F.xxhash64("id"), F.col("parts")))
-    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    return rows.select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("list"), "id")
+def partnered(table: pa.Table, similarity: Fraction) -> np.ndarray:
+    """Places of the entries that have a possible partner in their list; lists are ordered by size."""
+    n, limit, lists = table["n"].to_numpy(), table["limit"].to_numpy(), table["list"].to_numpy()
+    number = np.cumsum(np.append(0, lists[1:] != lists[:-1]))
+    scale = int(n.max()) + 1
+    # The sets from the entry's own size up to the largest possible one lie together.
+    largest = np.minimum(np.minimum(limit, n * similarity.denominator // similarity.numerator), scale - 1)
+    end = np.searchsorted(number * scale + n, number * scale + largest, side="right")
+    place = np.arange(len(n))
+    leads = end > place + 1
+    reached = np.zeros(len(n) + 1, np.int64)
+    np.add.at(reached, place[leads] + 1, 1)
+    np.add.at(reached, end[leads], -1)
+    return np.flatnonzero(leads | (np.cumsum(reached)[:-1] > 0))
+
+
+def index_lists(sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """``(list, id, n, limit)`` for all entries with a possible partner; lists of the same sets count once."""
+
+    def skip(batches):
+        for table in whole_lists(batches):
+            table = table.take(pa.array(partnered(table, similarity)))
+            if len(table):
+                lists = table["list"].to_numpy()
+                first = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
+                members = mix(np.add.reduceat(mix(table["id"].to_numpy().view(np.uint64)), first))
+                name = signed(np.repeat(members, np.diff(np.append(first, len(lists)))))
+                yield from table.set_column(0, "list", name).to_batches()
+
+    entry = F.explode(F.arrays_zip("lists", "limits")).alias("entry")
+    rows = sets.select(entry, F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    rows = rows.select(F.col("entry.lists").alias("list"), "id", "n", F.col("entry.limits").alias("limit"))
+    rows = rows.repartition("list").sortWithinPartitions("list", "n").mapInArrow(skip, "list bigint, id bigint, n bigint, limit bigint")
+    return rows.groupBy("list", "id").agg(F.first("n").alias("n"), F.max("limit").alias("limit"))
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -129,13 +179,18 @@ class ListRows:
     """Sets of some index lists, and whether two of them may be similar."""
 
     def __init__(self, table: pa.Table, similarity: Fraction):
-        self.id, self.n = table["id"].to_numpy(), table["n"].to_numpy()
+        self.id, self.n, self.limit = (table[c].to_numpy() for c in ("id", "n", "limit"))
         self.sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(self.id), -1)
         lists = table["list"].to_numpy()
         self.first = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
         self.list = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(lists))))
         self.similarity = similarity
 
+    def fit(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether sizes and positions let the sets be similar; ``b`` is not the smaller one."""
+        possible = (self.n[b] <= self.limit[a]) & (self.n[a] <= self.limit[b])
+        return possible & (self.n[b] * self.similarity.numerator <= self.n[a] * self.similarity.denominator)
+
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """In how many shingles two sets differ, at least."""
         bits = [np.bitwise_count(self.sketch[a[i : i + 50_000]] ^ self.sketch[b[i : i + 50_000]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), 50_000)]
@@ -158,10 +213,11 @@ def leader_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
                 leader = left[begins][np.cumsum(begins) - 1]
                 others = left != leader
                 left, leader = left[others], leader[others]
-                apart = rows.apart(left, leader)
-                near = rows.near(left, leader, apart)
-                yield pa.record_batch({"a": rows.id[leader[near]], "b": rows.id[left[near]], "apart": apart[near]})
-                left = left[~near]
+                fit = np.flatnonzero(rows.fit(leader, left))
+                apart = rows.apart(left[fit], leader[fit])
+                near = rows.near(left[fit], leader[fit], apart)
+                yield pa.record_batch({"a": rows.id[leader[fit][near]], "b": rows.id[left[fit][near]], "apart": apart[near]})
+                left = np.delete(left, fit[near])
 
     pairs = lists.repartition("list").sortWithinPartitions("list", "n", "id").mapInArrow(lead, "a bigint, b bigint, apart bigint")
     return pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
@@ -174,25 +230,30 @@ def remaining_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
         for table in whole_lists(batches):
             component = table["component"].to_numpy()
             rows = ListRows(table, similarity)
-            mixed = np.minimum.reduceat(component, rows.first) != np.maximum.reduceat(component, rows.first)
-            low, step = np.flatnonzero(mixed[rows.list]), 1
+            low, step = np.arange(len(rows.id)), 1
+            largest = np.minimum(rows.limit, rows.n * similarity.denominator // similarity.numerator)
             while len(low):
                 low = low[low + step < len(rows.id)]
                 high = low + step
-                # Lists are sorted by size: once a set is too large for another one, so are all that follow.
-                fits = (rows.list[low] == rows.list[high]) & (rows.n[high] * similarity.numerator <= rows.n[low] * similarity.denominator)
-                low, high, step = low[fits], high[fits], step + 1
-                apart = component[low] != component[high]
+                # Lists are ordered by size: past an entry's limit, all that follow are skipped.
+                ahead = (rows.list[low] == rows.list[high]) & (rows.n[high] <= largest[low])
+                low, high, step = low[ahead], high[ahead], step + 1
+                apart = (component[low] != component[high]) & rows.fit(low, high)
                 a, b = low[apart], high[apart]
                 near = rows.near(a, b, rows.apart(a, b))
                 yield pa.record_batch({"a": pa.array(rows.id[a[near]]), "b": pa.array(rows.id[b[near]])})
 
     rows = lists.repartition("list").sortWithinPartitions("list", "n", "id")
-    return rows.select("list", "id", "n", "sketch", "component").mapInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.select("list", "id", "n", "limit", "sketch", "component").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs whose whole texts have the wanted similarity."""
+def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The pairs whose whole texts have the wanted similarity.  Only texts of documents in a pair are moved."""
+    spark = pairs.sparkSession
+    path = fresh_path(spark, "near_pairs")
+    # Spark knows the size of a written table, and sends a small one to the texts, not the texts to it.
+    pairs.write.parquet(path)
+    pairs = spark.read.parquet(path)
 
     def check(batches):
         for batch in batches:
@@ -203,26 +264,29 @@ def confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: Fracti
                 linked = pa.array([i >= similarity * (len(x) + len(y) - i) for i, x, y in zip(both, one, two)], pa.bool_())
                 yield part.select(["a", "b"]).filter(linked)
 
-    for x in "ab":
-        pairs = pairs.join(texts.select(F.col("doc_id").alias(x), F.col("packed").alias(f"packed_{x}"), F.col("size").alias(f"size_{x}")), x)
-    return pairs.mapInArrow(check, "a bigint, b bigint")
+    leaders = packed_texts(docs.join(pairs.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_semi"), "doc_id")
+    others = packed_texts(docs.join(pairs.withColumn("doc_id", F.col("b")), "doc_id"), "a", "b")
+    leaders, others = (t.withColumnsRenamed({"packed": f"packed_{x}", "size": f"size_{x}"}) for t, x in ((leaders, "a"), (others, "b")))
+    return others.join(leaders.withColumnRenamed("doc_id", "a"), "a").mapInArrow(check, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable over similar pairs."""
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    rows = described(docs, words, similarity).checkpoint()
+    path = fresh_path(spark, "shingle_sets")
+    described(docs, words, similarity).write.parquet(path)
+    rows = spark.read.parquet(path)
     name = ["set_a", "set_b", "n_shingles"]
     classes = rows.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("first"))
     sets = rows.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    lists = index_lists(sets).checkpoint()
-    texts = packed_texts(docs, "doc_id").join(lists.select(F.col("id").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
-    texts = texts.checkpoint()
-    lists = lists.join(sets.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"), "id")
-    links = confirmed(leader_pairs(lists, similarity), texts, words, similarity).checkpoint()
+    lists = index_lists(sets, similarity).checkpoint()
+    sketches = sets.select(F.col("doc_id").alias("id"), "sketch")
+    links = confirmed(leader_pairs(lists.join(sketches, "id"), similarity), docs, words, similarity).checkpoint()
     groups = connected_components(links)
-    lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = confirmed(remaining_pairs(lists, similarity), texts, words, similarity)
+    lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    mixed = lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
+    more = confirmed(remaining_pairs(lists.join(mixed, "list", "left_semi").join(sketches, "id"), similarity), docs, words, similarity)
     groups = connected_components(links.union(more)).select(F.col("node").alias("first"), "component")
     classes = classes.join(groups, "first", "left").select(*name, F.coalesce("component", "first").alias("component_id"))
     return rows.join(classes, name, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

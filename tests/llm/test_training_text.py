@@ -83,6 +83,29 @@ def test_near_copies_are_the_linked_ones(docs, nothing, words, similarity):
     assert jaccard_join.similar_groups(nothing, words, similarity).count() == 0
 
 
+@pytest.mark.parametrize("list_rows, frequent", [(jaccard_join.LIST_ROWS, jaccard_join.FREQUENT), (5, 2)])
+def test_near_copies_in_long_index_lists(spark, monkeypatch, list_rows, frequent):
+    monkeypatch.setattr(jaccard_join, "LIST_ROWS", list_rows)
+    monkeypatch.setattr(jaccard_join, "FREQUENT", frequent)
+    rng, texts = random.Random(5), []
+    for start in range(12):
+        base = prose(100 + start % 4, 30 + 5 * start, 60)
+        for _ in range(12):
+            text = list(base)
+            for _ in range(rng.randrange(4)):
+                text[rng.randrange(len(text))] = f"w{rng.randrange(60)}"
+            texts.append(text[rng.randrange(3) :])
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in texts]
+    component = list(range(len(sets)))
+    for a, b in itertools.combinations(range(len(sets)), 2):
+        if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = [low if c == high else c for c in component]
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").repartition(3)
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(table, 3, Fraction(4, 5)).collect()}
+    assert got == dict(enumerate(component)) and 1 < len(set(component)) < len(component)
+
+
 def test_repeated_passages_go_to_the_word(docs, nothing):
     first, want = {}, {}
     for row in docs.orderBy("doc_id").collect():
