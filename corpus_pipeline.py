@@ -25,9 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Where no document names its language, there is none to be in: all texts with letters stay.
     """
     model = language_id.fit(docs, language_id.letter_pieces(byte_bpe.read_ranks(rank_file())))
-    found = language_id.identify(docs, model)
+    # The row travels in one column, so that none of its own can clash with a result.
+    found = language_id.identify(docs.select("text", F.struct("*").alias("row")), model)
     known = F.lit(model.languages == [language_id.UNKNOWN]) | (F.col("lang_pred") != language_id.UNKNOWN)
-    return found.where(known & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    return found.where(known & (F.col("score") >= LEAST_SCORE)).select("row.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,8 +40,10 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages of 50 words that one with a smaller id has; those that are nothing else go."""
-    kept = substring_dedup.remove_repeats(docs, length=50).where("n_removed = 0 OR n_removed < n_words")
-    return kept.withColumn("n_chars", F.length("text")).select([F.col(c).cast(t) for c, t in docs.dtypes])
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    kept = substring_dedup.remove_repeats(rows, length=50).where("n_removed = 0 OR n_removed < n_words")
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return kept.select([new.get(c, F.col(f"row.`{c}`")).cast(kind).alias(c) for c, kind in docs.dtypes])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
