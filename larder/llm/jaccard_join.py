@@ -34,7 +34,10 @@ from larder.llm.components import connected_components
 from larder.llm.text_arrays import grams, mix, packed_texts, signed, slices, split_words, unpack
 from larder.session import fresh_path
 
-SKETCH_BITS = 512
+#: Sketches have at least this many bits, and at least one for each shingle.
+SKETCH_BITS = 64
+#: Words of sketches that are compared together, about.
+SKETCH_WORDS = 1 << 19
 #: Shingles this frequent in a slice of text are counted, and the most frequent are indexed last.
 FREQUENT, MOST_FREQUENT = 8, 200_000
 #: Lists of shingles more frequent than this are dealt out in pairs of parts.
@@ -67,6 +70,13 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     return top["shingle"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)
 
 
+def parity_sketch(s: np.ndarray) -> bytes:
+    """For each of a power of two of shares of the hashes, whether the set has an odd number of them."""
+    bits = max(SKETCH_BITS, 1 << (len(s) - 1).bit_length()) if len(s) else SKETCH_BITS
+    odd = np.bincount((s >> np.uint64(20)).astype(np.int64) % bits, minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def dealt(shingle: np.uint64, parts: int, own: int) -> np.ndarray:
     """The lists of a frequent shingle for a set of part ``own``: one for each part that it must meet."""
     other = np.arange(parts)
@@ -104,8 +114,7 @@ def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
             for part in slices(batch):
                 rows = []
                 for s, doc_id in zip(shingle_sets(part.column("text"), words), part.column("doc_id").to_pylist()):
-                    bits = np.bincount((s >> np.uint64(20)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                    rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), *entries(s, doc_id), np.packbits(bits.astype(bool)).tobytes()))
+                    rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), *entries(s, doc_id), parity_sketch(s)))
                 n, a, b, lists, limits, sketch = zip(*rows)
                 cuts = np.cumsum([0, *map(len, lists)]).astype(np.int32)
                 yield pa.record_batch(
@@ -180,7 +189,13 @@ class ListRows:
 
     def __init__(self, table: pa.Table, similarity: Fraction):
         self.id, self.n, self.limit = (table[c].to_numpy() for c in ("id", "n", "limit"))
-        self.sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(self.id), -1)
+        sketch = table["sketch"].to_pylist()
+        self.words = np.array([len(x) // 8 for x in sketch])
+        self.place, self.sketch = np.zeros(len(sketch), np.int64), {}
+        for words in np.unique(self.words).tolist():
+            own = np.flatnonzero(self.words == words)
+            self.place[own] = np.arange(len(own))
+            self.sketch[words] = np.frombuffer(b"".join(sketch[i] for i in own), np.uint64).reshape(-1, words)
         lists = table["list"].to_numpy()
         self.first = np.flatnonzero(np.append(True, lists[1:] != lists[:-1]))
         self.list = np.repeat(np.arange(len(self.first)), np.diff(np.append(self.first, len(lists))))
@@ -191,10 +206,26 @@ class ListRows:
         possible = (self.n[b] <= self.limit[a]) & (self.n[a] <= self.limit[b])
         return possible & (self.n[b] * self.similarity.numerator <= self.n[a] * self.similarity.denominator)
 
+    def folded(self, rows: np.ndarray, words: int) -> np.ndarray:
+        """Sketches at a common length: a longer one folds into a shorter one."""
+        out = np.empty((len(rows), words), np.uint64)
+        for length in np.unique(self.words[rows]).tolist():
+            own = self.words[rows] == length
+            sketch = self.sketch[length][self.place[rows[own]]]
+            while sketch.shape[1] > words:
+                half = sketch.shape[1] // 2
+                sketch = sketch[:, :half] ^ sketch[:, half:]
+            out[own] = sketch
+        return out
+
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """In how many shingles two sets differ, at least."""
-        bits = [np.bitwise_count(self.sketch[a[i : i + 50_000]] ^ self.sketch[b[i : i + 50_000]]).sum(axis=1, dtype=np.int64) for i in range(0, len(a), 50_000)]
-        return np.concatenate(bits) if bits else np.zeros(0, np.int64)
+        out, common = np.zeros(len(a), np.int64), np.minimum(self.words[a], self.words[b])
+        for words in np.unique(common).tolist():
+            pairs = np.flatnonzero(common == words)
+            for some in np.array_split(pairs, len(pairs) * words // SKETCH_WORDS + 1):
+                out[some] = np.bitwise_count(self.folded(a[some], words) ^ self.folded(b[some], words)).sum(axis=1, dtype=np.int64)
+        return out
 
     def near(self, a: np.ndarray, b: np.ndarray, apart: np.ndarray) -> np.ndarray:
         top, bottom = self.similarity.numerator, self.similarity.denominator

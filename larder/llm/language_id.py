@@ -30,6 +30,7 @@ from larder.llm.text_arrays import STEP, slices
 UNKNOWN = "und"
 #: Letters are read in runs of this many at most; longer runs count as several words.
 LETTERS = regex.compile(r"[\p{L}\p{M}]{1,24}")
+LETTER = regex.compile(r"\p{L}")
 LONGEST_PIECE = 8
 #: Probability of a letter that no piece covers, and the weight each piece has before any count.
 FLOOR, PRIOR_COUNT = 1e-7, 0.1
@@ -141,7 +142,8 @@ def letter_pieces(tokens) -> list[str]:
 
 
 def words_of(text: str | None) -> list[str]:
-    return [" " + w for w in LETTERS.findall((text or "").lower())]
+    """Runs of letters with their marks; none where a text has marks alone."""
+    return [" " + w for w in LETTERS.findall(text.lower())] if text and LETTER.search(text) else []
 
 
 def fit(labelled: DataFrame, vocabulary: list[str], rounds: int = 2, max_rows: int = TRAINING_ROWS) -> LanguageModel:

@@ -165,7 +165,7 @@ def test_languages_of_held_out_texts(spark, nothing):
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schr", "unt", "elb"]}
     rng = random.Random(10)
     rows = [(i, " ".join("".join(rng.choices(syllables[k], k=3)) for _ in range(30)), k, i) for i, k in enumerate(["aa", "bb"] * 40)]
-    table = spark.createDataFrame(rows + [(100, None, "aa", 0), (101, "12 ½ !", None, 0)], DOCS)
+    table = spark.createDataFrame(rows + [(100, None, "aa", 0), (101, "12 ½ !", None, 0), (102, "\u0301 \u0308", None, 0)], DOCS)
     vocabulary = language_id.letter_pieces(byte_bpe.read_ranks(RANKS))
     model = language_id.fit(table.where("doc_id < 40"), vocabulary)
     for row in language_id.identify(table, model).collect():
