@@ -36,6 +36,8 @@ from larder.session import fresh_path
 
 #: Sketches have at least this many bits, and at least one for each shingle.
 SKETCH_BITS = 64
+#: Index lists carry sketches folded to this many bits at most.  Long texts have many entries.
+LIST_SKETCH_BITS = 1024
 #: Words of sketches that are compared together, about.
 SKETCH_WORDS = 1 << 19
 #: Shingles this frequent in a slice of text are counted, and the most frequent are indexed last.
@@ -77,6 +79,14 @@ def parity_sketch(s: np.ndarray) -> bytes:
     return np.packbits(odd.astype(bool)).tobytes()
 
 
+def fold(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches of at most ``words`` 64-bit words, as if made with so few bits."""
+    while sketches.shape[1] > words:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] ^ sketches[:, half:]
+    return sketches
+
+
 def dealt(shingle: np.uint64, parts: int, own: int) -> np.ndarray:
     """The lists of a frequent shingle for a set of part ``own``: one for each part that it must meet."""
     other = np.arange(parts)
@@ -116,6 +126,7 @@ def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
                 for s, doc_id in zip(shingle_sets(part.column("text"), words), part.column("doc_id").to_pylist()):
                     rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), *entries(s, doc_id), parity_sketch(s)))
                 n, a, b, lists, limits, sketch = zip(*rows)
+                short = [fold(np.frombuffer(x, np.uint64)[None], LIST_SKETCH_BITS // 64).tobytes() for x in sketch]
                 cuts = np.cumsum([0, *map(len, lists)]).astype(np.int32)
                 yield pa.record_batch(
                     {
@@ -126,10 +137,11 @@ def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
                         "lists": pa.ListArray.from_arrays(cuts, signed(np.concatenate(lists))),
                         "limits": pa.ListArray.from_arrays(cuts, pa.array(np.concatenate(limits), pa.int64())),
                         "sketch": pa.array(sketch, pa.binary()),
+                        "list_sketch": pa.array(short, pa.binary()),
                     }
                 )
 
-    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, lists array<bigint>, limits array<bigint>, sketch binary"
+    schema = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, lists array<bigint>, limits array<bigint>, sketch binary, list_sketch binary"
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL").mapInArrow(describe, schema)
 
 
@@ -211,11 +223,7 @@ class ListRows:
         out = np.empty((len(rows), words), np.uint64)
         for length in np.unique(self.words[rows]).tolist():
             own = self.words[rows] == length
-            sketch = self.sketch[length][self.place[rows[own]]]
-            while sketch.shape[1] > words:
-                half = sketch.shape[1] // 2
-                sketch = sketch[:, :half] ^ sketch[:, half:]
-            out[own] = sketch
+            out[own] = fold(self.sketch[length][self.place[rows[own]]], words)
         return out
 
     def apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -278,13 +286,34 @@ def remaining_pairs(lists: DataFrame, similarity: Fraction) -> DataFrame:
     return rows.select("list", "id", "n", "limit", "sketch", "component").mapInArrow(compare, "a bigint, b bigint").distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` from a table: Spark knows its size, and sends a small one to the other side of a join."""
+    path = fresh_path(rows.sparkSession, label)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def still_near(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs that may be similar by their whole sketches, too."""
+
+    def compare(batches):
+        for batch in batches:
+            sketches = (np.frombuffer(x.as_buffer(), np.uint64)[None] for c in "ab" for x in batch.column(f"sketch_{c}"))
+            sketches = list(sketches)
+            pairs = zip(sketches[: batch.num_rows], sketches[batch.num_rows :])
+            apart = [np.bitwise_count(fold(x, y.shape[1]) ^ fold(y, x.shape[1])).sum() for x, y in pairs]
+            sizes = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            near = np.array(apart, np.int64) * (similarity.denominator + similarity.numerator) <= (similarity.denominator - similarity.numerator) * sizes
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    for x in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+    return pairs.mapInArrow(compare, "a bigint, b bigint")
+
+
+def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
     """The pairs whose whole texts have the wanted similarity.  Only texts of documents in a pair are moved."""
-    spark = pairs.sparkSession
-    path = fresh_path(spark, "near_pairs")
-    # Spark knows the size of a written table, and sends a small one to the texts, not the texts to it.
-    pairs.write.parquet(path)
-    pairs = spark.read.parquet(path)
+    pairs = written(still_near(written(pairs, "near_pairs"), sets, similarity), "near_pairs")
 
     def check(batches):
         for batch in batches:
@@ -303,21 +332,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, similarity: Fractio
 
 def similar_groups(docs: DataFrame, words: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` reachable over similar pairs."""
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    path = fresh_path(spark, "shingle_sets")
-    described(docs, words, similarity).write.parquet(path)
-    rows = spark.read.parquet(path)
+    rows = written(described(docs, words, similarity), "shingle_sets")
     name = ["set_a", "set_b", "n_shingles"]
     classes = rows.where("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("first"))
     sets = rows.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     lists = index_lists(sets, similarity).checkpoint()
-    sketches = sets.select(F.col("doc_id").alias("id"), "sketch")
-    links = confirmed(leader_pairs(lists.join(sketches, "id"), similarity), docs, words, similarity).checkpoint()
+    sketches = sets.select(F.col("doc_id").alias("id"), F.col("list_sketch").alias("sketch"))
+    links = confirmed(leader_pairs(lists.join(sketches, "id"), similarity), sets, docs, words, similarity).checkpoint()
     groups = connected_components(links)
     lists = lists.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
     mixed = lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("list")
-    more = confirmed(remaining_pairs(lists.join(mixed, "list", "left_semi").join(sketches, "id"), similarity), docs, words, similarity)
+    more = confirmed(remaining_pairs(lists.join(mixed, "list", "left_semi").join(sketches, "id"), similarity), sets, docs, words, similarity)
     groups = connected_components(links.union(more)).select(F.col("node").alias("first"), "component")
     classes = classes.join(groups, "first", "left").select(*name, F.coalesce("component", "first").alias("component_id"))
     return rows.join(classes, name, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
