@@ -222,8 +222,9 @@ def test_word_counts_behind_the_scores_are_exact(docs, nothing):
 
 
 @pytest.mark.parametrize("block_bytes", [lm_scoring.BLOCK_BYTES, 20_000])
-def test_every_word_pair_counts_in_the_scores(docs, monkeypatch, block_bytes):
+def test_scores_are_near_those_from_exact_pair_counts(docs, monkeypatch, block_bytes):
     monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(lm_scoring, "SEGMENT_BYTES", block_bytes)
     texts = {r.doc_id: [None, *(r.text or "").encode().lower().split(), None] for r in docs.collect()}
     trained = [w for i, w in texts.items() if i != 4]
     words, pairs = Counter(x for w in trained for x in w[1:]), Counter(p for w in trained for p in zip(w, w[1:]))
@@ -233,13 +234,20 @@ def test_every_word_pair_counts_in_the_scores(docs, monkeypatch, block_bytes):
         for a, b in zip(texts[row.doc_id], texts[row.doc_id][1:]):
             base, weight = (words[b] + 1) / total, lm_scoring.PAIR_WEIGHT
             want += np.log10(weight * pairs[a, b] / words[a] + (1 - weight) * base if words[a] else base)
-        assert row.score == pytest.approx(want)
-
-
-def test_counts_of_very_frequent_pairs_are_whole(spark):
-    blocks = spark.createDataFrame([(0, 7, 80_000_000), (1, 7, 0), (2, 7, 3_000_000_000), (0, 8, 1)], "block bigint, word bigint, times bigint")
-    got = {tuple(r) for r in lm_scoring.pair_totals(blocks).collect()}
-    assert got == {(b, 7, 3_080_000_000) for b in range(3)}
+        # A level is at most a factor of 1.25 off, and few probes find a pair by chance.
+        assert abs(row.score - want) <= 0.03 * row.n_tokens + 0.1
+
+
+def test_filtered_counts_are_near_the_true_ones():
+    rng = np.random.default_rng(7)
+    hashes = rng.integers(0, 1 << 63, 60_000, np.uint64) << np.uint64(1)
+    counts = np.append(np.ones(30_000, np.int64), [2, 3, 80_000_000, 3_000_000_000, *rng.integers(1, 10_000, 9_996)])
+    model = lm_scoring.CountFilter(hashes[:40_000], counts)
+    got = lm_scoring.LEVEL_COUNTS[model.levels(hashes)]
+    close = np.abs(np.log(got[:40_000] / counts)) <= np.log(1.26)
+    assert close.mean() > 0.98 and (got[:40_000] >= counts / 1.26).all()
+    assert (got[:30_000] == 1).mean() > 0.98 and (got[40_000:] == 0).mean() > 0.98
+    assert (lm_scoring.whole(lm_scoring.short(hashes).tobytes()) == hashes >> np.uint64(24) << np.uint64(24)).all()
 
 
 def test_licence_notices(spark, docs):
