@@ -161,6 +161,26 @@ def test_benchmark_items_are_found_and_clean_texts_left_alone(spark, docs, nothi
     assert decontamination.benchmark_passages(nothing, items).count() == 0
 
 
+def test_leaks_are_those_of_a_plain_search(spark):
+    items = [prose(60 + i, 12 + 3 * i, 40) for i in range(6)]
+    docs = []
+    for i in range(60):
+        passage = list(items[i % 6])
+        for _ in range(i % 4):
+            passage[(7 * i) % len(passage)] = "other"
+        docs.append(prose(200 + i, 20, 40) + (passage if i % 3 else []) + prose(300 + i, 15, 40))
+    shingles = lambda w: {" ".join(w[k : k + 5]) for k in range(len(w) - 4)}
+    want = set()
+    for (d, doc), (k, item) in itertools.product(enumerate(docs), enumerate(items)):
+        for start in range(len(doc) - 4):
+            a, b = shingles(doc[start : start + len(item)]), shingles(item)
+            if sum(map(len, a & b)) >= 0.8 * sum(map(len, a | b)):
+                want.add((d, k))
+    tables = [spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(rows)], f"{name} bigint, text string") for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_passages(*tables).collect()}
+    assert got == want and len(want) >= 10
+
+
 def test_languages_of_held_out_texts(spark, nothing):
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["schr", "unt", "elb"]}
     rng = random.Random(10)
@@ -284,6 +304,23 @@ the Free Software Foundation, either version 3 of the License, or
     assert got == [(60, 3, "MIT"), (61, 2, "All rights reserved"), (61, 4, "BSD"), (62, 1, "GPL"), (64, 1, "LGPL"), (65, 2, "All rights reserved")]
 
 
+def test_licence_notices_in_many_wordings(spark):
+    # Made-up source files: most of this corpus is notices, in wordings that are not all templates.
+    wordings = {
+        "Licensed under the MIT License.": "MIT", "Distributed under the MIT License.": "MIT", "SPDX-License-Identifier: MIT": "MIT",
+        "Released under the MIT License.": "MIT", "Licensed under the GNU General Public License v3.0": "GPL",
+        "// SPDX-License-Identifier: Apache-2.0": "Apache", "This software is distributed under the terms of the BSD 3-Clause License": "BSD",
+        "The code is licensed under the GNU Lesser General Public License, v2.1": "LGPL",
+    }
+    clean = ["He studied at MIT under the old rules.", "A license to drive is required.", "The general public is welcome under the tent."]
+    texts = [*wordings, *clean] * 12 + [" ".join(prose(i, 12)) for i in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.family for r in license_scan.notices(table, license_scan.fit(table)).collect()}
+    assert got == {i: wordings[t] for i, t in enumerate(texts) if t in wordings}
+    empty = table.limit(0)
+    assert license_scan.notices(empty, license_scan.fit(empty)).count() == 0
+
+
 def test_quality_rules_separate_noise(spark, docs, nothing):
     rows = [(i, " ".join(prose(i, 40)) if i % 2 else "$$$ ".join(prose(i, 40)), "aa", i % 2) for i in range(200)]
     table = quality_rules.with_statistics(spark.createDataFrame(rows, DOCS))
