@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.text_arrays import signed, slices, split_words
+from larder.llm.text_arrays import slices, split_words
 
 #: Text of the searches that are looked for in one pass, about.
 BLOCK_BYTES = 4 << 20

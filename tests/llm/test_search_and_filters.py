@@ -5,7 +5,6 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
 import pytest
 
 from larder.llm import ranked_search, url_filter, vector_codes
