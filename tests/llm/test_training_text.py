@@ -226,6 +226,24 @@ def test_top_k_equals_brute_force(spark):
     assert topk_search.top_k(table.limit(0), table.limit(0), 20).count() == 0
 
 
+def test_very_long_vectors_take_part_and_scores_stay_exact(spark, monkeypatch):
+    monkeypatch.setattr(topk_search, "PIVOT_ROWS", 20)
+    monkeypatch.setattr(topk_search, "RING", 16)
+    rng = np.random.default_rng(12)
+    x = (rng.normal(size=(300, 6)) * 10.0 ** rng.integers(0, 4, (300, 1))).astype(int).astype(object)
+    x[7] = [64 * 10**12, 3, 0, 0, -1, 0]  # its score with a vector like itself does not fit 64 bits
+    x[20] = [-64 * 10**12, 0, 5, 0, 0, 1]
+    x[40] = [(1 << 63) - 1] * 6
+    x[60] = [0] * 6
+    table = spark.createDataFrame([(i, [int(e) for e in v]) for i, v in enumerate(x)], "id bigint, vector array<bigint>")
+    want = []
+    for i in range(0, 300, 20):
+        score = [max(min(int((v * x[i]).sum()), (1 << 63) - 1), 1 - (1 << 63)) for v in x]
+        order = [j for j in sorted(range(300), key=lambda j: (-score[j], j)) if j != i][:5]
+        want += [(i, rank, j, score[j]) for rank, j in enumerate(order, 1)]
+    assert sorted(tuple(r) for r in topk_search.top_k(table, table.where("id % 20 = 0"), 5).collect()) == want
+
+
 def test_word_counts_behind_the_scores_are_exact(docs, nothing):
     got = {r.doc_id: r for r in lm_scoring.score(docs, "doc_id != 6").collect()}
     texts = {r.doc_id: [*(r.text or "").encode().lower().split(), None] for r in docs.collect()}
