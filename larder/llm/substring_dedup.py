@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.hot_keys import join_groups
 from larder.llm.text_arrays import Sequences, Words, grams, packed_texts, signed, slices, split_words, unpack
 from larder.session import fresh_path
 
@@ -103,11 +104,10 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     path = fresh_path(spark, "seeds")
     seed_table(docs, length).write.parquet(path)
     seeds = spark.read.parquet(path)
-    shared = seeds.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    seeds = seeds.join(shared.select("seed"), "seed", "left_semi").checkpoint()
-    kinds = seeds.groupBy("seed", "around").agg(F.min("doc_id").alias("first"))
-    several = kinds.groupBy("seed").agg((F.count("*") > 1).alias("several"))
-    seeds = seeds.join(kinds, ["seed", "around"]).join(several, "seed")
+    seen_in = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")]
+    shared = seeds.groupBy("seed").agg(*seen_in, (F.min("around") < F.max("around")).alias("several"))
+    seeds = join_groups(seeds, shared, ["seed"], "first < last").drop("first", "last").checkpoint()
+    seeds = join_groups(seeds, seeds.groupBy("seed", "around").agg(*seen_in), ["seed", "around"])
     seeds = seeds.where("doc_id > first OR several").withColumn("kind", F.when(F.expr("doc_id > first"), COVERED).otherwise(TO_COMPARE))
     seeds = seeds.select("doc_id", "place", "kind").checkpoint()
     covered = seeds.where(F.col("kind") == COVERED).select(
@@ -115,8 +115,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     )
     marks = seeds.where(F.col("kind") == TO_COMPARE).groupBy("doc_id").agg(F.collect_list("place").alias("marks"))
     runs = run_table(packed_texts(docs, "doc_id").join(marks.hint("shuffle_hash"), "doc_id"), length).checkpoint()
-    first = runs.groupBy("seed", "run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = runs.join(first, ["seed", "run"]).where("doc_id > first")
+    later = join_groups(runs, runs.groupBy("seed", "run").agg(*seen_in), ["seed", "run"], "first < last").where("doc_id > first")
     return covered.union(later.select("doc_id", F.col("place").alias("low"), (F.col("place") + length).alias("high")))
 
 

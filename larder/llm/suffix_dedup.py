@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.hot_keys import join_groups
 from larder.llm.substring_dedup import SEED_WORDS, anchors, run_table
 from larder.llm.text_arrays import Sequences, packed_texts, signed, slices, split_words
 from larder.session import fresh_path
@@ -62,16 +63,16 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     path = fresh_path(docs.sparkSession, "suffixes")
     suffix_table(docs, length).write.parquet(path)
     suffixes = docs.sparkSession.read.parquet(path)
-    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last")]
-    shared = suffixes.groupBy("seed").agg(*ends, (F.min("around") < F.max("around")).alias("several")).where("first < last")
-    suffixes = suffixes.join(shared.select("seed", "several"), "seed")
+    ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")]
+    shared = suffixes.groupBy("seed").agg(*ends, (F.min("around") < F.max("around")).alias("several"))
+    suffixes = join_groups(suffixes, shared, ["seed"], "first < last").drop("first", "last").checkpoint()
     kinds = suffixes.groupBy("seed", "around").agg(*ends)
-    suffixes = suffixes.join(kinds, ["seed", "around"]).where("first < last OR several").drop("seed", "around").checkpoint()
+    suffixes = join_groups(suffixes, kinds, ["seed", "around"]).where("first < last OR several").drop("seed", "around").checkpoint()
     whole = suffixes.where("first < last").select("doc_id", "low", "high", other_document())
     marks = suffixes.where("several AND doc_id IN (first, last)").groupBy("doc_id").agg(F.collect_list("place").alias("marks"))
     runs = run_table(packed_texts(docs, "doc_id").join(marks.hint("shuffle_hash"), "doc_id"), length).checkpoint()
-    shared = runs.groupBy("seed", "run").agg(*ends).where("first < last")
-    parts = runs.join(shared, ["seed", "run"]).select("doc_id", F.col("place").alias("low"), (F.col("place") + length).alias("high"), other_document())
+    parts = join_groups(runs, runs.groupBy("seed", "run").agg(*ends), ["seed", "run"], "first < last")
+    parts = parts.select("doc_id", F.col("place").alias("low"), (F.col("place") + length).alias("high"), other_document())
     found = whole.union(parts)
     spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("low", "high"))).alias("spans"), F.array_sort(F.collect_set("other_doc_id")).alias("other_doc_ids"))
     join = """aggregate(spans, cast(array() as array<struct<low: int, high: int>>), (done, s) ->
