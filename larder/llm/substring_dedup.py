@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.hot_keys import join_groups
 from larder.llm.text_arrays import Sequences, Words, grams, packed_texts, signed, slices, split_words, unpack
-from larder.session import fresh_path
+from larder.session import fresh_path, remove_own_folder
 
 SEED_WORDS = 8
 COVERED, TO_COMPARE = 0, 1
@@ -107,6 +107,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     seen_in = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")]
     shared = seeds.groupBy("seed").agg(*seen_in, (F.min("around") < F.max("around")).alias("several"))
     seeds = join_groups(seeds, shared, ["seed"], "first < last").drop("first", "last").checkpoint()
+    remove_own_folder(spark, path)
     seeds = join_groups(seeds, seeds.groupBy("seed", "around").agg(*seen_in), ["seed", "around"])
     seeds = seeds.where("doc_id > first OR several").withColumn("kind", F.when(F.expr("doc_id > first"), COVERED).otherwise(TO_COMPARE))
     seeds = seeds.select("doc_id", "place", "kind").checkpoint()

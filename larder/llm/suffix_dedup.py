@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from larder.llm.hot_keys import join_groups
 from larder.llm.substring_dedup import SEED_WORDS, anchors, run_table
 from larder.llm.text_arrays import Sequences, packed_texts, signed, slices, split_words
-from larder.session import fresh_path
+from larder.session import fresh_path, remove_own_folder
 
-SUFFIXES = "seed bigint, around bigint, doc_id bigint, place int, low int, high int"
+SUFFIXES = "seed bigint, around bigint, doc_id bigint, place int, high int"
 
 
 def suffix_table(docs: DataFrame, length: int) -> DataFrame:
-    """The sparse suffixes, with the hash and the range of the words around each."""
+    """The sparse suffixes, with the hash of the words around each and where these end."""
 
     def find(batches):
         for part in (part for batch in batches for part in slices(batch)):
@@ -42,7 +42,7 @@ def suffix_table(docs: DataFrame, length: int) -> DataFrame:
             low = np.maximum(at - (length - SEED_WORDS), begin)
             high = np.minimum(at + length, words.first[text + 1])
             around = Sequences(words.hashes).hash(low, high) + (at - low).astype(np.uint64)
-            places = {name: pa.array((x - begin).astype(np.int32)) for name, x in (("place", at), ("low", low), ("high", high))}
+            places = {name: pa.array((x - begin).astype(np.int32)) for name, x in (("place", at), ("high", high))}
             yield pa.record_batch({"seed": signed(seeds[at]), "around": signed(around), "doc_id": part.column("doc_id").take(pa.array(text)), **places})
 
     return docs.mapInArrow(find, SUFFIXES)
@@ -66,9 +66,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     ends = [F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")]
     shared = suffixes.groupBy("seed").agg(*ends, (F.min("around") < F.max("around")).alias("several"))
     suffixes = join_groups(suffixes, shared, ["seed"], "first < last").drop("first", "last").checkpoint()
+    remove_own_folder(docs.sparkSession, path)
     kinds = suffixes.groupBy("seed", "around").agg(*ends)
     suffixes = join_groups(suffixes, kinds, ["seed", "around"]).where("first < last OR several").drop("seed", "around").checkpoint()
-    whole = suffixes.where("first < last").select("doc_id", "low", "high", other_document())
+    whole = suffixes.where("first < last").select("doc_id", F.greatest(F.col("place") - (length - SEED_WORDS), F.lit(0)).alias("low"), "high", other_document())
     marks = suffixes.where("several AND doc_id IN (first, last)").groupBy("doc_id").agg(F.collect_list("place").alias("marks"))
     runs = run_table(packed_texts(docs, "doc_id").join(marks.hint("shuffle_hash"), "doc_id"), length).checkpoint()
     parts = join_groups(runs, runs.groupBy("seed", "run").agg(*ends), ["seed", "run"], "first < last")
