@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import offers
 from larder.operators import prices as P
 from larder.session import fresh_path, read_table
 
@@ -95,6 +96,16 @@ def clean_price_history(
     return spark.read.parquet(output)
 
 
+def product_unit_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's latest price per kilogram or litre, to compare offers across pack sizes."""
+    return offers.unit_prices(clean_price_history(spark, tables_dir))
+
+
+def food_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A monthly price index over all ingredients, to measure inflation."""
+    return offers.price_index(clean_price_history(spark, tables_dir))
+
+
 def publish_price_view(spark: SparkSession, table: str, view: str = LEGACY_VIEW) -> str:
     """Create or replace a lasting view of the latest prices over a catalog table; return its full name.
 
