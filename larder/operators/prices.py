@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.operators.names import normal_form
 from larder.operators.series import neighbour_in_order
+from larder.session import work_root
 
 NAME, PRICE, TS, DELETED = "ingredient_name", "price", "time_stamp", "deleted"
 PRICE_COLUMNS = (NAME, PRICE, TS, DELETED)
@@ -232,11 +233,16 @@ def price_change_alerts(prices: DataFrame, threshold_pct: float = 20.0) -> DataF
 
 
 def cleaned_prices(prices: DataFrame) -> DataFrame:
-    """All rows with ``normal_name``, and in ``reason`` why a row is unusable (NULL if it isn't)."""
+    """All rows with ``normal_name``, and in ``reason`` why a row is unusable (NULL if it isn't).
+
+    Each distinct name is normalised once and kept, as Python does that work.
+    """
+    work_root(prices.sparkSession)
+    names = prices.select(NAME).where(F.col(NAME).isNotNull()).distinct().withColumn("normal_name", normal_form(NAME)).checkpoint()
     reason = F.lit(None).cast("string")
     for column in reversed(PRICE_COLUMNS):
         reason = F.when(F.col(column).isNull(), f"missing:{column}").otherwise(reason)
-    named = prices.select(*PRICE_COLUMNS, normal_form(NAME).alias("normal_name"))
+    named = prices.select(*PRICE_COLUMNS).join(names, NAME, "left")
     return named.withColumn("reason", F.when(F.col("normal_name") == "", "empty_name").otherwise(reason))
 
 

@@ -1,69 +1,28 @@
-"""Heavy hitters in one pass with bounded error (Misra-Gries summaries).
-
-Each task keeps at most ``k`` counters for the values it reads.  When more
-distinct values appear, every counter is lowered by the (k+1)-th largest
-count and non-positive counters are dropped; this under-counts any value by at
-most n/(k+1) for n values read.  The per-task summaries are then added up per
-value with an ordinary (partially aggregated) group-by, which keeps the same
-bound for the whole input (Agarwal et al., "Mergeable summaries", 2012).  The
-shuffle carries at most k rows per task, however large the input or its
-vocabulary.
-"""
+"""Heavy hitters in one pass with bounded error."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def misra_gries_summaries(values: DataFrame, column: str, k: int) -> DataFrame:
-    """Per task: up to ``k`` (value, count) counters, plus one row (NULL value) with the task's row count."""
-
-    # Defined inside so that it is shipped to the workers by value.
-    def summarize(batches):
-        counters: dict[str, int] = {}
-        seen = 0
-        for pdf in batches:
-            col = pdf[column].dropna()
-            seen += len(pdf)
-            for value, count in col.value_counts(sort=False).items():
-                counters[value] = counters.get(value, 0) + int(count)
-            if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        out = pd.DataFrame({"value": list(counters.keys()), "count": list(counters.values())})
-        total = pd.DataFrame({"value": [None], "count": [seen]})
-        yield pd.concat([out, total], ignore_index=True).astype({"count": "int64"})
-
-    return values.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        summarize, "value string, count bigint"
-    )
+#: A sketch of n counters is off by at most this share of the rows, divided by n.
+SKETCH_ERROR = 3.5
 
 
-def heavy_hitters(
-    values: DataFrame, column: str, support: float = 0.01, epsilon: float = 0.001
-) -> DataFrame:
-    """Values holding at least ``support`` of the rows, with counts under-estimated by at most epsilon x N.
+def heavy_hitters(values: DataFrame, column: str, support: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+    """Values holding at least ``support`` of the rows that have a value, with counts within epsilon x N.
 
-    Every value with a share of at least ``support`` is reported; no value with
-    a share below ``support - epsilon`` is.  Columns: value, approx_count.
+    Every value with a share of at least ``support`` is reported; no value with a
+    share below ``support - epsilon`` is.  Columns: value, approx_count.  Without
+    rows, none is reported.
     """
     if not 0 < epsilon < support:
         raise ValueError("need 0 < epsilon < support")
-    k = math.ceil(1 / epsilon)
-    summaries = misra_gries_summaries(values, column, k)
-    merged = summaries.groupBy("value").agg(F.sum("count").alias("approx_count"))
-    # N sits in the single row with a NULL value; it reaches every task as a
-    # broadcast of that one row, joined on a constant key.
-    total = merged.filter(F.col("value").isNull()).select(
-        F.lit(0).alias("_one"), F.col("approx_count").alias("n")
-    )
-    counted = merged.filter(F.col("value").isNotNull()).withColumn("_one", F.lit(0))
-    return (
-        counted.join(F.broadcast(total), "_one")
-        .filter(F.col("approx_count") >= (support - epsilon) * F.col("n"))
-        .select(F.col("value"), F.col("approx_count"))
-    )
+    # No more values than this can have the least share reported.
+    most = math.ceil(1 / (support - epsilon))
+    counters = max(most, math.ceil(2 * SKETCH_ERROR / epsilon))
+    sketch = values.agg(F.count(column).alias("n"), F.expr(f"approx_top_k({column}, {most}, {counters})").alias("top"))
+    found = sketch.select("n", F.inline("top").alias("value", "approx_count"))
+    return found.where(F.col("approx_count") >= (support - epsilon / 2) * F.col("n")).select("value", "approx_count")

@@ -120,17 +120,8 @@ def ingredient_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_recipe_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per url, the valid line that landed last, with its seconds and grade."""
-    cur = current_recipes(spark, tables_dir)
-    return cur.select(
-        "url",
-        "line_id",
-        "landed_at",
-        "name",
-        "ingredients",
-        "preparation_time",
-        "cooking_time",
-        "difficulty",
-    )
+    shown = ("name", "ingredients", "preparation_time", "cooking_time", "difficulty")
+    return current_recipes(spark, tables_dir, *shown).select("url", "line_id", "landed_at", *shown)
 
 
 def difficulty_distribution(
@@ -152,9 +143,9 @@ def recipes_published_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 def recipe_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per url, each valid version that differs from the previous one, with the changed fields."""
-    versions = rec.with_durations(rec.valid_recipes(feed_lines(spark, tables_dir))).select(
-        "url", "line_id", "landed_at", *rec.CHANGE_FIELDS
-    )
+    # Long texts are compared by hash, so that the shuffle doesn't carry them.
+    fields = [F.sha2(c, 256).alias(c) if c in ("ingredients", "description") else c for c in rec.CHANGE_FIELDS]
+    versions = rec.with_durations(rec.valid_recipes(feed_lines(spark, tables_dir))).select("url", "line_id", "landed_at", *fields)
     with_prev = neighbour_in_order(
         versions,
         ["url"],
@@ -192,7 +183,7 @@ def difficulty_from_ingredients(spark: SparkSession, tables_dir: str) -> DataFra
     """Predicted difficulty for current recipes with missing times, learnt from their words."""
     from larder.operators.classify import difficulty_from_ingredients as predict
 
-    return predict(current_recipes(spark, tables_dir))
+    return predict(current_recipes(spark, tables_dir, "tokens", "difficulty"))
 
 
 def reject_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,7 +187,8 @@ def recipe_upsert(
 ) -> DataFrame:
     """Merge the current beef recipes into the recipe table by url, in one commit."""
     table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
-    jobs.merge_recipes(spark, table, current_recipes(spark, tables_dir), run_ts, target)
+    stored = ("ingredients", "difficulty", "name", "image", "preparation_time", "cooking_time")
+    jobs.merge_recipes(spark, table, current_recipes(spark, tables_dir, *stored, "tokens"), run_ts, target)
     return spark.table(table)
 
 
@@ -246,7 +247,7 @@ def recipe_cost_at_latest_prices(
     spark: SparkSession, tables_dir: str, target: str = "beef"
 ) -> DataFrame:
     """Rough cost of each current beef recipe from the latest live prices of its words."""
-    current = matching(current_recipes(spark, tables_dir), target)
+    current = matching(current_recipes(spark, tables_dir, "tokens"), target)
     prices = read_table(spark, tables_dir, "ingredient_prices")
     return recipe_cost(current, latest_price(prices))
 
@@ -256,7 +257,7 @@ def ingredient_price_coverage(
     spark: SparkSession, tables_dir: str, target: str = "beef"
 ) -> DataFrame:
     """Which ingredient words of current beef recipes have a latest live price, and how common they are."""
-    current = matching(current_recipes(spark, tables_dir), target)
+    current = matching(current_recipes(spark, tables_dir, "tokens"), target)
     prices = read_table(spark, tables_dir, "ingredient_prices")
     return price_coverage(current, latest_price(prices))
 

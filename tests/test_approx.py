@@ -31,13 +31,14 @@ def test_approx_top_tokens_bounds(spark, folder):
         assert abs(est - exact[token]) <= 0.005 * n
 
 
-def test_heavy_hitters_prunes_with_few_counters(spark):
+def test_heavy_hitters_leave_out_rare_values(spark):
     # Made-up skewed values: one value holds a third of the rows, many are rare.
     values = [("hot",)] * 3000 + [(f"v{i % 50}",) for i in range(3000)] + [(f"r{i}",) for i in range(3000)]
     df = spark.createDataFrame(values, "token string").repartition(7)
     got = {r.value: r.approx_count for r in heavy_hitters(df, "token", 0.05, 0.02).collect()}
     assert set(got) == {"hot"}
-    assert 3000 - 0.02 * 9000 <= got["hot"] <= 3000
+    assert abs(got["hot"] - 3000) <= 0.02 * 9000
+    assert heavy_hitters(df.limit(0), "token").count() == 0
 
 
 def test_approx_distinct_monthly_within_five_percent(spark):
