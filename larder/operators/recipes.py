@@ -24,7 +24,7 @@ from larder.functions.ingredients import ingredient_parts
 from larder.functions.text import clean_text, truncate_text
 from larder.functions.tokens import ingredient_tokens, mentions
 from larder.schemas import RECIPE_ROW_COLUMNS
-from larder.sources.feed import classify_lines, cleaned_fields
+from larder.sources.feed import classify_lines, cleaned_fields, decode_line, json_objects
 
 INTENDED = "intended"
 AS_CODED = "as_coded"
@@ -181,12 +181,35 @@ def latest_versions(recipes: DataFrame) -> DataFrame:
     return latest.select("url", *[F.col("v")[c].alias(c) for c in ("landed_at", "line_id", *payload)])
 
 
-def servings(lines: DataFrame) -> DataFrame:
-    """``line_id`` and the servings of each valid line: the first number of its recipeYield, or a range's mean."""
-    text = F.col("rec")["recipeYield"]
+def recipes_in_rejects(lines: DataFrame) -> DataFrame:
+    """Invalid lines with their reason, and in ``recs`` the recipes that can still be read from them.
+
+    A recipe here is any JSON object in the line with a name, a url and ingredients;
+    the recipe table needs no more.  A missing image is empty.
+    """
+    invalid = classify_lines(lines).where("status = 'invalid'").drop("rec", "status")
+    decoded = F.transform("texts", lambda text: F.element_at(decode_line(text), 1))
+    wanted = F.filter(decoded, lambda r: r["name"].isNotNull() & r["url"].isNotNull() & r["ingredients"].isNotNull())
+    recs = F.transform(wanted, lambda r: r.withField("image", F.coalesce(r["image"], F.lit(""))))
+    return invalid.withColumn("texts", json_objects("line")).withColumn("recs", recs).drop("texts")
+
+
+def servings_in(text: Column) -> Column:
+    """The servings that a recipeYield names: its first number, or a range's mean."""
     low, high = (F.regexp_extract(text, YIELD_PATTERN, i).try_cast("double") for i in (1, 2))
-    number = (low + F.coalesce(high, low)) / 2
-    return classify_lines(lines).where("status = 'valid'").select("line_id", F.nullif(number, F.lit(0.0)).alias("servings"))
+    return F.nullif((low + F.coalesce(high, low)) / 2, F.lit(0.0)).alias("servings")
+
+
+def servings(lines: DataFrame) -> DataFrame:
+    """``line_id`` and the servings of each valid line."""
+    return classify_lines(lines).where("status = 'valid'").select("line_id", servings_in(F.col("rec")["recipeYield"]))
+
+
+def current_servings(lines: DataFrame) -> DataFrame:
+    """``url`` and the servings of each current recipe."""
+    valid = classify_lines(lines).where("status = 'valid'")
+    url = clean_text(F.col("rec")["url"]).alias("url")
+    return latest_versions(valid.select(url, "landed_at", "line_id", servings_in(F.col("rec")["recipeYield"]))).select("url", "servings")
 
 
 def ingredient_lines(lines: DataFrame) -> DataFrame:

@@ -24,12 +24,13 @@ from larder.operators.recipes import (
     matching,
     recipe_row_columns,
     recipe_rows,
+    recipes_in_rejects,
     with_difficulty,
     with_durations,
     with_tokens,
 )
 from larder.operators import store as S
-from larder.session import fresh_path, remove_own_folder, work_root
+from larder.session import fresh_path, remove_own_folder, subfolders_with, work_root
 from larder.schemas import (
     LOAD_ATTEMPT_SCHEMA,
     RECIPE_TABLE_COLUMNS,
@@ -43,11 +44,13 @@ from larder.sources.tables import (
     ensure_table,
     read_dataset,
     replace_rows,
+    rows_table,
     write_partitioned,
     write_run,
 )
 
 SNAPSHOT_NAME = "recipes_proto.parquet"
+LOADED_FILES = "loaded_files.parquet"
 LOG = logging.getLogger("larder.jobs")
 
 
@@ -183,6 +186,29 @@ def load_recipes(
     return run_ts
 
 
+def recover_rejects(
+    spark: SparkSession,
+    lines: DataFrame,
+    table: str,
+    reject_table: str,
+    run_ts: datetime,
+    target: str = "beef",
+    run_id: int | None = None,
+) -> None:
+    """Append the ``target`` recipes that can still be read from invalid ``lines``; valid lines add nothing.
+
+    Lines without any recipe go to ``reject_table`` with their reason.
+    """
+    ensure_table(spark, table, RECIPE_TABLE_SCHEMA)
+    ensure_table(spark, reject_table, REJECT_SCHEMA)
+    work_root(spark)
+    found = recipes_in_rejects(lines).checkpoint()
+    append_to_table(spark, found.where("size(recs) = 0").withColumn("run_id", F.lit(run_id)), reject_table)
+    recipes = found.select(F.explode("recs").alias("rec")).select(*cleaned_fields())
+    graded = with_tokens(with_difficulty(with_durations(recipes)))
+    append_to_table(spark, recipe_rows(matching(graded, target), run_ts), table)
+
+
 def load_recipe_files(
     spark: SparkSession,
     path: str,
@@ -264,13 +290,20 @@ def snapshot_path(base: str, run_id: int, name: str = SNAPSHOT_NAME) -> str:
     return f"{base.rstrip('/')}/{run_id}/{name}"
 
 
-def export_snapshot(table_rows: DataFrame, base: str, run_id: int, name: str = SNAPSHOT_NAME) -> str:
+def export_snapshot(
+    table_rows: DataFrame, base: str, run_id: int, name: str = SNAPSHOT_NAME, attempts: DataFrame | None = None
+) -> str:
     """Write the whole recipe table as Parquet partitioned by difficulty under ``base/run_id``.
 
     An existing folder for the same run is never overwritten, so earlier
-    snapshots stay untouched.  Returns the snapshot path.
+    snapshots stay untouched.  With the load ``attempts`` so far, the files that
+    the table holds are listed beside it, as :func:`undo_loads` needs them.
+    Returns the snapshot path.
     """
     path = snapshot_path(base, run_id, name)
+    if attempts is not None:
+        loaded = attempts.where("status = 'SUCCEEDED'").select("run_id", "file_name").distinct()
+        loaded.write.parquet(snapshot_path(base, run_id, LOADED_FILES))
     write_partitioned(table_rows.select(*RECIPE_TABLE_COLUMNS), path, ["difficulty"])
     return path
 
@@ -283,6 +316,31 @@ def read_snapshot(spark: SparkSession, path: str, difficulty: str | None = None)
     return df
 
 
+def undo_loads(
+    spark: SparkSession, base: str, run_id: int, table: str, reject_table: str, attempt_table: str
+) -> None:
+    """Restore the recipe table from snapshot ``run_id`` and let the files loaded since load again.
+
+    Readers see the table as it was until it is restored as a whole.  Later attempts count as
+    FAILED, and their rejects go.  Doing it again changes nothing, so a call that was stopped can
+    be repeated.  A snapshot that is missing, unfinished or without its list of loaded files is an
+    error, and nothing is changed.  No load should run meanwhile.
+    """
+    finished = subfolders_with(spark, f"{base.rstrip('/')}/{run_id}", "_SUCCESS")
+    if not {SNAPSHOT_NAME, LOADED_FILES} <= set(finished):
+        raise ValueError(f"{base} has no finished snapshot {run_id} with a list of loaded files")
+    plain = [name for name in (table, reject_table, attempt_table) if rows_table(spark, name) == name]
+    if plain:
+        raise ValueError(f"only tables made by create_store can be restored, not {', '.join(plain)}")
+    replace_rows(spark, read_snapshot(spark, snapshot_path(base, run_id)), table)
+    loaded = spark.read.parquet(snapshot_path(base, run_id, LOADED_FILES)).withColumn("kept", F.lit(True))
+    attempts = spark.table(attempt_table).join(loaded, ["run_id", "file_name"], "left")
+    for row in attempts.where("kept IS NULL").select("run_id").distinct().collect():
+        write_run(spark, spark.createDataFrame([], REJECT_SCHEMA), reject_table, row.run_id)
+    status = F.when(F.col("kept"), F.col("status")).otherwise("FAILED")
+    replace_rows(spark, attempts.withColumn("status", status), attempt_table)
+
+
 @dataclass
 class TaskOutcome:
     name: str

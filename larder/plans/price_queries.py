@@ -106,6 +106,11 @@ def food_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offers.price_index(clean_price_history(spark, tables_dir))
 
 
+def price_forecast(spark: SparkSession, tables_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
+    """Each ingredient's expected price in the three months from ``cutoff`` on, to plan menus and contracts."""
+    return offers.forecast(clean_price_history(spark, tables_dir), cutoff)
+
+
 def publish_price_view(spark: SparkSession, table: str, view: str = LEGACY_VIEW) -> str:
     """Create or replace a lasting view of the latest prices over a catalog table; return its full name.
 

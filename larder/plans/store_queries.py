@@ -8,18 +8,19 @@ runs produce equal rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from larder.operators import store as S
-from larder.operators.cost import price_coverage, recipe_cost
+from larder.operators.cost import cost_per_serving, price_coverage, recipe_cost
 from larder.operators.prices import latest_price
-from larder.operators.recipes import AS_CODED, INTENDED, matching
+from larder.operators.recipes import AS_CODED, INTENDED, current_servings, ingredient_lines, matching
 from larder.plans import jobs
 from larder.plans.feed_queries import VALID_RECIPES_CTE as _VALID
 from larder.plans.feed_queries import current_recipes, feed_lines, load_attempts
+from larder.plans.price_queries import product_unit_prices
 from larder.schemas import (
     LOAD_ATTEMPT_SCHEMA,
     RECIPE_ROW_COLUMNS,
@@ -27,7 +28,7 @@ from larder.schemas import (
     RECIPE_TABLE_SCHEMA,
     REJECT_SCHEMA,
 )
-from larder.session import fresh_name, fresh_path, read_table
+from larder.session import fresh_name, fresh_path, read_table, work_root
 from larder.sources.tables import append_to_table, create_store, ensure_table, read_dataset
 
 RUN_TS = datetime(2024, 1, 1, 0, 0, 0)
@@ -87,6 +88,32 @@ def recipe_load_quarantine(
     return _load(spark, tables_dir, run_ts, target, INTENDED, "quarantine")
 
 
+def recover_rejects(
+    spark: SparkSession, tables_dir: str, run_ts: datetime = RUN_TS, target: str = "beef"
+) -> DataFrame:
+    """Load the beef recipes that can still be read from invalid lines of the feed and the partner's files."""
+    keys = ("line_id", "file_name", "line_no", "line")
+    feeds = [read_table(spark, tables_dir, name).select(*keys) for name in ("recipe_lines", "partner_lines")]
+    table = new_table(spark, "recipes")
+    rejects = new_table(spark, "recipe_rejects", schema=REJECT_SCHEMA)
+    jobs.recover_rejects(spark, feeds[0].unionByName(feeds[1]), table, rejects, run_ts, target)
+    return spark.table(table).select(*RECIPE_ROW_COLUMNS)
+
+
+def undo_load(spark: SparkSession, tables_dir: str, run_id: int = RUN_ID) -> DataFrame:
+    """Load the feed, undo that load from the snapshot taken before it, and load the same files a day later."""
+    table = new_table(spark, "recipes", stored_recipes(spark, tables_dir))
+    rejects = new_table(spark, "recipe_rejects", schema=REJECT_SCHEMA)
+    attempts = new_table(spark, "load_attempts", schema=LOAD_ATTEMPT_SCHEMA)
+    base = fresh_path(spark, "snapshots")
+    jobs.export_snapshot(spark.table(table), base, run_id, attempts=spark.table(attempts))
+    lines, none_before = feed_lines(spark, tables_dir), spark.createDataFrame([], LOAD_ATTEMPT_SCHEMA)
+    jobs.load_files(spark, lines, none_before, table, rejects, attempts, run_id, RUN_TS)
+    jobs.undo_loads(spark, base, run_id, table, rejects, attempts)
+    jobs.load_files(spark, lines, none_before, table, rejects, attempts, run_id + 1, RUN_TS + timedelta(days=1))
+    return spark.table(table)
+
+
 def export_parquet_flat(
     spark: SparkSession, tables_dir: str, output: str | None = None, run_ts: datetime = RUN_TS
 ) -> DataFrame:
@@ -252,6 +279,14 @@ def recipe_cost_at_latest_prices(
     return recipe_cost(current, latest_price(prices))
 
 
+def recipe_cost_per_serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a serving of each current recipe costs with the cheapest offers, to plan menus within a budget."""
+    lines = feed_lines(spark, tables_dir)
+    # The items are read twice: to find their products, and to price the lines.
+    work_root(spark)
+    ingredients = ingredient_lines(lines).select("url", "quantity", "unit", "item").checkpoint()
+    return cost_per_serving(current_servings(lines), ingredients, product_unit_prices(spark, tables_dir))
+
 
 def ingredient_price_coverage(
     spark: SparkSession, tables_dir: str, target: str = "beef"

@@ -8,9 +8,12 @@ JSON object, else ``missing:<field>``.
 
 from __future__ import annotations
 
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType
 
 from larder.functions.text import clean_text, is_blank
 from larder.schemas import END_MARK, FEED_SCHEMA, REQUIRED_FIELDS
@@ -29,6 +32,31 @@ def decode_line(line: Column) -> Column:
     return F.from_json(marked, ArrayType(FEED_SCHEMA), _STRICT_JSON)
 
 
+def _no_number(text: str) -> None:
+    raise ValueError(f"{text} is not JSON")
+
+
+def objects_in(text: str) -> list[str]:
+    """The JSON objects of a text, from its first brace on, up to one that is not complete."""
+    # Numbers stay text, however long they are.
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_no_number)
+    found, at = [], text.find("{")
+    while at >= 0:
+        try:
+            _, end = decoder.raw_decode(text, at)
+        except (ValueError, RecursionError):
+            break
+        found.append(text[at:end])
+        at = text.find("{", end)
+    return found
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def json_objects(texts: pd.Series) -> pd.Series:
+    """:func:`objects_in` for each text."""
+    return texts.map(objects_in)
+
+
 def _reject_reason(rec: Column, blank: Column) -> Column:
     reason = F.when(blank, F.lit(None).cast("string")).when(rec.isNull(), "malformed_json")
     for field in REQUIRED_FIELDS:

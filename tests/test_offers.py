@@ -1,11 +1,15 @@
 """Prices per kilogram or litre, and the monthly price index."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from larder.operators import offers
+from larder.operators.cost import cost_per_serving
 from larder.plans import price_queries as pq
+from larder.plans import store_queries as sq
+from larder.plans.feed_queries import latest_recipe_version
 from larder.schemas import PRICE_SCHEMA
 
 
@@ -42,3 +46,47 @@ def test_queries_on_odd_rows(spark, odd):
     assert all(r.unit_price > 0 for r in pq.product_unit_prices(spark, odd).collect())
     months = [r.month for r in pq.food_price_index(spark, odd).collect()]
     assert len(months) == len(set(months)) > 0
+
+
+def test_forecast_reads_earlier_rows_only_and_beats_the_latest_price(spark, sf001):
+    prices = pq.clean_price_history(spark, sf001)
+    cutoff = date(2023, 7, 1)
+    got = {(r.ingredient_name, r.month): r.forecast for r in offers.forecast(prices, cutoff).collect()}
+    early = prices.where("time_stamp < '2023-07-01'")
+    assert {k: pytest.approx(v) for k, v in got.items()} == {(r.ingredient_name, r.month): r.forecast for r in offers.forecast(early, cutoff).collect()}
+    assert {month for _, month in got} == {"2023-07", "2023-08", "2023-09"}
+    live = offers.priced_rows(prices)
+    means = live.groupBy("ingredient_name", F.date_format("time_stamp", "yyyy-MM").alias("month")).agg(F.avg("price").alias("price"))
+    latest = {r.ingredient_name: r.v.price for r in offers.priced_rows(early).groupBy("ingredient_name").agg(F.max(F.struct("time_stamp", "price")).alias("v")).collect()}
+    known = [(r.price, got[r.ingredient_name, r.month], latest[r.ingredient_name]) for r in means.collect() if (r.ingredient_name, r.month) in got]
+    errors = [sum(abs(guess[i] - guess[0]) / guess[0] for guess in known) for i in (1, 2)]
+    assert errors[0] < 0.8 * errors[1]
+
+
+def test_forecasts_stay_finite(spark):
+    # Made-up extreme prices.
+    rows = [("a", 1e308, datetime(2024, 1, 2), 0), ("a", 1e-300, datetime(2020, 1, 2), 0), ("old", 2.0, datetime(1, 1, 2), 0), ("late", 1.0, datetime(2024, 12, 1), 0)]
+    got = offers.forecast(spark.createDataFrame(rows, PRICE_SCHEMA), date(2024, 12, 1)).collect()
+    assert sorted((r.ingredient_name, r.month) for r in got) == [(n, m) for n in ("a", "old") for m in ("2024-12", "2025-01", "2025-02")]
+    assert all(0 < r.forecast < float("inf") for r in got)
+    assert offers.forecast(spark.createDataFrame([], PRICE_SCHEMA), date(2024, 12, 1)).count() == 0
+
+
+def test_cost_per_serving(spark):
+    recipes = spark.createDataFrame([("stew", 4.0), ("soup", None), ("air", 1.0)], "url string, servings double")
+    lines = [("stew", 500.0, "g", "cream"), ("stew", 2.0, "cup", "sour cream"), ("stew", 1.0, None, "cream"), ("stew", None, "g", "cream"),
+             ("stew", 1.0, "l", "cream"), ("stew", 1.0, "can", None), ("soup", 16.0, "oz", "cream"), ("soup", 1.0, "kg", "ice")]
+    products = [("cream", "kg", 4.0), ("whipped cream", "kg", 3.0), ("dark sour cream", "l", 2.0), ("dark sour cream", "kg", 0.1), ("icecream", "kg", 0.1), ("rice", "kg", 1.0)]
+    got = cost_per_serving(
+        recipes,
+        spark.createDataFrame(lines, "url string, quantity double, unit string, item string"),
+        spark.createDataFrame(products, "product string, measure string, unit_price double"),
+    )
+    stew = 1.5 + 2 * 0.2365882365 * 2
+    want = {"stew": (6, 2, stew, 4.0, stew / 4), "soup": (2, 1, 0.45359237 * 3, None, None), "air": (0, 0, None, 1.0, None)}
+    assert {r.url: tuple(r)[1:] for r in got.collect()} == {k: tuple(v if v is None else pytest.approx(v) for v in row) for k, row in want.items()}
+
+
+def test_every_current_recipe_has_a_cost_row(spark, odd):
+    got = sq.recipe_cost_per_serving(spark, odd)
+    assert sorted(r.url for r in got.collect()) == sorted(r.url for r in latest_recipe_version(spark, odd).collect())
