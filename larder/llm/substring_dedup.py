@@ -35,6 +35,17 @@ SEED_WORDS = 8
 COVERED, TO_COMPARE = 0, 1
 
 
+def first_least(values: np.ndarray, n: int) -> np.ndarray:
+    """Where the least of each ``n`` consecutive values is, the first of equal ones; in a few arrays of their size."""
+    at, width = np.arange(len(values)), 1
+    while width < n:
+        step = min(width, n - width)
+        left, right = at[:-step], at[step:]
+        at = np.where(values[right] < values[left], right, left)
+        width += step
+    return at
+
+
 def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each run of ``length`` words inside one text: its first word, its anchor's first word; and all seeds."""
     seeds = grams(words.hashes, SEED_WORDS)
@@ -43,8 +54,7 @@ def anchors(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
         return np.zeros(0, np.int64), np.zeros(0, np.int64), seeds
     end = np.repeat(words.first[1:], np.diff(words.first))
     starts = np.flatnonzero(np.arange(runs) + length <= end[:runs])
-    views = np.lib.stride_tricks.sliding_window_view(seeds, length - SEED_WORDS + 1)
-    return starts, starts + views[starts].argmin(axis=1), seeds
+    return starts, first_least(seeds, length - SEED_WORDS + 1)[starts], seeds
 
 
 def seed_table(docs: DataFrame, length: int) -> DataFrame:

@@ -3,10 +3,12 @@
 import itertools
 import os
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -16,6 +18,7 @@ import corpus_pipeline
 from larder.llm import (
     byte_bpe, decontamination, jaccard_join, language_id, license_scan, lm_scoring, quality_rules, substring_dedup, suffix_dedup, topk_search,
 )
+from larder.llm.text_arrays import split_words
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 DOCS = "doc_id bigint, text string, lang string, size int"
@@ -123,6 +126,17 @@ def test_repeated_passages_go_to_the_word(docs, nothing):
     assert substring_dedup.remove_repeats(nothing, 50).count() == 0
 
 
+def test_anchors_take_little_memory():
+    words = split_words(pa.array([" ".join(prose(i, 1000)) for i in range(50)]))
+    tracemalloc.start()
+    starts, at, seeds = substring_dedup.anchors(words, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * words.hashes.nbytes
+    assert len(starts) == 50 * 951
+    assert all(a == s + seeds[s : s + 43].argmin() for s, a in zip(starts, at))
+
+
 def test_suffix_neighbours_find_shared_passages(docs, nothing):
     got = {r.doc_id: r for r in suffix_dedup.repeated_passages(docs, 50).collect()}
     assert set(got) == {0, 1, 2, 3, 4, 5}
