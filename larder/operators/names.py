@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+#: Names that are in normal form as they stand: ASCII without capitals, words parted by one space.
+PLAIN = r"^[!-@\[-~]+(?: [!-@\[-~]+)*\z"
+
 
 @pandas_udf(StringType())
 def nfkc(names: pd.Series) -> pd.Series:
@@ -18,10 +21,15 @@ def nfkc(names: pd.Series) -> pd.Series:
 
 
 def normal_form(name_col: str = "ingredient_name"):
-    """NFKC, outer white space removed, inner runs made one space, lower case."""
-    folded = nfkc(F.col(name_col))
+    """NFKC, outer white space removed, inner runs made one space, lower case.
+
+    Plain names skip all of that, so that Python works on the few others only.
+    """
+    name = F.col(name_col)
+    plain = name.rlike(PLAIN)
+    folded = nfkc(F.when(~plain, name))
     trimmed = F.regexp_replace(folded, r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    return F.when(plain, name).otherwise(F.lower(F.regexp_replace(trimmed, r"\s+", " ")))
 
 
 def name_variants(prices: DataFrame, name_col: str = "ingredient_name") -> DataFrame:

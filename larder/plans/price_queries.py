@@ -88,11 +88,12 @@ def clean_price_history(
 ) -> DataFrame:
     """Write the price history with one spelling per ingredient and no repeats; unusable rows go to ``rejects``."""
     output = output or fresh_path(spark, "clean_prices")
-    rows = P.cleaned_prices(price_history(spark, tables_dir))
+    history = price_history(spark, tables_dir)
+    rows = P.cleaned_prices(history)
     unusable = rows.where("reason IS NOT NULL").select(*P.PRICE_COLUMNS, "reason")
     unusable.write.parquet(rejects or fresh_path(spark, "price_rejects"))
     usable = rows.where("reason IS NULL").withColumn(P.NAME, F.col("normal_name"))
-    P.dedupe_prices(usable).write.parquet(output)
+    P.dedupe_prices(usable, history.count()).write.parquet(output)
     return spark.read.parquet(output)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from helpers import assert_same_rows, duck
+from larder.operators import prices as P
 from larder.plans import price_queries as pq
 
 CASES = [
@@ -62,3 +63,15 @@ def test_name_variants_against_python(spark, folder):
         for r in pq.ingredient_name_variants(spark, tables).collect()
     )
     assert got == want
+
+
+def test_cleaning_takes_more_tasks_for_more_rows(spark):
+    rows = [("Salt ", 1.0, "2024-01-01", 0), ("salt", 1.0, "2024-01-01", 0), ("\u2002 ", 1.0, "2024-01-01", 0), ("a  B\n", 2.0, "2024-01-01", 0)]
+    prices = spark.createDataFrame(rows, "ingredient_name string, price double, time_stamp string, deleted int")
+    cleaned = P.cleaned_prices(prices)
+    assert [(r.normal_name, r.reason) for r in cleaned.collect()] == [("salt", None), ("salt", None), ("", "empty_name"), ("a b", None)]
+    # Rows of a frequent name stay where they are read.
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    distinct = P.dedupe_prices(prices.limit(2), 20 * P.ROWS_PER_TASK)
+    assert distinct.count() == 2 and distinct.rdd.getNumPartitions() == 20
