@@ -2,10 +2,10 @@
 
 A logistic regression over word n-grams tells the licence families and ``unknown``
 apart.  It learns from the notices below, whole and in part, from the usual wordings
-with each licence's names, and from lines of the corpus for ``unknown``.  These are an
-even sample of the whole table; lines that speak of licences are not among them.  Only n-grams of the notices carry weight, so the
-model is sparse.  The unknown class is calibrated on paragraphs that were not
-learnt from: a notice has to score above nearly all of those.  A prediction counts
+with each licence's names, and from the corpus for ``unknown``: every line counts there,
+save those that speak of licences.  Only n-grams of the notices carry weight, so the
+model is sparse, and lines that hold the same ones are learnt as one.  Half of the lines
+teach; a notice has to score above nearly all lines of the other half.  A prediction counts
 only if the paragraph also holds most n-grams of one of the family's notices.
 
 A paragraph is a run of lines that are not blank.  A notice may be wrapped over
@@ -24,12 +24,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.text_arrays import grams, slices, split_words, text_bytes
+from larder.session import fresh_path, remove_own_folder
 
 UNKNOWN = "unknown"
 #: Notices that name each family's licence, or begin its text.
@@ -114,10 +116,8 @@ NOTICE_LIKE = r"(?i)licen[cs]|copyright|copyleft|spdx|rights reserved|redistribu
 #: Bytes between words; all beyond ASCII count as letters.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LONGEST_GRAM = 3
-#: Corpus lines that stand for ``unknown``: about so many to learn from, and as many to calibrate on.
-UNKNOWN_ROWS = 4_000
-#: Longer lines are not learnt from.
-LONGEST_LINE = 5_000
+#: All corpus lines together weigh as much as so many notices at most.
+UNKNOWN_WEIGHT = 4_000
 FALSE_ALARMS = 0.001
 MATCH = 0.8
 
@@ -168,7 +168,7 @@ class LicenceModel:
         """Pairs of paragraph and known n-gram, each once."""
         words = text_words(texts)
         first, gram = self.hits(words)
-        return np.unique(np.stack([words.text[first], gram], axis=1), axis=0)
+        return np.stack(np.divmod(np.unique(words.text[first] * len(self.known) + gram), len(self.known)), axis=1)
 
     def hits(self, words: TextWords) -> tuple[np.ndarray, np.ndarray]:
         """First word and place in ``known`` of each known n-gram, in the order of the words."""
@@ -223,18 +223,56 @@ def templates() -> list[tuple[str, str]]:
     return found + [(f, f"SPDX-License-Identifier: {name}") for f, names in SPDX.items() for name in names]
 
 
-def unknown_lines(docs: DataFrame) -> list[str]:
-    """An even sample of the corpus' lines that speak of no licence, about twice ``UNKNOWN_ROWS``."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-    lines = lines.where((F.length("line") <= LONGEST_LINE) & (F.trim("line") != "") & ~F.col("line").rlike(NOTICE_LIKE))
-    share = min(1.0, 2 * UNKNOWN_ROWS / max(lines.count(), 1))
-    key = F.pmod(F.xxhash64("doc_id", "at"), F.lit(1 << 40))
-    rows = lines.select(key.alias("key"), "line").where(F.col("key") < int(share * (1 << 40))).toPandas()
-    return rows.sort_values(["key", "line"])["line"].tolist()
+def gram_lists(model: LicenceModel, texts: pa.Array) -> pa.Array:
+    """The places in ``known`` of each text's n-grams."""
+    pairs = model.features(texts)
+    cuts = np.searchsorted(pairs[:, 0], np.arange(len(texts) + 1))
+    return pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(pairs[:, 1], pa.int32()))
+
+
+def unknown_lines(docs: DataFrame, model: LicenceModel) -> DataFrame:
+    """``(grams, teaches, n)``: all lines that speak of no licence, counted by the known n-grams they hold.
+
+    Every other line of a document teaches; the rest are there to calibrate on.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def find(batches):
+        for part in (part for batch in batches for part in slices(batch)):
+            lines = pc.split_pattern(part.column("text"), "\n")
+            text, lines = pc.list_parent_indices(lines).to_numpy(), pc.list_flatten(lines)
+            place = np.arange(len(text)) - np.searchsorted(text, text)
+            teaches = pa.array((place + part.column("shift").to_numpy()[text]) % 2 == 0)
+            plain = pc.invert(pc.or_(pc.match_substring_regex(lines, NOTICE_LIKE), pc.equal(pc.utf8_trim_whitespace(lines), "")))
+            yield pa.record_batch({"grams": gram_lists(shared.value, lines.filter(plain)), "teaches": teaches.filter(plain)})
+
+    shift = F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("shift")
+    found = docs.where("text IS NOT NULL").select("text", shift).mapInArrow(find, "grams array<int>, teaches boolean")
+    return found.groupBy("grams", "teaches").agg(F.count("*").alias("n"))
+
+
+def least_chance(lines: DataFrame, model: LicenceModel) -> float:
+    """The chance of being a notice that all but ``FALSE_ALARMS`` of the ``lines`` stay below, its odds to one percent."""
+    shared = lines.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches):
+        for batch in batches:
+            grams, rows = batch.column("grams"), np.arange(batch.num_rows)
+            pairs = np.stack([np.repeat(rows, grams.value_lengths()), grams.flatten()], axis=1)
+            unknown = shared.value.probabilities(pairs, rows)[:, 0]
+            odds = np.log(np.clip(1 - unknown, 1e-15, 1)) - np.log(np.clip(unknown, 1e-15, 1))
+            yield pa.record_batch({"odds": pa.array(np.rint(100 * odds).astype(np.int32)), "n": batch.column("n")})
+
+    # Some thousand rows at most, however many lines there are.
+    counts = sorted(lines.select("grams", "n").mapInArrow(judge, "odds int, n bigint").groupBy("odds").agg(F.sum("n")).collect())
+    if not counts:
+        return 0.0
+    odds, n = np.array(counts).T
+    return float(1 / (1 + np.exp(-odds[np.searchsorted(np.cumsum(n), (1 - FALSE_ALARMS) * n.sum())] / 100)))
 
 
 def fit(docs: DataFrame) -> LicenceModel:
-    """Learn from the notices and from a bounded sample of the corpus' lines."""
+    """Learn from the notices and from all lines of the corpus."""
     spark, families = docs.sparkSession, [UNKNOWN, *NOTICES]
     texts = [(families.index(f), n) for f, n in templates()]
     words = [text_words(pa.array([n])) for _, n in texts]
@@ -242,18 +280,23 @@ def fit(docs: DataFrame) -> LicenceModel:
     known = np.unique(np.concatenate(notices))
     places = sorted((int(np.searchsorted(known, h)), i, k) for i, w in enumerate(words) for k, h in enumerate(grams(w.hashes, min(LONGEST_GRAM, len(w.hashes)))))
     model = LicenceModel(families, known, np.zeros((len(known), len(families))), np.zeros(len(families)), [(f, np.searchsorted(known, g)) for (f, _), g in zip(texts, notices)], np.array(places), [len(w.hashes) for w in words])
-    others = unknown_lines(docs)
+    path = fresh_path(spark, "licence_lines")
+    unknown_lines(docs, model).write.parquet(path)
+    lines = spark.read.parquet(path)
     learnt = [(f, part) for f, n in texts for part in (n, "Note: " + n, n + " All rights reserved.")]
     learnt += [(f, " ".join(n.split()[: len(n.split()) // 2])) for f, n in texts if len(n.split()) > 12]
-    learnt = learnt * 10 + [(0, p) for p in others[::2]] + [(0, w) for _, n in texts for w in n.split()]
-    pairs = model.features(pa.array([t for _, t in learnt]))
-    cuts = np.searchsorted(pairs[:, 0], np.arange(len(learnt) + 1))
-    rows = [(float(f), Vectors.sparse(len(known), pairs[a:b, 1].tolist(), [1.0] * int(b - a))) for (f, _), a, b in zip(learnt, cuts, cuts[1:])]
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False).fit(spark.createDataFrame(rows, ["label", "features"]))
+    learnt = learnt * 10 + [(0, w) for _, n in texts for w in n.split()]
+    held = gram_lists(model, pa.array([t for _, t in learnt])).to_pylist()
+    taught = spark.createDataFrame([(g, float(f), 1.0) for g, (f, _) in zip(held, learnt)], "grams array<int>, label double, weight double")
+    total = lines.where("teaches").agg(F.sum("n")).first()[0] or 1
+    weight = F.col("n") * min(1.0, UNKNOWN_WEIGHT / total)
+    taught = taught.union(lines.where("teaches").select("grams", F.lit(0.0), weight)).withColumn("grams", F.col("grams").cast("array<string>"))
+    vectors = CountVectorizerModel.from_vocabulary([str(i) for i in range(len(known))], "grams", "features")
+    regression = LogisticRegression(family="multinomial", regParam=1e-4, elasticNetParam=0.5, standardization=False, weightCol="weight")
+    fitted = regression.fit(vectors.transform(taught))
     model.weights, model.base = fitted.coefficientMatrix.toArray().T, fitted.interceptVector.toArray()
-    if calibrate := others[1::2]:
-        chance = 1 - model.probabilities(model.features(pa.array(calibrate)), np.arange(len(calibrate)))[:, 0]
-        model.least = max(model.least, float(np.quantile(chance, 1 - FALSE_ALARMS)))
+    model.least = max(model.least, least_chance(lines.where("NOT teaches"), model))
+    remove_own_folder(spark, path)
     return model
 
 

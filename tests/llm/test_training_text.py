@@ -353,6 +353,14 @@ def test_licence_notices_in_many_wordings(spark):
     assert license_scan.notices(empty, license_scan.fit(empty)).count() == 0
 
 
+def test_licence_model_learns_from_every_line(spark):
+    texts = ["one line\n\nof the work\nMIT License", None, "", "the work " * 1000, *["of the work"] * 9000]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    lines = license_scan.unknown_lines(table, license_scan.fit(table.limit(0)))
+    assert lines.agg(F.sum("n")).first()[0] == 9003
+    assert {r.teaches for r in lines.collect()} == {True, False}
+
+
 def test_quality_rules_separate_noise(spark, docs, nothing):
     rows = [(i, " ".join(prose(i, 40)) if i % 2 else "$$$ ".join(prose(i, 40)), "aa", i % 2) for i in range(200)]
     table = quality_rules.with_statistics(spark.createDataFrame(rows, DOCS))
