@@ -63,7 +63,8 @@ def frequent_shingles(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarr
     def count(batches):
         for batch in batches:
             for part in slices(batch):
-                values, times = np.unique(grams(split_words(part.column("text"), lower=True).hashes, words), return_counts=True)
+                hashes = [split_words(few.column("text"), lower=True).hashes for few in slices(part, max_bytes=1 << 20)]
+                values, times = np.unique(grams(np.concatenate(hashes), words), return_counts=True)
                 keep = times >= FREQUENT
                 yield pa.record_batch({"shingle": signed(values[keep]), "times": pa.array(times[keep])})
 
@@ -121,7 +122,7 @@ def described(docs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
 
     def describe(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=1 << 20):
                 rows = []
                 for s, doc_id in zip(shingle_sets(part.column("text"), words), part.column("doc_id").to_pylist()):
                     rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), *entries(s, doc_id), parity_sketch(s)))

@@ -62,7 +62,7 @@ def seed_table(docs: DataFrame, length: int) -> DataFrame:
 
     def find(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=1 << 20):
                 words = split_words(part.column("text"))
                 _, at, seeds = anchors(words, length)
                 at = np.unique(at)

@@ -137,6 +137,26 @@ def test_anchors_take_little_memory():
     assert all(a == s + seeds[s : s + 43].argmin() for s, a in zip(starts, at))
 
 
+def test_seeds_of_many_texts_take_little_memory():
+    class Rows:
+        """Stands for a table: gives back the function that would run over its batches."""
+
+        def where(self, _):
+            return self
+
+        def mapInArrow(self, find, _):
+            return find
+
+    texts = pa.array([" ".join(prose(i, 1000)) for i in range(20)] * 30)
+    batch = pa.record_batch({"doc_id": pa.array(range(len(texts)), pa.int64()), "text": texts})
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in substring_dedup.seed_table(Rows(), 50)(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 10 * len(texts)
+    assert peak < 12 * texts.nbytes, peak / texts.nbytes
+
+
 def test_suffix_neighbours_find_shared_passages(docs, nothing):
     got = {r.doc_id: r for r in suffix_dedup.repeated_passages(docs, 50).collect()}
     assert set(got) == {0, 1, 2, 3, 4, 5}
