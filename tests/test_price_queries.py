@@ -75,3 +75,14 @@ def test_cleaning_takes_more_tasks_for_more_rows(spark):
     assert "Exchange" not in plan and "Join" not in plan
     distinct = P.dedupe_prices(prices.limit(2), 20 * P.ROWS_PER_TASK)
     assert distinct.count() == 2 and distinct.rdd.getNumPartitions() == 20
+
+
+def test_cleaning_many_rows_keeps_its_tasks_where_spark_would_merge_them(spark):
+    prices = spark.createDataFrame([("salt", 1.0, "2024-01-01", 0)] * 2, "ingredient_name string, price double, time_stamp string, deleted int")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        distinct = P.dedupe_prices(prices, 20 * P.ROWS_PER_TASK)
+        assert distinct.count() == 1 and distinct.rdd.getNumPartitions() == 20
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
