@@ -25,10 +25,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     Where no document names its language, there is none to be in: all texts with letters stay.
     """
     model = language_id.fit(docs, language_id.letter_pieces(byte_bpe.read_ranks(rank_file())))
-    # The row travels in one column, so that none of its own can clash with a result.
-    found = language_id.identify(docs.select("text", F.struct("*").alias("row")), model)
+    # The other columns travel in one, so that none of them can clash with a result; the text is sent once.
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("row")
+    found = language_id.identify(docs.select("text", others), model)
     known = F.lit(model.languages == [language_id.UNKNOWN]) | (F.col("lang_pred") != language_id.UNKNOWN)
-    return found.where(known & (F.col("score") >= LEAST_SCORE)).select("row.*")
+    return found.where(known & (F.col("score") >= LEAST_SCORE)).select([c if c == "text" else f"row.`{c}`" for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

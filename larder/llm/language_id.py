@@ -36,7 +36,7 @@ LONGEST_PIECE = 8
 FLOOR, PRIOR_COUNT = 1e-7, 0.1
 #: Labelled texts that each language's piece probabilities are learnt from, at most about this many.
 TRAINING_ROWS = 4_000
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 #: Rows are picked by a hash below this.
 HASHES = 1 << 62
 
@@ -201,7 +201,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         model = shared.value
         place: dict[str, int] = {}
         table = np.empty((CACHED_WORDS, len(model.languages)))
-        for part in (part for batch in batches for part in slices(batch, max_bytes=1 << 20)):
+        for part in (part for batch in batches for part in slices(with_text(batch), max_bytes=1 << 20)):
             texts = [words_of(text.as_py()) for text in part.column("text")]
             new = set().union(*texts).difference(place)
             if len(place) + len(new) > len(table):
@@ -221,7 +221,12 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 scores.append(float(1 / np.exp(total - total[k]).sum()) if words else 0.0)
             yield pa.record_batch({"row": part.column("row"), "lang_pred": pa.array(best, pa.string()), "score": pa.array(scores, pa.float64())})
 
+    def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+        """The text is read from the row, so that it is sent once."""
+        return batch.append_column("text", batch.column("row").field(at))
+
     columns = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    rows = docs.select(F.struct(*columns).alias("row"), "text")
+    at = columns.index("text")
+    rows = docs.select(F.struct(*columns).alias("row"))
     found = rows.mapInArrow(predict, f"row {rows.schema['row'].dataType.simpleString()}, lang_pred string, score double")
     return found.select("row.*", "lang_pred", "score")

@@ -57,6 +57,19 @@ def test_each_stage_takes_what_it_should(spark, tables):
         docs = kept.checkpoint()
 
 
+def test_languages_are_found_with_each_text_sent_to_python_once(spark, tables, monkeypatch):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    sent, send = [], type(docs).mapInArrow
+
+    def noted(rows, *args):
+        sent.append(rows.schema.json().count('"name":"text"'))
+        return send(rows, *args)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", noted)
+    assert P.keep_known_languages(spark, docs, tables).columns == docs.columns
+    assert set(sent) == {1}
+
+
 def test_the_whole_run_ends_in_token_ids(spark, tables):
     got = {r.doc_id: r.ids for r in P.run(spark, tables).collect()}
     assert set(got) == {0, 2, 3, *range(100, 140)}
