recipe_cost_per_serving: clean the price history with one scan less

Symptom: Cleaning the price history read the table three times and normalised every name in Python twice, once more only to find the few unusable rows.
Evidence: On 0.14 GB, 36.3 million rows were read for 9.1 million prices, with 1170 JVM and 109 Python CPU seconds a GB; the plan had 4 Python steps.
Fix: Unusable rows are told from the raw columns, so no name is normalised to find them, and the rows are counted in that same scan.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1925 -> 1497 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9588 -> 6644 s, shuffle 21.88 -> 21.88 GB, spill 0.00 -> 0.00 GB, read 24.90 -> 24.90 GB, longest task 59 -> 35 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2137 -> 1424 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -12,6 +12,8 @@ from pyspark.sql.types import StringType
 
 #: Names that are in normal form as they stand: ASCII without capitals, words parted by one space.
 PLAIN = r"^[!-@\[-~]+(?: [!-@\[-~]+)*\z"
+#: Names whose normal form is empty: only white space and the characters that NFKC turns into a space.
+BLANK = r"^[\s\u00A0\u2000-\u200A\u202F\u205F\u3000]*\z"
 
 
 @pandas_udf(StringType())

@@ -18,7 +18,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.operators.names import normal_form
+from larder.operators.names import BLANK, normal_form
 from larder.operators.series import neighbour_in_order
 
 NAME, PRICE, TS, DELETED = "ingredient_name", "price", "time_stamp", "deleted"
@@ -246,13 +246,14 @@ def price_change_alerts(prices: DataFrame, threshold_pct: float = 20.0) -> DataF
 def cleaned_prices(prices: DataFrame) -> DataFrame:
     """All rows with ``normal_name``, and in ``reason`` why a row is unusable (NULL if it isn't).
 
-    Every row is judged where it is read: no shuffle gathers the rows of a name.
+    Every row is judged where it is read: no shuffle gathers the rows of a name.  The reason
+    comes from the columns as they are, so selecting rows by it normalises no name.
     """
     reason = F.lit(None).cast("string")
     for column in reversed(PRICE_COLUMNS):
         reason = F.when(F.col(column).isNull(), f"missing:{column}").otherwise(reason)
     named = prices.select(*PRICE_COLUMNS).withColumn("normal_name", normal_form(NAME))
-    return named.withColumn("reason", F.when(F.col("normal_name") == "", "empty_name").otherwise(reason))
+    return named.withColumn("reason", F.when(F.col(NAME).rlike(BLANK), "empty_name").otherwise(reason))
 
 
 def price_validity_intervals(prices: DataFrame) -> DataFrame:

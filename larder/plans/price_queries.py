@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import offers
@@ -89,11 +89,13 @@ def clean_price_history(
     """Write the price history with one spelling per ingredient and no repeats; unusable rows go to ``rejects``."""
     output = output or fresh_path(spark, "clean_prices")
     history = price_history(spark, tables_dir)
-    rows = P.cleaned_prices(history)
+    # The rows are counted while the unusable ones are looked for.
+    counted = Observation()
+    rows = P.cleaned_prices(history.observe(counted, F.count(F.lit(1)).alias("n_rows")))
     unusable = rows.where("reason IS NOT NULL").select(*P.PRICE_COLUMNS, "reason")
     unusable.write.parquet(rejects or fresh_path(spark, "price_rejects"))
-    usable = rows.where("reason IS NULL").withColumn(P.NAME, F.col("normal_name"))
-    P.dedupe_prices(usable, history.count()).write.parquet(output)
+    usable = P.cleaned_prices(history).where("reason IS NULL").withColumn(P.NAME, F.col("normal_name"))
+    P.dedupe_prices(usable, counted.get["n_rows"]).write.parquet(output)
     return spark.read.parquet(output)
 
 

@@ -44,6 +44,12 @@ def test_clean_history_sets_unusable_rows_aside(spark):
     assert reasons == ["empty_name", "missing:ingredient_name", "missing:price"]
 
 
+def test_clean_history_of_an_empty_table(spark):
+    folder, rejects = fresh_path(spark, "prices"), fresh_path(spark, "rejects")
+    spark.createDataFrame([], PRICE_SCHEMA).write.parquet(f"{folder}/ingredient_prices.parquet")
+    assert pq.clean_price_history(spark, folder, rejects=rejects).count() == spark.read.parquet(rejects).count() == 0
+
+
 def test_the_lasting_view_follows_its_table(spark):
     table, view = fresh_name("price_table"), fresh_name("price_view")
     with pytest.raises(ValueError):

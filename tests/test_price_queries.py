@@ -1,5 +1,7 @@
 """Price-history queries against reference SQL run by DuckDB on the same tables."""
 
+import unicodedata
+
 import pytest
 
 from helpers import assert_same_rows, duck
@@ -39,7 +41,6 @@ def test_price_query_matches_sql(spark, query, sql, folder):
 def test_name_variants_against_python(spark, folder):
     import os
     import re
-    import unicodedata
     from collections import defaultdict
 
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
@@ -77,6 +78,20 @@ def test_cleaning_takes_more_tasks_for_more_rows(spark):
     assert distinct.count() == 2 and distinct.rdd.getNumPartitions() == 20
 
 
+def test_each_usable_name_is_normalised_once_and_no_other(spark):
+    spaces = [c for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]) if not unicodedata.normalize("NFKC", c).strip(" \t\n\r\f\v")]
+    names = ["", "".join(spaces), *spaces, *(f"{c}x" for c in spaces), "\u00b4", "\u200b", "-", None]
+    prices = spark.createDataFrame([(n, 1.0, "2024-01-01", 0) for n in names], "ingredient_name string, price double, time_stamp string, deleted int")
+    cleaned = P.cleaned_prices(prices)
+    assert all((r.reason == "empty_name") == (r.normal_name == "") for r in cleaned.collect())
+
+    def normalisations(rows):
+        return rows._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython")
+
+    assert normalisations(cleaned.where("reason IS NOT NULL").select(*P.PRICE_COLUMNS, "reason")) == 0
+    assert normalisations(cleaned.where("reason IS NULL").select("normal_name")) == 1
+
+
 def test_cleaning_many_rows_keeps_its_tasks_where_spark_would_merge_them(spark):
     prices = spark.createDataFrame([("salt", 1.0, "2024-01-01", 0)] * 2, "ingredient_name string, price double, time_stamp string, deleted int")
     before = spark.conf.get("spark.sql.shuffle.partitions")
