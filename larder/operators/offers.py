food_price_index: build the index from one scan of the clean prices

Symptom: The index read the cleaned prices a second time only to list the months, then joined the monthly prices with that list and with themselves.
Evidence: On 0.08 GB, 35.6 million rows were read for 8.7 million cleaned prices, 362 MB were read from shuffles, and the plan had 8 exchanges and 2 joins, one of them a broadcast.
Fix: A window over each name's monthly prices finds its price before; it counts only if it is from the month before in the index.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1308 -> 941 s, shuffle 3.25 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.94 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6493 -> 4374 s, shuffle 21.58 -> 21.16 GB, spill 0.00 -> 0.00 GB, read 26.57 -> 18.11 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1344 -> 824 s, shuffle 3.08 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 2.85 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -41,15 +41,19 @@ def price_index(prices: DataFrame) -> DataFrame:
     mean of the price ratios, each ingredient counting the same, so new and vanished ones move nothing.
     """
     monthly = priced_rows(prices).groupBy(NAME, F.date_format(TS, "yyyy-MM").alias("month")).agg(F.avg(PRICE).alias(PRICE))
-    # One row for each month, so the windows without a partition stay small.
-    calendar = Window.orderBy("month")
-    months = monthly.select("month").distinct().withColumn("before", F.lag("month").over(calendar))
-    new = monthly.join(months, "month")
-    old = monthly.select(NAME, F.col("month").alias("before"), F.col(PRICE).alias("old_price"))
+    # Each name's price in a month next to its price before, then one row for each month:
+    # the names whose price before is the newest.
+    by_name = Window.partitionBy(NAME).orderBy("month")
+    moves = monthly.select("month", PRICE, F.lag("month").over(by_name).alias("since"), F.lag(PRICE).over(by_name).alias("old_price"))
     ratio = F.ln(PRICE) - F.ln("old_price")
-    steps = new.join(old, [NAME, "before"], "left").groupBy("month").agg(F.count("old_price").alias("n_matched"), F.avg(ratio).alias("step"))
+    steps = moves.groupBy("month", "since").agg(F.count("old_price").alias("n_matched"), F.avg(ratio).alias("step"))
+    newest = steps.groupBy("month").agg(F.max("since").alias("since"), *[F.max_by(c, "since").alias(c) for c in ("n_matched", "step")])
+    # With one row for each month, the windows without a partition stay small.
+    calendar = Window.orderBy("month")
+    matched = F.col("since") == F.lag("month").over(calendar)
+    months = newest.select("month", *[F.when(matched, F.col(c)).alias(c) for c in ("n_matched", "step")])
     level = F.sum(F.coalesce("step", F.lit(0.0))).over(calendar)
-    return steps.select("month", "n_matched", F.exp("step").alias("change"), (100 * F.exp(level)).alias("price_index"))
+    return months.select("month", F.coalesce("n_matched", F.lit(0)).alias("n_matched"), F.exp("step").alias("change"), (100 * F.exp(level)).alias("price_index"))
 
 
 def forecast(prices: DataFrame, cutoff: date, months: int = 3, half_life: float = 2.0, pull: float = 1000.0) -> DataFrame:

@@ -42,6 +42,16 @@ def test_only_ingredients_of_both_months_move_the_index(spark):
     assert offers.price_index(spark.createDataFrame([], PRICE_SCHEMA)).count() == 0
 
 
+def test_the_index_skips_no_month_and_reads_its_prices_once(spark):
+    months = {1: {"a": 1, "gap": 1}, 2: {"a": 2}, 3: {"a": 4, "gap": 900}, 4: {"gap": 900}, 5: {"a": 7}}
+    rows = [(n, float(p), datetime(2024, m, 3), 0) for m, prices in months.items() for n, p in prices.items()]
+    odd = [(None, 5.0, datetime(2024, 2, 3), 0), ("a", None, datetime(2024, 2, 3), 0), ("a", 5.0, None, 0), ("a", 5.0, datetime(2024, 2, 3), None), ("a", 5.0, datetime(2024, 6, 3), 1)]
+    index = offers.price_index(spark.createDataFrame(rows * 2 + odd, PRICE_SCHEMA))
+    got = {r.month: (r.n_matched, r.change and round(r.change, 9), round(r.price_index, 9)) for r in index.collect()}
+    assert got == {"2024-01": (0, None, 100), "2024-02": (1, 2, 200), "2024-03": (1, 2, 400), "2024-04": (1, 1, 400), "2024-05": (0, None, 400)}
+    assert index._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+
+
 def test_queries_on_odd_rows(spark, odd):
     assert all(r.unit_price > 0 for r in pq.product_unit_prices(spark, odd).collect())
     months = [r.month for r in pq.food_price_index(spark, odd).collect()]
