price_validity_intervals: shuffle the price rows once instead of five times

Symptom: The query shuffled many times what it read: distinct prices and distinct times were built apart, each from its own scan, and joined again by name and time.
Evidence: On 0.08 GB, 928 MB were written to and 1076 MB read from shuffles, 18.2 million rows were read, and the plan had 9 exchanges and 2 sort-merge joins.
Fix: The rows are dealt out by name and day once; repeats are dropped there, and the lookup of the next row now lets rows of the same time share the next later one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1608 -> 853 s, shuffle 10.05 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 0.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 9016 -> 4764 s, shuffle 61.24 -> 16.71 GB, spill 0.00 -> 0.00 GB, read 8.94 -> 4.88 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 604 -> 352 MB; with hot keys, at 1 GB of input CPU 1659 -> 836 s, shuffle 9.46 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.80 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -262,13 +262,16 @@ def price_validity_intervals(prices: DataFrame) -> DataFrame:
     One row per distinct live (name, price, time_stamp); the interval runs to
     the name's next distinct live timestamp, open for the newest one.
     """
-    live = live_rows(prices)
-    times = live.select(NAME, TS).distinct()
+    # One shuffle by name and day serves both the search for repeats and that for the next time.
+    # As in any grouping, a price of -0.0 is 0.0, which adding 0.0 makes of it.
+    price = (F.col(PRICE) + 0.0).alias(PRICE)
+    live = live_rows(prices).select(NAME, price, TS, F.to_date(TS).alias("day")).repartition(NAME, "day")
+    copy = F.row_number().over(Window.partitionBy(NAME, "day", TS, PRICE).orderBy(PRICE))
+    rows = live.withColumn("copy", copy).where("copy = 1")
     with_next = neighbour_in_order(
-        times, [NAME], [TS], [], F.to_date(F.col(TS)), direction="next", prefix="next_"
+        rows, [NAME], [TS], [], F.col("day"), direction="next", prefix="next_", ties=True
     )
-    rows = live.select(NAME, PRICE, TS).distinct()
-    return rows.join(with_next, [NAME, TS], "inner").select(
+    return with_next.select(
         NAME,
         PRICE,
         F.col(TS).alias("valid_from"),

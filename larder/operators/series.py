@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 _BUCKET = "_nb_bucket"
 _EDGE = "_nb_edge"
 _FIRST = "_nb_first"
+_NEAR = "_nb_near"
 
 
 def neighbour_in_order(
@@ -29,6 +30,7 @@ def neighbour_in_order(
     bucket: Column,
     direction: str = "previous",
     prefix: str = "prev_",
+    ties: bool = False,
 ) -> DataFrame:
     """Attach the previous (or next) row's ``order_cols`` and ``carry_cols``.
 
@@ -36,6 +38,9 @@ def neighbour_in_order(
     key and non-NULL.  ``bucket`` must be monotone in the order (for example
     the calendar day of a timestamp order column).  New columns are
     ``prefix + name``; they are NULL on a key's first (or last) row.
+
+    With ``ties``, rows of a key may be equal in ``order_cols``: they share the
+    nearest row that is not equal to them.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
@@ -55,6 +60,15 @@ def neighbour_in_order(
         (after if previous else before).alias(_EDGE),
     )
 
+    if ties:
+        # Looking ahead, equal rows are next to each other and the last one to a greater row, which all of them take.
+        equal = Window.partitionBy(*keys, _BUCKET, *order_cols)
+        near = F.when(~F.col(_FIRST), F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in fields]))
+        inner = inner.withColumn(_NEAR, (F.min if previous else F.max)(near).over(equal))
+        still_equal = F.struct(*[F.col(_NEAR)[c] for c in order_cols]) == F.struct(*order_cols)
+        inner = inner.withColumn(_FIRST, F.col(_NEAR).isNull() | still_equal)
+        inner = inner.withColumns({f"{prefix}{c}": F.col(_NEAR)[c] for c in fields}).drop(_NEAR)
+
     # One summary row per (key, bucket): its last row (first, looking ahead).
     # It comes from the same windowed rows, so the shuffle above is reused.
     edges = inner.filter(F.col(_EDGE)).select(*keys, _BUCKET, F.struct(*fields).alias(_EDGE))

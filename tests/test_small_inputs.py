@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import feed as feed_ops
 from larder.operators import prices as P
+from larder.operators.series import neighbour_in_order
 from larder.plans import jobs
 from larder.schemas import FEED_LINE_SCHEMA, PRICE_SCHEMA
 
@@ -86,6 +87,26 @@ def test_price_changes_and_intervals(spark):
     ]
 
 
+def test_intervals_of_odd_prices_take_one_shuffle_of_the_rows(spark):
+    first, second, later = datetime(2024, 1, 1, 8), datetime(2024, 1, 1, 9), datetime(2024, 1, 5)
+    prices = [(None, first), (0.0, first), (-0.0, first), (float("nan"), first), (2.0, first), (2.0, second), (1.0, later), (2.0, later)]
+    rows = [("a", p, t, 0) for p, t in prices] * 2 + [("b", None, first, 0), (None, 1.0, second, 0), ("a", 1.0, None, 0), ("a", 9.0, datetime(2024, 1, 3), None)]
+    intervals = P.price_validity_intervals(spark.createDataFrame(rows, PRICE_SCHEMA))
+    want = [("a", p, first, second, False) for p in ("None", "0.0", "nan", "2.0")] + [("a", "2.0", second, later, False)]
+    want += [("a", p, later, None, True) for p in ("1.0", "2.0")] + [("b", "None", first, None, True)]
+    assert sorted((r[0], str(r[1]), *r[2:]) for r in intervals.collect()) == sorted(want)
+    # Both sides of the lookup share the rows as they were dealt out.
+    plan = intervals._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == plan.count("ReusedExchange") == 1
+
+
+@pytest.mark.parametrize("direction,near", [("previous", {1: None, 2: 1, 7: 2, 8: 7}), ("next", {1: 2, 2: 7, 7: 8, 8: None})])
+def test_equal_rows_share_their_neighbour(spark, direction, near):
+    rows = [("k", t) for t in (1, 1, 2, 7, 7, 7, 8, 8)]
+    found = neighbour_in_order(spark.createDataFrame(rows, "k string, t int"), ["k"], ["t"], [], F.floor(F.col("t") / 5), direction, "near_", ties=True)
+    assert sorted((r.k, r.t, r.near_t or 0) for r in found.collect()) == [(k, t, near[t] or 0) for k, t in rows]
+
+
 # Feed lines made up for the test, including broken and odd ones.
 GOOD = (
     '{"name": "Winter stew", "ingredients": "500 g beef shin", "url": "stew/17", "image": "stew.png", '
