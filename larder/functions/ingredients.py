recipe_cost_per_serving: don't cast the empty parts of a quantity

Symptom: Splitting the ingredient lines into quantity, unit and item was the slowest stage of the recipe costs.
Evidence: On 0.14 GB, that stage took 30 JVM CPU seconds. Most parts of a quantity are empty text, and each failed cast of one raises and catches an exception.
Fix: Only parts that hold text are cast to a number.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1925 -> 1497 s, shuffle 3.48 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 4.07 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9588 -> 6644 s, shuffle 21.88 -> 21.88 GB, spill 0.00 -> 0.00 GB, read 24.90 -> 24.90 GB, longest task 59 -> 35 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 2137 -> 1424 s, shuffle 3.41 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.98 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -18,10 +18,10 @@ QUANTITY_PATTERN = (
 
 def ingredient_parts(text: Column) -> list[Column]:
     """``quantity``, ``unit`` and ``item`` of trimmed text; what it lacks is NULL."""
-    whole, top, bottom, before, sign, plain = (
-        F.regexp_extract(text, QUANTITY_PATTERN, i).try_cast("double") if i != 5 else F.regexp_extract(text, QUANTITY_PATTERN, i)
-        for i in range(1, 7)
-    )
+    groups = [F.regexp_extract(text, QUANTITY_PATTERN, i) for i in range(1, 7)]
+    sign = groups[4]
+    # Most groups are empty, and a failed cast costs far more than this test.
+    whole, top, bottom, before, _, plain = (F.when(group != "", group.try_cast("double")) for group in groups)
     signs = F.create_map(*[F.lit(x) for pair in FRACTIONS.items() for x in pair])
     zero = F.lit(0.0)
     quantity = F.coalesce(

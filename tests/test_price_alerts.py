@@ -80,6 +80,11 @@ PARTS = {
     "2 cups offal": (2.0, "cup", "offal"),
     "salt": (None, None, "salt"),
     "2 cans, drained": (2.0, "can", None),
+    "1/0 cup milk": (None, "cup", "milk"),
+    "0/5 cup milk": (0.0, "cup", "milk"),
+    "/2 cups oats": (None, None, "/2 cups oats"),
+    "½": (0.5, None, None),
+    "": (None, None, None),
 }
 
 
